@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -44,3 +46,8 @@ def normalize_tag_text(text: str | None) -> str | None:
 def normalize_tag(tags: pd.Series) -> pd.Series:
     """Vectorised :func:`normalize_tag_text`; Spark has no built-in NFC normaliser."""
     return tags.map(normalize_tag_text, na_action="ignore").astype(object)
+
+
+# Ship this module's functions to Python workers by value, so executors need not have
+# the package installed to run the tag normaliser.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import analytics, quality, sketches
+from reelhouse.plans import warehouse as wh_plan
 from reelhouse.plans.loading import load_links_frame, load_movies_frame, load_ratings_frame, load_tags_frame
-from reelhouse.session import utc_session
-from reelhouse.sources.raw import read_raw
+from reelhouse.session import database_name, run_dir, run_id, utc_session
+from reelhouse.sources.raw import DATASETS, read_raw
 
 
 def loaded_ratings(spark: SparkSession, folder: str, table: str = "ratings_raw") -> DataFrame:
@@ -214,3 +215,113 @@ def approx_most_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.sample_ratings(loaded_ratings(spark, folder), fraction=0.01, seed=17)
+
+
+# ------------------------------------------------------------------------ warehouse
+
+
+def fresh_warehouse(spark: SparkSession, job: str) -> wh_plan.Warehouse:
+    """A new database with its own root under the session's shared folder."""
+    utc_session(spark)
+    return wh_plan.Warehouse.open(spark, run_dir(spark, f"warehouse/{job}"), database_name())
+
+
+def raw_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four raw exports keyed by dataset name (movies, ratings, tags, links)."""
+    return {dataset: raw_table(spark, folder, source) for dataset, (source, _) in DATASETS.items()}
+
+
+def land_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return wh_plan.land_raw_exports(fresh_warehouse(spark, "land"), raw_exports(spark, folder))
+
+
+def stage_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "stage")
+    wh_plan.land_raw_exports(wh, raw_exports(spark, folder))
+    return wh_plan.stage_raw_tables(wh)
+
+
+def scan_raw_ratings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "scan")
+    wh_plan.land_raw_exports(wh, {"ratings": raw_table(spark, folder, "ratings_raw")})
+    return wh_plan.scan_landed(wh, "ratings", ["user_id", "movie_id", "rating", "rated_at"])
+
+
+def load_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return wh_plan.load_movies(fresh_warehouse(spark, "movies"), loaded_movies(spark, folder))
+
+
+def load_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return wh_plan.load_ratings(fresh_warehouse(spark, "ratings"), loaded_ratings(spark, folder))
+
+
+def load_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return wh_plan.load_ratings_by_year(fresh_warehouse(spark, "by_year"), loaded_ratings(spark, folder))
+
+
+def period_mean_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    table = load_ratings_by_year(spark, folder)
+    return analytics.period_mean_by_partition(table, 2018)
+
+
+def ratings_of_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ratings_of_year(load_ratings_by_year(spark, folder), 2018)
+
+
+def ratings_join_bucketed_movies(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "bucketed_join")
+    wh_plan.load_movies(wh, loaded_movies(spark, folder))
+    wh_plan.load_ratings(wh, loaded_ratings(spark, folder))
+    return wh_plan.join_bucketed_tables(wh)
+
+
+def append_late_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "append")
+    wh_plan.load_ratings(wh, loaded_ratings(spark, folder))
+    return wh_plan.append_ratings(wh, loaded_ratings(spark, folder, "ratings_late"))
+
+
+def reload_rating_years(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "reload")
+    wh_plan.load_ratings_by_year(wh, loaded_ratings(spark, folder))
+    return wh_plan.reload_rating_years(wh, loaded_ratings(spark, folder, "ratings_late"))
+
+
+def merge_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "merge")
+    wh_plan.merge_latest_ratings(wh, loaded_ratings(spark, folder))
+    return wh_plan.merge_latest_ratings(wh, loaded_ratings(spark, folder, "ratings_late"))
+
+
+def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return wh_plan.quarantine_ratings(fresh_warehouse(spark, "quarantine"), raw_table(spark, folder, "ratings_raw"))
+
+
+def table_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "table_stats")
+    wh_plan.load_movies(wh, loaded_movies(spark, folder))
+    wh_plan.load_ratings(wh, loaded_ratings(spark, folder))
+    wh_plan.load_ratings_by_year(wh, wh.table("ratings_analytics"))
+    return wh_plan.table_statistics(wh)
+
+
+def partition_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "partition_stats")
+    wh_plan.load_ratings_by_year(wh, loaded_ratings(spark, folder))
+    return wh_plan.partition_statistics(wh)
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "build")
+    return wh_plan.warehouse_build(wh, raw_exports(spark, folder), build_id=run_id())
+
+
+# ------------------------------------------------------------------- recommendations
+
+
+def als_user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.plans.recommend import als_user_recommendations as recommend
+    from reelhouse.session import shared_dir
+
+    shared_dir(spark)
+    return recommend(loaded_movies(spark, folder), loaded_ratings(spark, folder))

@@ -66,13 +66,14 @@ def preview_ratings(ratings: DataFrame, n: int = 5) -> DataFrame:
 # -------------------------------------------------------------------- title rankings
 
 
-def title_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Rating count and unrounded mean for every title that has a joined rating.
+def titles_from_movie_sums(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """(title, num_ratings, avg_rating) from per-movie rating sums (see rating_sums_by).
 
-    Ratings join every catalogue row with their movie id, so a repeated catalogue row
+    Sums join every catalogue row with their movie id, so a repeated catalogue row
     counts its ratings again, and movies sharing a title merge into one group.
     """
-    per_title = add_rating_sums(inner_join(_rated_movies(ratings), _movie_titles(movies), "movie_id"), ["title"])
+    per_movie = per_movie.where(F.col("movie_id").isNotNull())
+    per_title = add_rating_sums(inner_join(per_movie, _movie_titles(movies), "movie_id"), ["title"])
     return per_title.select(
         "title",
         F.col("user_cnt").alias("num_ratings"),
@@ -80,6 +81,19 @@ def title_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def title_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rating count and unrounded mean for every title that has a joined rating."""
+    return titles_from_movie_sums(_rated_movies(ratings), movies)
+
+
+def rank_titles(summary: DataFrame, min_ratings: int = 50, k: int = 10) -> DataFrame:
+    """The ``k`` best titles of a title summary by mean rounded to 2 places, among
+    titles with at least ``min_ratings`` ratings; ties go to the smaller title."""
+    kept = summary.where(F.col("num_ratings") >= min_ratings)
+    ranked = kept.select("title", round_half_up("avg_rating").alias("avg_rating"), "num_ratings")
+    return top_k(ranked, [F.col("avg_rating").desc_nulls_last(), F.col("title").asc_nulls_last()], k)
+
+
 TITLE_RATING_SUMMARY_SQL = WITH_BOTH + """
 SELECT m.title, count(r.user_id) AS num_ratings, avg(r.rating) AS avg_rating
 FROM lr r JOIN lm m ON r.movie_id = m.movie_id
@@ -89,9 +103,7 @@ GROUP BY m.title"""
 def top_rated_titles(movies: DataFrame, ratings: DataFrame, min_ratings: int = 50, k: int = 10) -> DataFrame:
     """The ``k`` best titles by mean rating rounded to 2 places, among titles with at
     least ``min_ratings`` ratings that have a user; ties go to the smaller title."""
-    summary = title_rating_summary(movies, ratings).where(F.col("num_ratings") >= min_ratings)
-    ranked = summary.select("title", round_half_up("avg_rating").alias("avg_rating"), "num_ratings")
-    return top_k(ranked, [F.col("avg_rating").desc_nulls_last(), F.col("title").asc_nulls_last()], k)
+    return rank_titles(title_rating_summary(movies, ratings), min_ratings, k)
 
 
 TOP_RATED_TITLES_SQL = WITH_BOTH + f"""

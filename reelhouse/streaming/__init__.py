@@ -1,0 +1,30 @@
+"""Streaming jobs and SQL statements of their final results.
+
+A stream over both rating deliveries ends in the same state as a batch query over their
+union, so each result is stated as the batch statement over both deliveries.
+"""
+
+from reelhouse.plans import analytics, quality
+from reelhouse.plans.loading import LOADED_RATINGS_SQL
+
+BOTH_DELIVERIES = "(SELECT * FROM ratings_raw UNION ALL SELECT * FROM ratings_late) AS both_deliveries"
+
+
+def over_both_deliveries(sql: str) -> str:
+    """The same statement with ratings_raw replaced by the union of both deliveries."""
+    return sql.replace("FROM ratings_raw", f"FROM {BOTH_DELIVERIES}")
+
+
+STREAMED_RATINGS_BY_YEAR_SQL = over_both_deliveries(
+    f"WITH {LOADED_RATINGS_SQL}\n"
+    "SELECT user_id, movie_id, rating, rating_time, year(rating_time)::INTEGER AS rating_year FROM lr"
+)
+STREAMED_YEARLY_TREND_SQL = over_both_deliveries(analytics.YEARLY_RATING_TREND_SQL)
+STREAMED_MONTHLY_COUNTS_SQL = over_both_deliveries(
+    f"WITH {LOADED_RATINGS_SQL}\n"
+    "SELECT date_trunc('month', rating_time)::TIMESTAMP AS window_start, count(*) AS num_ratings,"
+    " avg(rating) AS avg_rating FROM lr WHERE rating_time IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+STREAMED_MOVIE_COUNTS_SQL = over_both_deliveries(analytics.MOVIE_RATING_SUMMARY_SQL)
+STREAMED_TOP_RATED_TITLES_SQL = over_both_deliveries(analytics.TOP_RATED_TITLES_SQL)
+STREAMED_QUARANTINE_SQL = over_both_deliveries(quality.QUARANTINE_BAD_RATINGS_SQL)
