@@ -42,12 +42,13 @@ def integer_part(c: Column | str, type_name: str = "int") -> Column:
 
     ``' 42 '`` and ``'42.9'`` give 42, ``'-4.9'`` gives -4 and ``'.5'`` gives 0. Exponents,
     letters, commas and empty text give NULL, and so does a value outside ``type_name``.
+    The text is validated by one pattern match; the integer part is the text before the
+    point, which is only a sign or nothing for values such as ``'.5'``.
     """
     t = trim_spaces(c)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(t.rlike(INTEGER_TEXT), F.concat(sign, digits).try_cast(type_name))
+    whole = F.substring_index(t, ".", 1)
+    value = F.coalesce(whole.try_cast(type_name), F.when(whole.isin("", "+", "-"), F.lit(0).cast(type_name)))
+    return F.when(t.rlike(INTEGER_TEXT), value)
 
 
 def to_int(c: Column | str) -> Column:
