@@ -28,6 +28,7 @@ from reelhouse.operators.relational import (
     inner_join,
     limit_rows,
     mean_of_sums,
+    min_support,
     rating_sums_by,
     top_k,
     top_k_per_group,
@@ -89,7 +90,7 @@ def title_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def rank_titles(summary: DataFrame, min_ratings: int = 50, k: int = 10) -> DataFrame:
     """The ``k`` best titles of a title summary by mean rounded to 2 places, among
     titles with at least ``min_ratings`` ratings; ties go to the smaller title."""
-    kept = summary.where(F.col("num_ratings") >= min_ratings)
+    kept = min_support(summary, "num_ratings", min_ratings, inclusive=True)
     ranked = kept.select("title", round_half_up("avg_rating").alias("avg_rating"), "num_ratings")
     return top_k(ranked, [F.col("avg_rating").desc_nulls_last(), F.col("title").asc_nulls_last()], k)
 
@@ -121,7 +122,7 @@ def top_rated_titles_by_year(movies: DataFrame, ratings: DataFrame, min_ratings:
     dated = ratings.where(F.col("rating_time").isNotNull()).withColumn("rating_year", year_of("rating_time"))
     per_movie_year = _rated_movies(dated, ("rating_year",))
     per_title_year = add_rating_sums(inner_join(per_movie_year, _movie_titles(movies), "movie_id"), ["rating_year", "title"])
-    kept = per_title_year.where(F.col("user_cnt") >= min_ratings).select(
+    kept = min_support(per_title_year, "user_cnt", min_ratings, inclusive=True).select(
         "rating_year",
         "title",
         round_half_up(mean_of_sums()).alias("avg_rating"),
@@ -177,7 +178,7 @@ def _genre_title_groups(movies: DataFrame, ratings: DataFrame, more_than: int) -
     """
     tokens = genre_tokens(movies.where(F.col("movie_id").isNotNull()), ["movie_id", "title"])
     groups = add_rating_sums(inner_join(_rated_movies(ratings), tokens, "movie_id"), ["genre", "title"])
-    return groups.where(F.col("user_cnt") > more_than).select(
+    return min_support(groups, "user_cnt", more_than, inclusive=False).select(
         "genre", "title", mean_of_sums().alias("avg_rating"), F.col("user_cnt").alias("vote_count")
     )
 

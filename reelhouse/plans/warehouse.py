@@ -49,6 +49,7 @@ from reelhouse.sources.catalog import (
     register_external,
     write_bucketed,
     write_partitioned,
+    write_sorted_buckets,
     write_table,
 )
 from reelhouse.sources.csv import land_csv, scan_csv
@@ -128,13 +129,13 @@ def load_movies(wh: Warehouse, movies: DataFrame, buckets: int = BUCKETS) -> Dat
     """Replace ``movies`` and ``movies_bucketed`` with the typed catalogue rows."""
     movies = movies.select(*MOVIES_COLUMNS)
     write_table(movies, wh.name("movies"), wh.path("movies"))
-    write_bucketed(
+    write_sorted_buckets(
         wh.table("movies").select(*MOVIES_COLUMNS),
         wh.name("movies_bucketed"),
         wh.path("movies_bucketed"),
         "movie_id",
+        ["movie_id"],
         buckets,
-        sort_by=["movie_id"],
     )
     return wh.table("movies")
 

@@ -26,19 +26,18 @@ def utc_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and job-owned tables.
 
-    Reads ``spark.checkpoint.dir``. When it is unset, falls back to a ``reelhouse``
-    folder beside the session's warehouse directory and records that choice in the
-    session so later calls (and RDD/DataFrame checkpoints) agree.
+    Reads ``spark.checkpoint.dir`` (or a checkpoint folder set on the SparkContext).
+    When neither is set, falls back to a ``-reelhouse`` folder beside the session's
+    warehouse directory and makes it the context's checkpoint folder, so later calls
+    and DataFrame checkpoints agree.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "-reelhouse"
-        spark.conf.set(CHECKPOINT_DIR_CONF, configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-reelhouse")
+        configured = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

@@ -71,6 +71,13 @@ def write_bucketed(
     writer.saveAsTable(table)
 
 
+def write_sorted_buckets(
+    df: DataFrame, table: str, path: str, key: str, sort_by: list[str], buckets: int = 8, **options
+) -> None:
+    """Hash-bucketed table whose bucket files are each sorted by ``sort_by``."""
+    write_bucketed(df, table, path, key, buckets, sort_by=sort_by, **options)
+
+
 def write_partitioned(
     df: DataFrame,
     table: str,
