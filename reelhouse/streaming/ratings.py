@@ -27,7 +27,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from reelhouse.functions.time import year_of
 from reelhouse.plans import quality
@@ -62,13 +61,6 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # ------------------------------------------------------------------ row streams
 
 
@@ -203,7 +195,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- tag usage
 
-_TAG_PAIR_SCHEMA = "tag string, id int, batch_id long"
+_TAG_PAIR_SCHEMA = "tag string, id int"
 
 
 def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: str) -> StreamingQuery:
@@ -215,11 +207,15 @@ def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: st
     increments. A replayed batch reads only earlier batches and rewrites its own folders.
     """
 
+    # An empty batch folder before the first batch gives the pair stores their schema.
+    for kind in ("movies", "users"):
+        spark.createDataFrame([], _TAG_PAIR_SCHEMA).write.mode("ignore").parquet(f"{root}/{kind}/batch_id=-1")
+
     def update(batch: DataFrame, batch_id: int) -> None:
         tags = load_tags_frame(batch).select("tag", "movie_id", "user_id").persist()
         increments = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("num_rows"))
         for kind, column in (("movies", "movie_id"), ("users", "user_id")):
-            seen = _read_or_empty(spark, f"{root}/{kind}", _TAG_PAIR_SCHEMA).where(F.col("batch_id") < batch_id)
+            seen = spark.read.parquet(f"{root}/{kind}").where(F.col("batch_id") < batch_id)
             new_pairs = (
                 tags.where(F.col(column).isNotNull())
                 .select("tag", F.col(column).alias("id"))
