@@ -325,3 +325,14 @@ def als_user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
     shared_dir(spark)
     return recommend(loaded_movies(spark, folder), loaded_ratings(spark, folder))
+
+
+# ---------------------------------------------------------------- rating profiles
+
+
+def genre_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.genre_rating_distribution(loaded_movies(spark, folder), loaded_ratings(spark, folder))
+
+
+def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.user_genre_affinity(loaded_movies(spark, folder), loaded_ratings(spark, folder))

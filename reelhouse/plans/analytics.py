@@ -485,3 +485,62 @@ def ratings_with_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 RATINGS_WITH_TITLES_SQL = WITH_BOTH + """
 SELECT r.user_id, r.movie_id, r.rating, r.rating_time, m.title, m.genres
 FROM lr r JOIN lm m ON r.movie_id = m.movie_id"""
+
+
+# ------------------------------------------------------------ rating profiles
+
+
+def genre_rating_distribution(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre token and rating value: how many ratings gave that value to the genre's
+    movies, and their share of the genre's non-NULL ratings.
+
+    A rating counts once for each distinct genre of its movie. Ratings are first counted
+    per (movie, value), so only that histogram meets the catalogue; the share is taken
+    over a genre's few value rows.
+    """
+    per_movie = count_by(ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull()), ["movie_id", "rating"], "n")
+    per_genre = inner_join(per_movie, _distinct_genres_per_movie(movies), "movie_id").groupBy("genre", "rating").agg(
+        F.sum("n").alias("num_ratings")
+    )
+    total = F.sum("num_ratings").over(Window.partitionBy("genre"))
+    return per_genre.select("genre", "rating", "num_ratings", (F.col("num_ratings") / total).alias("share"))
+
+
+GENRE_RATING_DISTRIBUTION_SQL = WITH_GENRES + """,
+dg AS (SELECT DISTINCT movie_id, genre FROM mg WHERE movie_id IS NOT NULL),
+c AS (SELECT dg.genre, r.rating, count(*) AS num_ratings
+      FROM lr r JOIN dg ON r.movie_id = dg.movie_id WHERE r.rating IS NOT NULL GROUP BY 1, 2)
+SELECT genre, rating, num_ratings, num_ratings / sum(num_ratings) OVER (PARTITION BY genre) AS share FROM c"""
+
+
+def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and genre token: ratings given to the genre's movies, their mean, the
+    user's overall mean, and the difference (positive: the user likes the genre more
+    than usual).
+
+    Only ratings with a user, a known movie and a value count. A rating counts once per
+    distinct genre of its movie. The user's overall mean covers all of the user's
+    ratings with a value, whatever the movie.
+    """
+    rated = ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
+    overall = rated.groupBy("user_id").agg(F.avg("rating").alias("user_avg"))
+    per_movie = rating_sums_by(rated.where(F.col("movie_id").isNotNull()), ["user_id", "movie_id"])
+    per_genre = add_rating_sums(inner_join(per_movie, _distinct_genres_per_movie(movies), "movie_id"), ["user_id", "genre"])
+    return inner_join(per_genre, overall, "user_id").select(
+        "user_id",
+        "genre",
+        F.col("rating_cnt").alias("num_ratings"),
+        mean_of_sums().alias("genre_avg"),
+        "user_avg",
+        (mean_of_sums() - F.col("user_avg")).alias("affinity"),
+    )
+
+
+USER_GENRE_AFFINITY_SQL = WITH_GENRES + """,
+dg AS (SELECT DISTINCT movie_id, genre FROM mg WHERE movie_id IS NOT NULL),
+rr AS (SELECT * FROM lr WHERE user_id IS NOT NULL AND rating IS NOT NULL),
+u AS (SELECT user_id, avg(rating) AS user_avg FROM rr GROUP BY 1),
+g AS (SELECT rr.user_id, dg.genre, count(*) AS num_ratings, avg(rr.rating) AS genre_avg
+      FROM rr JOIN dg ON rr.movie_id = dg.movie_id GROUP BY 1, 2)
+SELECT g.user_id, g.genre, g.num_ratings, g.genre_avg, u.user_avg, g.genre_avg - u.user_avg AS affinity
+FROM g JOIN u ON g.user_id = u.user_id"""
