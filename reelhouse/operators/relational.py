@@ -66,6 +66,43 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> Data
     return left.join(right.hint("shuffle_merge"), on, "inner")
 
 
+def frequent_keys(df: DataFrame, key: str, share: float) -> list:
+    """Non-NULL values of ``key`` holding more than ``share`` of the rows with a key.
+
+    One aggregation (partial counts per task, then a total taken from the same
+    aggregate); at most ``1 / share`` values exist, so the list is small by construction.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return [r[0] for r in counts.where(F.col("_n") > total * F.lit(share)).select(key).collect()]
+
+
+def split_hot_key_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot: list,
+    join=shuffle_join,
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
+    """Inner join on ``key`` that keeps hot keys away from a single task.
+
+    Rows of ``left`` whose key is in ``hot`` meet the matching rows of ``right`` in a
+    broadcast join, so they are spread over as many tasks as the scan has; the matching
+    ``right`` rows are broadcast only after counting them against ``max_broadcast_rows``.
+    All other rows use ``join``. The union has exactly the rows of ``join`` over all rows.
+    """
+    if not hot:
+        return join(left, right, key)
+    is_hot = F.col(key).isin(hot)
+    right_hot = right.where(is_hot)
+    if right_hot.count() > max_broadcast_rows:
+        return join(left, right, key)
+    cold = join(left.where(~is_hot), right.where(~is_hot), key)
+    warm = left.where(is_hot).join(F.broadcast(right_hot), key, "inner")
+    return cold.unionByName(warm.select(*cold.columns))
+
+
 # ----------------------------------------------------------------------- aggregates
 
 

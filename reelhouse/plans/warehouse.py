@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from reelhouse.operators.relational import shuffle_join
+from reelhouse.operators.relational import frequent_keys, split_hot_key_join
 from reelhouse.plans import quality
 from reelhouse.plans.loading import (
     LOADED_LATE_RATINGS_SQL,
@@ -181,15 +181,19 @@ def append_ratings(wh: Warehouse, ratings: DataFrame, buckets: int = BUCKETS) ->
     return wh.table("ratings_analytics")
 
 
-def join_bucketed_tables(wh: Warehouse) -> DataFrame:
+def join_bucketed_tables(wh: Warehouse, hot_share: float = 0.01) -> DataFrame:
     """``ratings_analytics`` joined to ``movies_bucketed`` on movie_id by sort-merge.
 
     Both tables are bucketed alike on the key, so neither side is shuffled or copied to
-    every task; each bucket of ratings meets the same bucket of movies.
+    every task; each bucket of ratings meets the same bucket of movies. A bucket has no
+    exchange for adaptive execution to split, so movies holding more than ``hot_share``
+    of the ratings are joined apart: their few catalogue rows are broadcast (after a row
+    count check) to a plain scan of their ratings.
     """
     ratings = wh.table("ratings_analytics")
     movies = wh.table("movies_bucketed").select("movie_id", "title", "genres")
-    return shuffle_join(ratings, movies, "movie_id").select(
+    hot = frequent_keys(ratings, "movie_id", hot_share)
+    return split_hot_key_join(ratings, movies, "movie_id", hot).select(
         "user_id", "movie_id", "rating", "rating_time", "title", "genres"
     )
 

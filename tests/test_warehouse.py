@@ -176,8 +176,11 @@ def test_plans(spark, wh):
     assert "PushedFilters: [IsNotNull(rating_time), GreaterThanOrEqual(rating_time" in scan_plan
 
     wp.load_movies(wh, movies)
-    join_plan = _plan(wp.join_bucketed_tables(wh))
-    assert "SortMergeJoin" in join_plan and "Exchange" not in join_plan and "Broadcast" not in join_plan
+    join_plan = wp.join_bucketed_tables(wh)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in join_plan and "Exchange hashpartitioning" not in join_plan
+    # Only the hot movies' catalogue rows may be broadcast, never the whole table.
+    for line in join_plan.split("BroadcastExchange")[1:]:
+        assert "In(movie_id" in line
 
     ranked = analytics.top_titles_per_genre(movies, ratings)
     assert "WindowGroupLimit" in ranked._jdf.queryExecution().optimizedPlan().toString()
@@ -196,3 +199,19 @@ def test_quarantine_partitions_input(spark, wh):
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"bad_user_id", "bad_movie_id", "bad_rating", "bad_time"}
     typed = load_ratings_frame(raw)
     assert clean.count() == typed.where("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating_time IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND floor(rating*2) = rating*2").count()
+
+
+def test_split_hot_key_join_equals_plain_join(spark):
+    # Made-up rows: one key holds most left rows, NULL keys on both sides, a key
+    # repeated on the right.
+    left = spark.createDataFrame(
+        [(1, i) for i in range(50)] + [(2, 1), (3, 2), (None, 3)], "k int, a int"
+    )
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (None, "n"), (4, "w")], "k int, b string")
+    from reelhouse.operators.relational import frequent_keys, split_hot_key_join
+
+    hot = frequent_keys(left, "k", 0.5)
+    assert hot == [1]
+    got = split_hot_key_join(left, right, "k", hot)
+    assert multiset(got) == multiset(left.join(right, "k").select(*got.columns))
+    assert multiset(split_hot_key_join(left, right, "k", [])) == multiset(got)
