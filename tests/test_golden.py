@@ -78,3 +78,15 @@ def test_half_up_rounding(spark):
         "user_id int, movie_id int, rating float, rating_time timestamp",
     )
     assert rows(analytics.top_rated_titles(movies, exact)) == [("T", 1.01, 200)]
+
+
+def test_preview_rows_come_from_the_load(golden, spark):
+    _, ratings = golden
+    from collections import Counter
+
+    loaded = Counter(rows(ratings))
+    got = Counter(rows(analytics.preview_ratings(ratings, 5)))
+    assert sum(got.values()) == 5
+    assert all(loaded[r] >= n for r, n in got.items())
+    small = ratings.limit(3)
+    assert len(rows(analytics.preview_ratings(small, 5))) == 3
