@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.sources.csv import CSV_OPTIONS
+from reelhouse.sources.csv import CSV_READ_OPTIONS
 from reelhouse.sources.raw import text_schema
 
 _STATS = re.compile(r"(\d+) bytes(?:, (\d+) rows)?")
@@ -31,7 +31,7 @@ def register_external(spark: SparkSession, table: str, path: str, columns: list[
     Any earlier definition is dropped first; dropping an external table keeps its files.
     """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    opts = {**CSV_OPTIONS, "header": "true", **options}
+    opts = {**CSV_READ_OPTIONS, **options}
     return spark.catalog.createTable(table, path=path, source="csv", schema=text_schema(columns), **opts)
 
 

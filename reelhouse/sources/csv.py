@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from reelhouse.sources.raw import text_schema
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
+# Reading options of landed files: quoted fields may span lines.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "header": "true", "multiLine": "true", "mode": "PERMISSIVE"}
 
 
-def land_csv(df: DataFrame, path: str, header: list[str] | None = None) -> int:
+# Rows per landed file: a quoted field may hold a line break, so each CSV file is read
+# by one task; bounding file length keeps reads parallel however large the export.
+MAX_ROWS_PER_FILE = 2_000_000
+
+
+def land_csv(df: DataFrame, path: str, header: list[str] | None = None, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
     """Write ``df`` as header CSV to ``path``, replacing earlier contents.
 
     Columns are renamed positionally to ``header`` when given. Returns the number of
@@ -31,6 +38,7 @@ def land_csv(df: DataFrame, path: str, header: list[str] | None = None) -> int:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", max_rows_per_file)
         .csv(path)
     )
     return int(seen.get["rows"])
@@ -43,13 +51,15 @@ def scan_csv(
     sep: str = ",",
     quote: str = '"',
     escape: str = '"',
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a directory of header CSV files as nullable text columns named ``columns``.
 
     One header line per file is skipped; header text inside the data stays a row. Empty
-    fields read as NULL, short lines give NULLs, blank lines give no row. ``multi_line``
-    allows quoted line breaks at the price of reading each file in one task.
+    fields read as NULL, short lines give NULLs, blank lines give no row. With
+    ``multi_line`` (the default) quoted fields may hold line breaks and each file is
+    read by one task; pass False for files known to hold one record per line, which
+    can then be split.
     """
     return (
         spark.read.schema(text_schema(columns))

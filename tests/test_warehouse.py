@@ -43,10 +43,11 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
         ("userId", "movieId", "rating", "timestamp"),
         (None, "", "x", None),
         ("2", "a,b", '"', "🎬"),
+        ("3", "two\nlines", "x\r\ny", "z"),
     ]
     df = spark.createDataFrame(rows * 3, "a string, b string, c string, d string").repartition(3)
     path = str(tmp_path / "landed")
-    assert land_csv(df, path, ["userId", "movieId", "rating", "timestamp"]) == 12
+    assert land_csv(df, path, ["userId", "movieId", "rating", "timestamp"]) == 15
     files = glob.glob(os.path.join(path, "part-*"))
     assert files
     for f in files:
