@@ -1,8 +1,11 @@
 """Approximate and sampled views of the ratings.
 
-* Distinct users use HyperLogLog++ (``approx_count_distinct``): fixed-size per-group
-  registers merged map-side, so a movie with a third of all rows costs one register set
-  per task, not one entry per user.
+* Distinct users per year use HyperLogLog++ (``approx_count_distinct``): fixed-size
+  per-group registers merged map-side, cheap when groups are few and large.
+* Distinct raters per movie are counted exactly. With many groups holding few users
+  each, a register set per movie per task (about 13 KB at 1% error) outweighs the
+  distinct (movie, user) pairs it summarises; Spark's two-phase distinct aggregation
+  shuffles at most those pairs, keyed by (movie, user), so a hot movie is spread out.
 * Rating quantiles come from a (group, rating value) histogram: star ratings take few
   values, so the histogram is small and its cumulative counts give exact ranks, well
   inside any rank tolerance.
@@ -27,12 +30,12 @@ from reelhouse.plans.loading import LOADED_RATINGS_SQL
 DISTINCT_RSD = 0.01
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per non-NULL movie id: estimated distinct non-NULL users (0 when none)."""
+def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
+    """Per non-NULL movie id: distinct non-NULL users (0 when none), counted exactly."""
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_raters"))
+        .agg(F.count_distinct("user_id").alias("approx_raters"))
     )
 
 
