@@ -140,20 +140,23 @@ def load_movies(wh: Warehouse, movies: DataFrame, buckets: int = BUCKETS) -> Dat
     return wh.table("movies")
 
 
-def load_ratings(wh: Warehouse, ratings: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def load_ratings(wh: Warehouse, ratings: DataFrame, buckets: int = BUCKETS, record_stats: bool = True) -> DataFrame:
     """Replace ``ratings_analytics`` (Snappy ORC, hash buckets on movie_id) and record
-    its row count."""
+    its row count (unless a later statistics step will)."""
     write_bucketed(ratings.select(*RATINGS_COLUMNS), wh.name("ratings_analytics"), wh.path("ratings_analytics"), "movie_id", buckets)
-    compute_table_stats(wh.spark, wh.name("ratings_analytics"))
+    if record_stats:
+        compute_table_stats(wh.spark, wh.name("ratings_analytics"))
     return wh.table("ratings_analytics")
 
 
-def load_ratings_by_year(wh: Warehouse, ratings: DataFrame) -> DataFrame:
+def load_ratings_by_year(wh: Warehouse, ratings: DataFrame, record_stats: bool = True) -> DataFrame:
     """Rebuild ``ratings_partitioned`` with one partition per UTC rating year and record
-    per-partition row counts. Partitions of an earlier build do not survive."""
+    per-partition row counts (unless a later statistics step will). Partitions of an
+    earlier build do not survive."""
     rows = with_rating_year(ratings.select(*RATINGS_COLUMNS)).select(*RATINGS_BY_YEAR_COLUMNS)
     write_partitioned(rows, wh.name("ratings_partitioned"), wh.path("ratings_partitioned"), ["rating_year"])
-    compute_partition_stats(wh.spark, wh.name("ratings_partitioned"), ["rating_year"])
+    if record_stats:
+        compute_partition_stats(wh.spark, wh.name("ratings_partitioned"), ["rating_year"])
     return wh.table("ratings_partitioned")
 
 
@@ -328,7 +331,7 @@ def warehouse_build(
 
     Each step reads the previous step's output: loads read the staged CSV tables, and
     the partitioned load reads the bucketed ratings table instead of typing the CSV a
-    second time. With ``resume`` a step already logged for ``build_id`` is skipped when
+    second time, and statistics are computed once, by the two statistics steps. With ``resume`` a step already logged for ``build_id`` is skipped when
     its tables are still defined; every other step overwrites its outputs, which also
     clears files a stopped write left behind. ``stop_after`` ends the run after a step.
     Returns (table_name, row_count) for all eight tables.
@@ -345,9 +348,9 @@ def warehouse_build(
             load_movies(wh, load_movies_frame(wh.table("movies_raw"), "movieId"), buckets)
         elif step == "load_ratings":
             staged = wh.table("ratings_raw")
-            load_ratings(wh, load_ratings_frame(staged, "userId", "movieId", "rating", "timestamp"), buckets)
+            load_ratings(wh, load_ratings_frame(staged, "userId", "movieId", "rating", "timestamp"), buckets, record_stats=False)
         elif step == "load_ratings_by_year":
-            load_ratings_by_year(wh, wh.table("ratings_analytics"))
+            load_ratings_by_year(wh, wh.table("ratings_analytics"), record_stats=False)
         elif step == "table_statistics":
             table_statistics(wh)
         elif step == "partition_statistics":
