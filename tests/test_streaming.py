@@ -107,3 +107,57 @@ def test_tag_stream_distinct_counts_match_batch(spark, landing):
     got = streams.current_tag_usage(spark, f"{landing}/state")
     want = quality.tag_counts(load_tags_frame(read_raw(spark, folder, "tags_raw")))
     assert multiset(got) == multiset(want)
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Leave the checkpoint as a crash after writing the last batch but before
+    committing it would: the batch is planned again on restart."""
+    folder = os.path.join(checkpoint, "commits")
+    last = sorted((f for f in os.listdir(folder) if f.isdigit()), key=int)[-1]
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(folder, name)):
+            os.remove(os.path.join(folder, name))
+
+
+def test_replayed_batches_change_nothing(spark, landing):
+    folder = scale_dir("odd")
+    src = f"{landing}/in"
+    deliver(folder, "ratings_raw", src, "a", 0, 50000)
+    deliver(folder, "ratings_raw", src, "b", 50000)
+
+    sink, cp_rows = f"{landing}/rows", f"{landing}/cp_rows"
+    streams.stream_typed_ratings(spark, src, sink, cp_rows)
+    before = multiset(streams.read_sink(spark, sink))
+    _forget_last_commit(cp_rows)
+    streams.stream_typed_ratings(spark, src, sink, cp_rows)
+    assert multiset(streams.read_sink(spark, sink)) == before
+
+    log, cp_log = Changelog(f"{landing}/changes"), f"{landing}/cp_log"
+    streams.stream_ratings_per_movie(spark, src, log, cp_log)
+    before = multiset(log.latest(spark, ["movie_id"]))
+    _forget_last_commit(cp_log)
+    streams.stream_ratings_per_movie(spark, src, log, cp_log)
+    assert multiset(log.latest(spark, ["movie_id"])) == before
+
+    cp_q = f"{landing}/cp_q"
+    streams.stream_quarantine(spark, src, f"{landing}/clean", f"{landing}/bad", cp_q)
+    before = multiset(streams.read_batches(spark, f"{landing}/bad"))
+    _forget_last_commit(cp_q)
+    streams.stream_quarantine(spark, src, f"{landing}/clean", f"{landing}/bad", cp_q)
+    assert multiset(streams.read_batches(spark, f"{landing}/bad")) == before
+    raw = read_raw(spark, folder, "ratings_raw")
+    assert streams.read_batches(spark, f"{landing}/clean").count() + len(before) == raw.where(
+        ~F.col("user_id").eqNullSafe("userId")
+    ).count()
+
+
+def test_replayed_tag_batch_keeps_distinct_counts(spark, landing):
+    folder = scale_dir("odd")
+    src, cp = f"{landing}/in", f"{landing}/cp"
+    deliver(folder, "tags_raw", src, "a", 0, 3000)
+    deliver(folder, "tags_raw", src, "b", 3000)
+    streams.stream_tag_usage(spark, src, f"{landing}/state", cp)
+    _forget_last_commit(cp)
+    streams.stream_tag_usage(spark, src, f"{landing}/state", cp)
+    want = quality.tag_counts(load_tags_frame(read_raw(spark, folder, "tags_raw")))
+    assert multiset(streams.current_tag_usage(spark, f"{landing}/state")) == multiset(want)
