@@ -64,9 +64,9 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 # ------------------------------------------------------------------ row streams
 
 
-def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str) -> StreamingQuery:
+def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
     """Type arriving raw ratings and append them to the ORC folder ``sink``."""
-    typed = load_ratings_frame(raw_stream(spark, source)).select(*RATINGS_COLUMNS)
+    typed = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger)).select(*RATINGS_COLUMNS)
     query = (
         typed.writeStream.format("orc")
         .option("path", sink)
@@ -78,10 +78,10 @@ def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint
     return run_available(query)
 
 
-def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, checkpoint: str) -> StreamingQuery:
+def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
     """Append arriving typed ratings to the year partitions under ``sink``; late rows for
     old years add files to those years' folders, and nothing is overwritten."""
-    typed = with_rating_year(load_ratings_frame(raw_stream(spark, source))).select(*RATINGS_BY_YEAR_COLUMNS)
+    typed = with_rating_year(load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))).select(*RATINGS_BY_YEAR_COLUMNS)
     query = (
         typed.writeStream.format("orc")
         .partitionBy("rating_year")
@@ -149,26 +149,26 @@ def rating_sum_columns() -> list[Column]:
     ]
 
 
-def stream_ratings_per_year(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str) -> StreamingQuery:
-    ratings = load_ratings_frame(raw_stream(spark, source))
+def stream_ratings_per_year(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+    ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))
     return stream_aggregate(ratings, [year_of("rating_time").alias("rating_year")], rating_sum_columns(), changelog, checkpoint)
 
 
-def stream_ratings_per_month(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str) -> StreamingQuery:
-    ratings = load_ratings_frame(raw_stream(spark, source)).where(F.col("rating_time").isNotNull())
+def stream_ratings_per_month(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+    ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger)).where(F.col("rating_time").isNotNull())
     month = F.date_trunc("month", "rating_time").alias("window_start")
     return stream_aggregate(ratings, [month], rating_sum_columns(), changelog, checkpoint)
 
 
-def stream_ratings_per_movie(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str) -> StreamingQuery:
-    ratings = load_ratings_frame(raw_stream(spark, source))
+def stream_ratings_per_movie(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+    ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))
     return stream_aggregate(ratings, [F.col("movie_id")], rating_sum_columns(), changelog, checkpoint)
 
 
 # -------------------------------------------------------------------- quarantine
 
 
-def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str) -> StreamingQuery:
+def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
     """Route each arriving raw rating to the typed clean folder or, with its reason, to
     the quarantine folder. A replayed batch overwrites its own two batch folders."""
 
@@ -179,7 +179,7 @@ def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine:
         classified.unpersist()
 
     query = (
-        raw_stream(spark, source)
+        raw_stream(spark, source, files_per_trigger=files_per_trigger)
         .writeStream.foreachBatch(route)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -198,7 +198,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 _TAG_PAIR_SCHEMA = "tag string, id int"
 
 
-def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: str) -> StreamingQuery:
+def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
     """Maintain per-tag row, distinct-movie and distinct-user counts as tags arrive.
 
     Distinct counts are not additive, so each batch keeps the (tag, movie) and (tag,
@@ -231,7 +231,7 @@ def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: st
         tags.unpersist()
 
     query = (
-        raw_stream(spark, source, "tags_raw")
+        raw_stream(spark, source, "tags_raw", files_per_trigger)
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
