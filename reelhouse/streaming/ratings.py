@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.time import year_of
@@ -104,20 +105,50 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Changelog:
-    """Changed groups of each micro-batch, one ``batch_id=n`` folder per batch."""
+    """Changed groups of each micro-batch, one ``batch_id=n`` folder per batch.
+
+    :meth:`compact` writes the current value of every group up to the newest batch as a
+    snapshot beside the log; readers then combine the newest snapshot with the batches
+    after it, so reading costs the groups plus recent changes, not the whole history.
+    """
 
     path: str
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path.rstrip('/')}_snapshots"
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            files = spark.read.parquet(self.snapshots).inputFiles()
+        except AnalysisException:
+            return None
+        marks = [int(f.split("upto=")[1].split("/")[0]) for f in files if "upto=" in f]
+        return max(marks) if marks else None
+
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """The newest row of every group: its current value."""
         log = spark.read.parquet(self.path)
+        upto = self._newest_snapshot(spark)
+        if upto is not None:
+            snapshot = spark.read.parquet(f"{self.snapshots}/upto={upto}").withColumn("batch_id", F.lit(upto).cast("int"))
+            log = snapshot.unionByName(log.where(F.col("batch_id") > upto).withColumn("batch_id", F.col("batch_id").cast("int")))
         values = [c for c in log.columns if c not in keys and c != "batch_id"]
         newest = F.max_by(F.struct(*values), "batch_id")
         return log.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession, keys: list[str]) -> int:
+        """Snapshot the current value of every group up to the newest batch and return
+        that batch id. Run it while the stream is stopped or between batches; it only
+        adds a folder, and compacting again up to the same batch rewrites that folder.
+        """
+        upto = int(spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0])
+        self.latest(spark, keys).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        return upto
+
 
 def stream_aggregate(
     stream: DataFrame,

@@ -72,6 +72,9 @@ def test_running_year_aggregate_matches_batch(spark, landing):
     log = Changelog(f"{landing}/changes")
     deliver(folder, "ratings_raw", src, "a", 0, 7000)
     streams.stream_ratings_per_year(spark, src, log, cp)
+    before = multiset(log.latest(spark, ["rating_year"]))
+    assert log.compact(spark, ["rating_year"]) == 0
+    assert multiset(log.latest(spark, ["rating_year"])) == before
     deliver(folder, "ratings_raw", src, "b", 7000)
     deliver(folder, "ratings_late", src, "c")
     streams.stream_ratings_per_year(spark, src, log, cp)
