@@ -34,9 +34,13 @@ def drop_header_rows(df: DataFrame, column: str, header: str | None = None) -> D
     return df.where(~F.col(column).eqNullSafe(F.lit(header)))
 
 
-def cast_columns(df: DataFrame, mapping: dict[str, tuple[str, Column]]) -> DataFrame:
-    """Project ``{output: (input, typing expression)}``; typing yields NULL, never fails."""
-    return df.select(*[expr.alias(name) for name, (_, expr) in mapping.items()])
+def cast_columns(df: DataFrame, mapping: dict[str, Column]) -> DataFrame:
+    """Project, rename and type: ``{output name: typing expression over input columns}``.
+
+    The typing expressions yield NULL for bad text rather than failing, so every input
+    row gives one output row.
+    """
+    return df.select(*[expr.alias(name) for name, expr in mapping.items()])
 
 
 def filter_time_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:

@@ -27,6 +27,7 @@ from reelhouse.operators.relational import (
     global_mean,
     inner_join,
     limit_rows,
+    mean_and_count_by,
     mean_of_sums,
     min_support,
     rating_sums_by,
@@ -288,10 +289,9 @@ GROUP BY 1, 2"""
 
 def yearly_rating_trend(ratings: DataFrame) -> DataFrame:
     """Per UTC year: all rating rows and the mean rating rounded to 2 places."""
-    out = ratings.groupBy(year_of("rating_time").alias("rating_year")).agg(
-        F.count(F.lit(1)).alias("total_ratings"),
-        round_half_up(F.avg("rating")).alias("global_avg"),
-    )
+    yearly = ratings.withColumn("rating_year", year_of("rating_time")).withColumn("_row", F.lit(1))
+    out = mean_and_count_by(yearly, ["rating_year"], "rating", "_row", "global_avg", "total_ratings")
+    out = out.select("rating_year", "total_ratings", round_half_up("global_avg").alias("global_avg"))
     return out.orderBy(F.col("rating_year").asc_nulls_last())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import normalize_tag
 from reelhouse.functions.time import year_of
 from reelhouse.functions.typing import blank_to_null, epoch_to_timestamp, to_float, to_int
-from reelhouse.operators.relational import drop_header_rows
+from reelhouse.operators.relational import cast_columns, drop_header_rows
 
 RATINGS_COLUMNS = ["user_id", "movie_id", "rating", "rating_time"]
 RATINGS_BY_YEAR_COLUMNS = RATINGS_COLUMNS + ["rating_year"]
@@ -32,11 +32,14 @@ def load_ratings_frame(
 
     Rows whose user column is exactly 'userId' are header rows and are dropped.
     """
-    return drop_header_rows(raw, user, "userId").select(
-        to_int(user).alias("user_id"),
-        to_int(movie).alias("movie_id"),
-        to_float(rating).alias("rating"),
-        epoch_to_timestamp(time).alias("rating_time"),
+    return cast_columns(
+        drop_header_rows(raw, user, "userId"),
+        {
+            "user_id": to_int(user),
+            "movie_id": to_int(movie),
+            "rating": to_float(rating),
+            "rating_time": epoch_to_timestamp(time),
+        },
     )
 
 
@@ -51,10 +54,9 @@ def load_movies_frame(raw: DataFrame, movie: str = "movie_id", title: str = "tit
     Rows whose movie column is exactly 'movieId' are header rows and are dropped. Title
     and genres are kept as text, except that empty text becomes NULL.
     """
-    return drop_header_rows(raw, movie, "movieId").select(
-        to_int(movie).alias("movie_id"),
-        blank_to_null(title).alias("title"),
-        blank_to_null(genres).alias("genres"),
+    return cast_columns(
+        drop_header_rows(raw, movie, "movieId"),
+        {"movie_id": to_int(movie), "title": blank_to_null(title), "genres": blank_to_null(genres)},
     )
 
 

@@ -47,6 +47,7 @@ from reelhouse.sources.catalog import (
     recorded_partition_stats,
     recorded_table_stats,
     register_external,
+    scan_table,
     write_bucketed,
     write_partitioned,
     write_sorted_buckets,
@@ -84,8 +85,8 @@ class Warehouse:
     def landing(self, dataset: str) -> str:
         return table_path(self.root, f"landing/{dataset}")
 
-    def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+    def table(self, table: str, columns: list[str] | None = None) -> DataFrame:
+        return scan_table(self.spark, self.name(table), columns)
 
 
 # ---------------------------------------------------------------- land and stage
