@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import normalize_tag
 from reelhouse.functions.time import year_of
-from reelhouse.functions.typing import blank_to_null, epoch_to_timestamp, to_float, to_int
+from reelhouse.functions.parsing import blank_to_null, epoch_to_timestamp, to_float, to_int
 from reelhouse.operators.relational import cast_columns, drop_header_rows
 
 RATINGS_COLUMNS = ["user_id", "movie_id", "rating", "rating_time"]

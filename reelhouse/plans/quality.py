@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import split_values
-from reelhouse.functions.typing import blank_to_null, epoch_seconds, is_half_star, to_float, to_int
+from reelhouse.functions.parsing import blank_to_null, epoch_seconds, is_half_star, to_float, to_int
 from reelhouse.operators.relational import count_by, drop_header_rows
 from reelhouse.plans.loading import (
     LOADED_MOVIES_SQL,

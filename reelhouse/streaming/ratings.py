@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelhouse.functions.time import year_of
 from reelhouse.plans import quality
@@ -62,37 +62,42 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+    """Run ``writer`` until it has caught up (``every`` is None), or start it as a
+    long-running query triggered at that interval (for example ``"1 minute"``) and
+    return it running."""
+    if every is None:
+        return run_available(writer.trigger(availableNow=True).start())
+    return writer.trigger(processingTime=every).start()
+
+
 # ------------------------------------------------------------------ row streams
 
 
-def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
     """Type arriving raw ratings and append them to the ORC folder ``sink``."""
     typed = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger)).select(*RATINGS_COLUMNS)
-    query = (
+    writer = (
         typed.writeStream.format("orc")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    return run_available(query)
+    return start(writer, every)
 
 
-def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
     """Append arriving typed ratings to the year partitions under ``sink``; late rows for
     old years add files to those years' folders, and nothing is overwritten."""
     typed = with_rating_year(load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))).select(*RATINGS_BY_YEAR_COLUMNS)
-    query = (
+    writer = (
         typed.writeStream.format("orc")
         .partitionBy("rating_year")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    return run_available(query)
+    return start(writer, every)
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -156,18 +161,17 @@ def stream_aggregate(
     aggs: list[Column],
     changelog: Changelog,
     checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Maintain ``aggs`` per key in the state store; write changed keys to ``changelog``."""
-    query = (
+    writer = (
         stream.groupBy(*keys)
         .agg(*aggs)
         .writeStream.outputMode("update")
         .foreachBatch(changelog.write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    return run_available(query)
+    return start(writer, every)
 
 
 def rating_sum_columns() -> list[Column]:
@@ -180,26 +184,26 @@ def rating_sum_columns() -> list[Column]:
     ]
 
 
-def stream_ratings_per_year(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def stream_ratings_per_year(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
     ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))
-    return stream_aggregate(ratings, [year_of("rating_time").alias("rating_year")], rating_sum_columns(), changelog, checkpoint)
+    return stream_aggregate(ratings, [year_of("rating_time").alias("rating_year")], rating_sum_columns(), changelog, checkpoint, every)
 
 
-def stream_ratings_per_month(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def stream_ratings_per_month(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
     ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger)).where(F.col("rating_time").isNotNull())
     month = F.date_trunc("month", "rating_time").alias("window_start")
-    return stream_aggregate(ratings, [month], rating_sum_columns(), changelog, checkpoint)
+    return stream_aggregate(ratings, [month], rating_sum_columns(), changelog, checkpoint, every)
 
 
-def stream_ratings_per_movie(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def stream_ratings_per_movie(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
     ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))
-    return stream_aggregate(ratings, [F.col("movie_id")], rating_sum_columns(), changelog, checkpoint)
+    return stream_aggregate(ratings, [F.col("movie_id")], rating_sum_columns(), changelog, checkpoint, every)
 
 
 # -------------------------------------------------------------------- quarantine
 
 
-def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
     """Route each arriving raw rating to the typed clean folder or, with its reason, to
     the quarantine folder. A replayed batch overwrites its own two batch folders."""
 
@@ -209,14 +213,12 @@ def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine:
         quality.quarantined_ratings(classified).write.mode("overwrite").orc(f"{quarantine}/batch_id={batch_id}")
         classified.unpersist()
 
-    query = (
+    writer = (
         raw_stream(spark, source, files_per_trigger=files_per_trigger)
         .writeStream.foreachBatch(route)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    return run_available(query)
+    return start(writer, every)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -229,7 +231,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 _TAG_PAIR_SCHEMA = "tag string, id int"
 
 
-def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
     """Maintain per-tag row, distinct-movie and distinct-user counts as tags arrive.
 
     Distinct counts are not additive, so each batch keeps the (tag, movie) and (tag,
@@ -261,14 +263,12 @@ def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: st
         increments.fillna(0).write.mode("overwrite").parquet(f"{root}/increments/batch_id={batch_id}")
         tags.unpersist()
 
-    query = (
+    writer = (
         raw_stream(spark, source, "tags_raw", files_per_trigger)
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    return run_available(query)
+    return start(writer, every)
 
 
 def current_tag_usage(spark: SparkSession, root: str) -> DataFrame:

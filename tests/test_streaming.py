@@ -164,3 +164,18 @@ def test_replayed_tag_batch_keeps_distinct_counts(spark, landing):
     streams.stream_tag_usage(spark, src, f"{landing}/state", cp)
     want = quality.tag_counts(load_tags_frame(read_raw(spark, folder, "tags_raw")))
     assert multiset(streams.current_tag_usage(spark, f"{landing}/state")) == multiset(want)
+
+
+def test_long_running_stream_picks_up_new_files(spark, landing):
+    folder = scale_dir(SMALL)
+    src, sink, cp = f"{landing}/in", f"{landing}/out", f"{landing}/cp"
+    deliver(folder, "ratings_raw", src, "a", 0, 4000)
+    query = streams.stream_typed_ratings(spark, src, sink, cp, files_per_trigger=5, every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(folder, "ratings_raw", src, "b", 4000)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = load_ratings_frame(read_raw(spark, folder, "ratings_raw"))
+    assert multiset(streams.read_sink(spark, sink)) == multiset(want)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import normalize_tag_text
 from reelhouse.functions.time import prefix_range
-from reelhouse.functions.typing import epoch_to_timestamp, to_float, to_int
+from reelhouse.functions.parsing import epoch_to_timestamp, to_float, to_int
 
 INT_CASES = [
     ("7", 7), (" 7 ", 7), ("007", 7), ("+3", 3), ("4.5", 4), ("-4.9", -4), (".5", 0), ("-.5", 0),
