@@ -55,7 +55,10 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
             first = fh.readline().rstrip("\n")
         assert first == "userId,movieId,rating,timestamp"
     back = scan_csv(spark, path, ["a", "b", "c", "d"])
-    blank = lambda d: d.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in d.columns])
+
+    def blank(d):
+        return d.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in d.columns])
+
     assert multiset(blank(back)) == multiset(blank(df))
     # Landing again replaces the earlier copy.
     land_csv(df.limit(2), path, ["userId", "movieId", "rating", "timestamp"])
