@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from reelhouse.operators.relational import frequent_keys, split_hot_key_join
+from reelhouse.operators.relational import frequent_keys, shuffle_join, split_hot_key_join
 from reelhouse.plans import quality
 from reelhouse.plans.loading import (
     LOADED_LATE_RATINGS_SQL,
@@ -40,6 +40,7 @@ from reelhouse.plans.loading import (
 )
 from reelhouse.session import table_path, utc_session
 from reelhouse.sources.catalog import (
+    bucket_count,
     compute_partition_stats,
     compute_table_stats,
     create_database,
@@ -48,6 +49,7 @@ from reelhouse.sources.catalog import (
     recorded_table_stats,
     register_external,
     scan_table,
+    table_location,
     write_bucketed,
     write_partitioned,
     write_sorted_buckets,
@@ -185,21 +187,35 @@ def append_ratings(wh: Warehouse, ratings: DataFrame, buckets: int = BUCKETS) ->
     return wh.table("ratings_analytics")
 
 
-def join_bucketed_tables(wh: Warehouse, hot_share: float = 0.01) -> DataFrame:
-    """``ratings_analytics`` joined to ``movies_bucketed`` on movie_id by sort-merge.
+def join_bucketed_tables(wh: Warehouse, hot_share: float = 0.01, co_located: bool | None = None) -> DataFrame:
+    """``ratings_analytics`` joined to ``movies_bucketed`` on movie_id by sort-merge;
+    neither table is ever copied whole to every task.
 
-    Both tables are bucketed alike on the key, so neither side is shuffled or copied to
-    every task; each bucket of ratings meets the same bucket of movies. A bucket has no
-    exchange for adaptive execution to split, so movies holding more than ``hot_share``
-    of the ratings are joined apart: their few catalogue rows are broadcast (after a row
-    count check) to a plain scan of their ratings.
+    When the tables have at least as many buckets as the cluster runs tasks at once
+    (``co_located`` None decides this from the session), bucket i of ratings meets
+    bucket i of movies with no shuffle. A bucket has no exchange for adaptive execution
+    to split, so movies holding more than ``hot_share`` of the ratings are joined apart:
+    their few catalogue rows are broadcast (after a row count check) to a plain scan of
+    their ratings.
+
+    With fewer buckets than task slots a bucketed join would use only as many tasks as
+    buckets, so both tables are read by location instead (splittable, no bucket spec)
+    and joined by a shuffled sort-merge join, whose skewed partitions adaptive execution
+    splits.
     """
+    spark = wh.spark
+    if co_located is None:
+        buckets = min(bucket_count(spark, wh.name("ratings_analytics")), bucket_count(spark, wh.name("movies_bucketed")))
+        co_located = buckets >= spark.sparkContext.defaultParallelism
+    columns = ["user_id", "movie_id", "rating", "rating_time", "title", "genres"]
+    if not co_located:
+        ratings = spark.read.orc(table_location(spark, wh.name("ratings_analytics")))
+        movies = spark.read.orc(table_location(spark, wh.name("movies_bucketed"))).select("movie_id", "title", "genres")
+        return shuffle_join(ratings, movies, "movie_id").select(*columns)
     ratings = wh.table("ratings_analytics")
-    movies = wh.table("movies_bucketed").select("movie_id", "title", "genres")
+    movies = wh.table("movies_bucketed", ["movie_id", "title", "genres"])
     hot = frequent_keys(ratings, "movie_id", hot_share)
-    return split_hot_key_join(ratings, movies, "movie_id", hot).select(
-        "user_id", "movie_id", "rating", "rating_time", "title", "genres"
-    )
+    return split_hot_key_join(ratings, movies, "movie_id", hot).select(*columns)
 
 
 # ------------------------------------------------------------------- statistics

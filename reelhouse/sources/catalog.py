@@ -131,6 +131,20 @@ def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None
     return df.select(*columns) if columns else df
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location recorded for ``table``."""
+    return _describe(spark, table)["Location"]
+
+
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """Number of hash buckets of ``table`` (0 when it is not bucketed)."""
+    return int(_describe(spark, table).get("Num Buckets", 0))
+
+
+def _describe(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 

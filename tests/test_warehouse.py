@@ -180,7 +180,10 @@ def test_plans(spark, wh):
     assert "PushedFilters: [IsNotNull(rating_time), GreaterThanOrEqual(rating_time" in scan_plan
 
     wp.load_movies(wh, movies)
-    join_plan = wp.join_bucketed_tables(wh)._jdf.queryExecution().executedPlan().toString()
+    assert multiset(wp.join_bucketed_tables(wh, co_located=False)) == multiset(wp.join_bucketed_tables(wh, co_located=True))
+    spread = wp.join_bucketed_tables(wh, co_located=False)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in spread and "Broadcast" not in spread and "Bucketed: true" not in spread
+    join_plan = wp.join_bucketed_tables(wh, co_located=True)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in join_plan and "Exchange hashpartitioning" not in join_plan
     # Only the hot movies' catalogue rows may be broadcast, never the whole table.
     for line in join_plan.split("BroadcastExchange")[1:]:
