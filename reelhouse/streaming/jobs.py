@@ -41,12 +41,14 @@ def _run(spark: SparkSession, job: str) -> str:
 
 
 def stream_load_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both rating deliveries, typed, into an append-only ORC table."""
     root = _run(spark, "load")
     streams.stream_typed_ratings(spark, rating_deliveries(folder), f"{root}/ratings", f"{root}/_checkpoint")
     return streams.read_sink(spark, f"{root}/ratings")
 
 
 def stream_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both rating deliveries into year partitions, appending late rows."""
     root = _run(spark, "by_year")
     streams.stream_ratings_into_years(spark, rating_deliveries(folder), f"{root}/ratings", f"{root}/_checkpoint")
     return streams.read_sink(spark, f"{root}/ratings").select(
@@ -55,6 +57,7 @@ def stream_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_yearly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep per-year count and rounded mean current as ratings stream in."""
     root = _run(spark, "yearly")
     log = Changelog(f"{root}/changes")
     streams.stream_ratings_per_year(spark, rating_deliveries(folder), log, f"{root}/_checkpoint")
@@ -65,6 +68,7 @@ def stream_yearly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_monthly_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep per-month count and mean current, however late rows arrive."""
     root = _run(spark, "monthly")
     log = Changelog(f"{root}/changes")
     streams.stream_ratings_per_month(spark, rating_deliveries(folder), log, f"{root}/_checkpoint")
@@ -75,6 +79,7 @@ def stream_monthly_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_movie_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep per-movie rows, rows with a user and mean current."""
     root = _run(spark, "per_movie")
     log = Changelog(f"{root}/changes")
     streams.stream_ratings_per_movie(spark, rating_deliveries(folder), log, f"{root}/_checkpoint")
@@ -95,6 +100,7 @@ def stream_top_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Route streamed raw ratings to the clean table or, with a reason, to quarantine."""
     root = _run(spark, "quarantine")
     streams.stream_quarantine(
         spark, rating_deliveries(folder), f"{root}/clean", f"{root}/quarantine", f"{root}/_checkpoint"
@@ -103,6 +109,7 @@ def stream_quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep per-tag uses, distinct movies and distinct users current as tags stream in."""
     root = _run(spark, "tags")
     streams.stream_tag_usage(spark, deliveries(folder, ["tags_raw"]), f"{root}/state", f"{root}/_checkpoint")
     return streams.current_tag_usage(spark, f"{root}/state")
