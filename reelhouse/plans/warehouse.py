@@ -38,7 +38,7 @@ from reelhouse.plans.loading import (
     load_ratings_frame,
     with_rating_year,
 )
-from reelhouse.session import table_path, utc_session
+from reelhouse.session import table_path, task_slots, utc_session
 from reelhouse.sources.catalog import (
     bucket_count,
     compute_partition_stats,
@@ -206,7 +206,7 @@ def join_bucketed_tables(wh: Warehouse, hot_share: float = 0.01, co_located: boo
     spark = wh.spark
     if co_located is None:
         buckets = min(bucket_count(spark, wh.name("ratings_analytics")), bucket_count(spark, wh.name("movies_bucketed")))
-        co_located = buckets >= spark.sparkContext.defaultParallelism
+        co_located = buckets >= task_slots(spark)
     columns = ["user_id", "movie_id", "rating", "rating_time", "title", "genres"]
     if not co_located:
         ratings = spark.read.orc(table_location(spark, wh.name("ratings_analytics")))

@@ -23,6 +23,14 @@ def utc_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None (Spark Connect has none)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and job-owned tables.
 
@@ -31,16 +39,26 @@ def shared_dir(spark: SparkSession) -> str:
     warehouse directory and makes it the context's checkpoint folder, so later calls
     and DataFrame checkpoints agree.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getCheckpointDir()
+    sc = _context(spark)
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or (sc.getCheckpointDir() if sc else None)
     if not configured:
-        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-reelhouse")
-        configured = sc.getCheckpointDir()
-    elif sc.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-reelhouse"
+        if sc is not None:
+            sc.setCheckpointDir(configured)
+            configured = sc.getCheckpointDir()
+    elif sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once (its default parallelism)."""
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.default.parallelism", "0") or 0)
+
+
 def run_id() -> str:
     """A short unique id for one run of a job."""
     return uuid.uuid4().hex[:12]
