@@ -13,8 +13,8 @@ Sinks are exactly-once in the face of restarts:
   changelog folder ``batch_id=n`` with an overwrite, so replaying a batch after a crash
   rewrites the same folder. The current value of a group is its row from the latest
   batch (:meth:`Changelog.latest`).
-* Two-table outputs (quarantine) and incremental distinct counts use the same
-  batch-folder overwrite from ``foreachBatch``.
+* Two-table outputs (quarantine) use the same batch-folder overwrite from
+  ``foreachBatch``; distinct counts drop repeated pairs against the state store first.
 
 No watermark is set: ratings may arrive years late and every row must count, so state is
 kept per group (year, month or movie), which grows with the number of groups, not rows.
@@ -228,58 +228,62 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- tag usage
 
-_TAG_PAIR_SCHEMA = "tag string, id int"
 
-
-def stream_tag_usage(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
+def stream_tag_usage(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    every: str | None = None,
+) -> list[StreamingQuery]:
     """Maintain per-tag row, distinct-movie and distinct-user counts as tags arrive.
 
-    Distinct counts are not additive, so each batch keeps the (tag, movie) and (tag,
-    user) pairs it is the first to see, found by an anti-join against the pairs of
-    earlier batches, and records per-tag increments. Current counts are the sums of the
-    increments. A replayed batch reads only earlier batches and rewrites its own folders.
+    Two stateful queries over the same arriving files: one counts rows per tag; the
+    other drops (kind, tag, id) pairs it has seen before, using the state store, and
+    counts the first sightings per tag and kind (movies or users). Each batch therefore
+    touches only its own rows and the state of their pairs. Both write changed tags to
+    changelogs under ``root``; :func:`current_tag_usage` combines them.
     """
-
-    # An empty batch folder before the first batch gives the pair stores their schema.
-    for kind in ("movies", "users"):
-        spark.createDataFrame([], _TAG_PAIR_SCHEMA).write.mode("ignore").parquet(f"{root}/{kind}/batch_id=-1")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        tags = load_tags_frame(batch).select("tag", "movie_id", "user_id").persist()
-        increments = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("num_rows"))
-        for kind, column in (("movies", "movie_id"), ("users", "user_id")):
-            seen = spark.read.parquet(f"{root}/{kind}").where(F.col("batch_id") < batch_id)
-            new_pairs = (
-                tags.where(F.col(column).isNotNull())
-                .select("tag", F.col(column).alias("id"))
-                .distinct()
-                .join(seen.select("tag", "id"), ["tag", "id"], "left_anti")
-            )
-            new_pairs.write.mode("overwrite").parquet(f"{root}/{kind}/batch_id={batch_id}")
-            fresh = spark.read.parquet(f"{root}/{kind}/batch_id={batch_id}")
-            increments = increments.join(
-                fresh.groupBy("tag").agg(F.count(F.lit(1)).alias(f"num_{kind}")), "tag", "full_outer"
-            )
-        increments.fillna(0).write.mode("overwrite").parquet(f"{root}/increments/batch_id={batch_id}")
-        tags.unpersist()
-
-    writer = (
-        raw_stream(spark, source, "tags_raw", files_per_trigger)
-        .writeStream.foreachBatch(update)
-        .option("checkpointLocation", checkpoint)
+    tags = load_tags_frame(raw_stream(spark, source, "tags_raw", files_per_trigger))
+    rows = stream_aggregate(
+        tags, [F.col("tag")], [F.count(F.lit(1)).alias("num_rows")], Changelog(f"{root}/rows"), f"{checkpoint}/rows", every
     )
-    return start(writer, every)
+    kinds = F.array(
+        F.struct(F.lit("movies").alias("kind"), F.col("movie_id").alias("id")),
+        F.struct(F.lit("users").alias("kind"), F.col("user_id").alias("id")),
+    )
+    pairs = (
+        tags.select("tag", F.explode(kinds).alias("p"))
+        .select("tag", "p.kind", "p.id")
+        .where(F.col("id").isNotNull())
+        .dropDuplicates(["kind", "tag", "id"])
+    )
+    distinct = stream_aggregate(
+        pairs,
+        [F.col("tag"), F.col("kind")],
+        [F.count(F.lit(1)).alias("n")],
+        Changelog(f"{root}/distinct"),
+        f"{checkpoint}/distinct",
+        every,
+    )
+    return [rows, distinct]
 
 
 def current_tag_usage(spark: SparkSession, root: str) -> DataFrame:
     """Current (tag, num_rows, num_movies, num_users), most used first."""
-    inc = spark.read.parquet(f"{root}/increments")
+    rows = Changelog(f"{root}/rows").latest(spark, ["tag"])
+    distinct = Changelog(f"{root}/distinct").latest(spark, ["tag", "kind"]).groupBy("tag").agg(
+        F.sum(F.when(F.col("kind") == "movies", F.col("n"))).alias("num_movies"),
+        F.sum(F.when(F.col("kind") == "users", F.col("n"))).alias("num_users"),
+    )
     return (
-        inc.groupBy("tag")
-        .agg(
-            F.sum("num_rows").cast("bigint").alias("num_rows"),
-            F.sum("num_movies").cast("bigint").alias("num_movies"),
-            F.sum("num_users").cast("bigint").alias("num_users"),
+        rows.join(distinct, "tag", "left")
+        .select(
+            "tag",
+            F.col("num_rows").cast("bigint").alias("num_rows"),
+            F.coalesce("num_movies", F.lit(0)).cast("bigint").alias("num_movies"),
+            F.coalesce("num_users", F.lit(0)).cast("bigint").alias("num_users"),
         )
         .orderBy(F.col("num_rows").desc(), F.col("tag").asc())
     )

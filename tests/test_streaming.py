@@ -160,7 +160,8 @@ def test_replayed_tag_batch_keeps_distinct_counts(spark, landing):
     deliver(folder, "tags_raw", src, "a", 0, 3000)
     deliver(folder, "tags_raw", src, "b", 3000)
     streams.stream_tag_usage(spark, src, f"{landing}/state", cp)
-    _forget_last_commit(cp)
+    _forget_last_commit(f"{cp}/rows")
+    _forget_last_commit(f"{cp}/distinct")
     streams.stream_tag_usage(spark, src, f"{landing}/state", cp)
     want = quality.tag_counts(load_tags_frame(read_raw(spark, folder, "tags_raw")))
     assert multiset(streams.current_tag_usage(spark, f"{landing}/state")) == multiset(want)
