@@ -393,3 +393,8 @@ def genre_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and genre: mean rating there against the user's overall mean."""
     return analytics.user_genre_affinity(loaded_movies(spark, folder), loaded_ratings(spark, folder))
+
+
+def rating_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC weekday and hour: ratings given and their mean."""
+    return analytics.rating_time_of_day(loaded_ratings(spark, folder))

@@ -544,3 +544,18 @@ g AS (SELECT rr.user_id, dg.genre, count(*) AS num_ratings, avg(rr.rating) AS ge
       FROM rr JOIN dg ON rr.movie_id = dg.movie_id GROUP BY 1, 2)
 SELECT g.user_id, g.genre, g.num_ratings, g.genre_avg, u.user_avg, g.genre_avg - u.user_avg AS affinity
 FROM g JOIN u ON g.user_id = u.user_id"""
+
+
+def rating_time_of_day(ratings: DataFrame) -> DataFrame:
+    """Per UTC weekday (1 = Sunday .. 7 = Saturday) and hour of day: ratings given and
+    their unrounded mean, for rows with a rating time."""
+    dated = ratings.where(F.col("rating_time").isNotNull())
+    return dated.groupBy(
+        F.dayofweek("rating_time").alias("weekday"), F.hour("rating_time").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating"))
+
+
+RATING_TIME_OF_DAY_SQL = WITH_RATINGS + """
+SELECT (dayofweek(rating_time) + 1)::INTEGER AS weekday, hour(rating_time)::INTEGER AS hour,
+       count(*) AS num_ratings, avg(rating) AS avg_rating
+FROM lr WHERE rating_time IS NOT NULL GROUP BY 1, 2"""
