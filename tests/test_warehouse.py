@@ -222,3 +222,15 @@ def test_split_hot_key_join_equals_plain_join(spark):
     got = split_hot_key_join(left, right, "k", hot)
     assert multiset(got) == multiset(left.join(right, "k").select(*got.columns))
     assert multiset(split_hot_key_join(left, right, "k", [])) == multiset(got)
+
+
+def test_landing_caps_rows_per_file(spark, tmp_path):
+    df = spark.createDataFrame([(str(i), f"t{i}") for i in range(25)], "a string, b string").coalesce(1)
+    path = str(tmp_path / "capped")
+    assert land_csv(df, path, ["movieId", "title"], max_rows_per_file=10) == 25
+    files = sorted(glob.glob(os.path.join(path, "part-*")))
+    assert len(files) == 3
+    for f in files:
+        with open(f, encoding="utf-8") as fh:
+            assert fh.readline().rstrip("\n") == "movieId,title"
+    assert multiset(scan_csv(spark, path, ["a", "b"])) == multiset(df)
