@@ -127,11 +127,6 @@ def ratings_in_period(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.ratings_in_period(loaded_ratings(spark, folder), "2018-03")
 
 
-def period_mean_by_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean rating of 2018 from a filtered scan of all ratings."""
-    return analytics.period_mean_by_scan(loaded_ratings(spark, folder), "2018")
-
-
 def global_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and count of all non-NULL ratings."""
     return analytics.global_mean_rating(loaded_ratings(spark, folder))
@@ -306,6 +301,15 @@ def load_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plan.load_ratings_by_year(fresh_warehouse(spark, "by_year"), loaded_ratings(spark, folder))
 
 
+def period_mean_by_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of 2018 from a filtered scan of the unpartitioned ratings table.
+
+    The year becomes a timestamp range that reaches the ORC reader as a pushed filter.
+    """
+    table = wh_plan.load_ratings(fresh_warehouse(spark, "scan_mean"), loaded_ratings(spark, folder))
+    return analytics.period_mean_by_scan(table, "2018")
+
+
 def period_mean_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating of 2018 read from that year's partition only."""
     table = load_ratings_by_year(spark, folder)
