@@ -220,6 +220,11 @@ def tags_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     return quality.tags_per_movie(loaded_tags(spark, folder))
 
 
+def tag_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per normalised tag and UTC year: tag rows and distinct movies tagged."""
+    return quality.tag_trend_by_year(loaded_tags(spark, folder))
+
+
 # ------------------------------------------------------------- sketches and sampling
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import split_values
+from reelhouse.functions.time import year_of
 from reelhouse.functions.parsing import blank_to_null, epoch_seconds, is_half_star, to_float, to_int
 from reelhouse.operators.relational import count_by, drop_header_rows
 from reelhouse.plans.loading import (
@@ -332,7 +333,8 @@ _SQL_TAG = (
 )
 
 LOADED_TAGS_SQL = f"""lt AS (
-  SELECT {sql_integer_rule('user_id')} AS user_id, {sql_integer_rule('movie_id')} AS movie_id, {_SQL_TAG} AS tag
+  SELECT {sql_integer_rule('user_id')} AS user_id, {sql_integer_rule('movie_id')} AS movie_id, {_SQL_TAG} AS tag,
+         {sql_epoch_rule('tagged_at')} AS tag_time
   FROM tags_raw WHERE user_id IS DISTINCT FROM 'userId')"""
 
 TAG_COUNTS_SQL = f"WITH {LOADED_TAGS_SQL}\n" + """
@@ -354,3 +356,26 @@ TAGS_PER_MOVIE_SQL = f"WITH {LOADED_TAGS_SQL},\n" + """
 pt AS (SELECT movie_id, tag, count(*) AS n FROM lt WHERE tag IS NOT NULL AND movie_id IS NOT NULL GROUP BY 1, 2)
 SELECT movie_id, sum(n)::BIGINT AS num_rows, count(*) AS num_tags, arg_min(tag, (-n, tag)) AS top_tag
 FROM pt GROUP BY movie_id"""
+
+
+def tag_trend_by_year(tags: DataFrame) -> DataFrame:
+    """Per normalised tag and UTC year of tagging: tag rows and distinct movies tagged.
+
+    Rows without a valid tag time fall under a NULL year, so a tag's years add up to its
+    total row count. Counting goes through (tag, year, movie) partial counts, which
+    combine before the shuffle; a tag used on most movies in one year therefore moves one
+    small row per movie and map task, never its raw rows, to the task that finishes it.
+    Ordered by tag, then year (NULL last).
+    """
+    dated = tags.withColumn("tag_year", year_of("tag_time"))
+    per_movie = count_by(dated, ["tag", "tag_year", "movie_id"], "n")
+    out = per_movie.groupBy("tag", "tag_year").agg(
+        F.sum("n").alias("num_rows"),
+        F.count("movie_id").alias("num_movies"),
+    )
+    return out.orderBy(F.col("tag").asc(), F.col("tag_year").asc_nulls_last())
+
+
+TAG_TREND_BY_YEAR_SQL = f"WITH {LOADED_TAGS_SQL}\n" + """
+SELECT tag, year(tag_time)::INTEGER AS tag_year, count(*) AS num_rows, count(DISTINCT movie_id) AS num_movies
+FROM lt WHERE tag IS NOT NULL GROUP BY 1, 2 ORDER BY tag ASC, tag_year ASC NULLS LAST"""
