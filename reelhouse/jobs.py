@@ -391,6 +391,14 @@ def als_user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.als_user_recommendations(loaded_movies(spark, folder), loaded_ratings(spark, folder))
 
 
+def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of catalogue movies, overall and per genre, that the model recommends to anyone."""
+    shared_dir(spark)
+    movies = loaded_movies(spark, folder)
+    recommendations = recommend.als_user_recommendations(movies, loaded_ratings(spark, folder))
+    return recommend.recommendation_coverage(movies, recommendations)
+
+
 # ---------------------------------------------------------------- rating profiles
 
 

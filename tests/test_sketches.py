@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from conftest import scale_dir
 from reelhouse import jobs
 from reelhouse.plans import sketches
-from reelhouse.plans.recommend import recommend_unrated, train_rating_model, training_ratings
+from reelhouse.plans.recommend import (
+    recommend_unrated,
+    recommendation_coverage,
+    train_rating_model,
+    training_ratings,
+)
 
 SCALE = "sf0.01"
 
@@ -128,3 +133,38 @@ def test_recommendations_skip_rated_movies(spark, loaded):
     per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("position").alias("p")).toPandas()
     assert (per_user["n"] == 5).all() and (per_user["p"] == 5).all()
     assert set(per_user["user_id"]) == {r.user_id for r in train.select("user_id").distinct().collect()}
+
+
+def test_coverage_against_brute_force(spark):
+    # Small catalogue with a repeated row, repeated tokens, a row without an id and
+    # rows without genres; recommendations include a NULL id and a movie missing from
+    # the catalogue, which must not count.
+    movies = spark.createDataFrame(
+        [
+            (1, "A", "Drama|Comedy"),
+            (1, "A", "Drama|Comedy"),
+            (2, "B", "Drama|Drama"),
+            (3, "C", None),
+            (4, "D", "Horror"),
+            (None, "E", "Drama"),
+            (5, "F", "Comedy"),
+        ],
+        "movie_id int, title string, genres string",
+    )
+    recs = spark.createDataFrame(
+        [(10, 1, 1), (11, 1, 1), (10, 2, 3), (12, 3, 5), (12, 2, None), (13, 1, 99)],
+        "user_id int, position int, movie_id int",
+    )
+    got = {r.genre: (r.catalogue_movies, r.recommended_movies, r.coverage) for r in recommendation_coverage(movies, recs).collect()}
+
+    catalogue = {r[0] for r in movies.collect() if r[0] is not None}
+    offered = {r[2] for r in recs.collect()} & catalogue
+    genres = {}
+    for mid, _, g in movies.collect():
+        if mid is not None and g is not None:
+            for token in g.split("|"):
+                genres.setdefault(token, set()).add(mid)
+    want = {None: (len(catalogue), len(offered), len(offered) / len(catalogue))}
+    for g, ids in genres.items():
+        want[g] = (len(ids), len(ids & offered), len(ids & offered) / len(ids))
+    assert got == want
