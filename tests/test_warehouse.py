@@ -215,13 +215,17 @@ def test_split_hot_key_join_equals_plain_join(spark):
         [(1, i) for i in range(50)] + [(2, 1), (3, 2), (None, 3)], "k int, a int"
     )
     right = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (None, "n"), (4, "w")], "k int, b string")
-    from reelhouse.operators.relational import frequent_keys, split_hot_key_join
+    from reelhouse.operators.relational import frequent_keys, salted_join, split_hot_key_join
 
     hot = frequent_keys(left, "k", 0.5)
     assert hot == [1]
     got = split_hot_key_join(left, right, "k", hot)
     assert multiset(got) == multiset(left.join(right, "k").select(*got.columns))
     assert multiset(split_hot_key_join(left, right, "k", [])) == multiset(got)
+    # Past the broadcast bound the hot rows take the salted join; same rows either way.
+    salted = split_hot_key_join(left, right, "k", hot, max_broadcast_rows=1, salts=4)
+    assert multiset(salted) == multiset(got)
+    assert multiset(salted_join(left, right, "k", 3)) == multiset(left.join(right, "k").select(*got.columns))
 
 
 def test_landing_caps_rows_per_file(spark, tmp_path):
