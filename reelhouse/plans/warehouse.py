@@ -261,24 +261,61 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest_ratings(wh: Warehouse, updates: DataFrame, table: str = "current_ratings") -> DataFrame:
+PAIR_KEY = ["user_id", "movie_id"]
+
+
+def newer_rating(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per (user, movie) in either input, the row ``latest_per_pair`` would keep from
+    both; each input must hold at most one row per pair.
+
+    A full outer join on the pair replaces grouping the union: the same ordered struct
+    (time, has a rating, rating) decides, and ``greatest`` skips the missing side.
+    """
+
+    def ranked(df: DataFrame, alias: str) -> DataFrame:
+        best = F.struct("rating_time", F.col("rating").isNotNull().alias("has_rating"), "rating")
+        return df.select(*PAIR_KEY, best.alias(alias))
+
+    joined = ranked(current, "_c").join(ranked(incoming, "_u"), PAIR_KEY, "full_outer")
+    return joined.select(*PAIR_KEY, F.greatest("_c", "_u").alias("_b")).select(
+        *PAIR_KEY, "_b.rating", "_b.rating_time"
+    )
+
+
+def merge_latest_ratings(
+    wh: Warehouse, updates: DataFrame, table: str = "current_ratings", buckets: int | None = None
+) -> DataFrame:
     """Upsert typed rating rows into the current-ratings table, keyed by (user, movie).
 
-    The merged rows are written to a new version folder and the table is pointed at it,
-    so the table is never overwritten while it is being read. Merging the same rows
-    again yields the same table.
+    The table is bucketed on (user_id, movie_id), one row per pair, so no key can be
+    hot. A merge reduces the delivery to its latest row per pair, hash-partitions it
+    into the table's buckets and full-outer-joins it with the bucketed scan: the table
+    itself is never shuffled, only the delivery, and each join task writes its bucket
+    straight back. The first merge creates the table with ``buckets`` buckets (default:
+    the session's shuffle partitions); later merges keep the table's count.
+
+    The merged rows go to a new version folder under a staging name that then takes the
+    table's name, so the table is never overwritten while it is being read. Merging the
+    same rows again yields the same table.
     """
     spark = wh.spark
     name = wh.name(table)
-    parts = [updates.select(*RATINGS_COLUMNS)]
+    incoming = updates.select(*RATINGS_COLUMNS)
     if spark.catalog.tableExists(name):
-        parts.insert(0, wh.table(table).select(*RATINGS_COLUMNS))
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        buckets = bucket_count(spark, name)
+        delivery = latest_per_pair(incoming.repartition(buckets, *PAIR_KEY))
+        merged, rebalance = newer_rating(wh.table(table).select(*RATINGS_COLUMNS), delivery), False
+    else:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        merged, rebalance = latest_per_pair(incoming), True
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    location = f"{wh.path(table)}/v={version}"
-    latest_per_pair(merged).write.format("orc").mode("overwrite").save(location)
+    staged = f"{table}_v{version}"
+    write_bucketed(
+        merged.select(*RATINGS_COLUMNS), wh.name(staged), f"{wh.path(table)}/v={version}", PAIR_KEY, buckets,
+        rebalance=rebalance,
+    )
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="orc")
+    spark.sql(f"ALTER TABLE {wh.name(staged)} RENAME TO {table}")
     return wh.table(table)
 
 

@@ -44,27 +44,34 @@ def write_bucketed(
     df: DataFrame,
     table: str,
     path: str,
-    key: str,
+    key: str | list[str],
     buckets: int = 8,
     sort_by: list[str] | None = None,
     compression: str = "snappy",
     mode: str = "overwrite",
     fmt: str = "orc",
+    rebalance: bool = True,
 ) -> None:
-    """Write a table hash-bucketed on ``key``, optionally sorted within each bucket file.
+    """Write a table hash-bucketed on ``key`` (one or more columns), optionally sorted
+    within each bucket file.
 
     Rows are first rebalanced on the key: each shuffle partition then holds keys of a
     single bucket, and adaptive execution splits a partition swollen by one hot key into
-    several files of the same bucket instead of one oversized task. ``buckets`` bounds
-    the parallelism of later bucketed scans, so choose it for the cluster that reads.
+    several files of the same bucket instead of one oversized task. Pass
+    ``rebalance=False`` when ``df`` is already hash-partitioned on the key into
+    ``buckets`` partitions (a join with a table bucketed alike), so each task writes
+    one bucket without another shuffle. ``buckets`` bounds the parallelism of later
+    bucketed scans, so choose it for the cluster that reads.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    if rebalance:
+        df = df.hint("rebalance", *keys)
     writer = (
-        df.hint("rebalance", key)
-        .write.format(fmt)
+        df.write.format(fmt)
         .mode(mode)
         .option("compression", compression)
         .option("path", path)
-        .bucketBy(buckets, key)
+        .bucketBy(buckets, *keys)
     )
     if sort_by:
         writer = writer.sortBy(*sort_by)

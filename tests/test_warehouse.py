@@ -16,7 +16,7 @@ from reelhouse.plans import analytics
 from reelhouse.plans import warehouse as wp
 from reelhouse.plans.loading import load_ratings_frame
 from reelhouse.session import database_name
-from reelhouse.sources.catalog import recorded_table_stats
+from reelhouse.sources.catalog import bucket_count, recorded_table_stats
 from reelhouse.sources.csv import land_csv, scan_csv
 from reelhouse.sources.raw import read_raw
 
@@ -144,6 +144,18 @@ def test_merge_is_idempotent_and_order_free(spark, wh):
     assert keys.where("count > 1").count() == 0
 
 
+def test_merge_shuffles_only_the_delivery(spark, wh):
+    folder = scale_dir(SMALL)
+    wp.merge_latest_ratings(wh, jobs.loaded_ratings(spark, folder), buckets=4)
+    current = wh.table("current_ratings").select(*wp.RATINGS_COLUMNS)
+    late = jobs.loaded_ratings(spark, folder, "ratings_late").select(*wp.RATINGS_COLUMNS)
+    delivery = wp.latest_per_pair(late.repartition(4, *wp.PAIR_KEY))
+    plan = _plan(wp.newer_rating(current, delivery))
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    wp.merge_latest_ratings(wh, late)
+    assert bucket_count(spark, wh.name("current_ratings")) == 4
+
+
 def test_restart_after_broken_write_matches_clean_build(spark):
     folder = scale_dir(SMALL)
     raw = jobs.raw_exports(spark, folder)
