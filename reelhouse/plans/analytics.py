@@ -428,13 +428,27 @@ FROM lr GROUP BY movie_id"""
 
 
 def user_rating_summary(ratings: DataFrame) -> DataFrame:
-    """Per user: rows, distinct movies, unrounded mean, first and last rating time."""
-    return ratings.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("num_ratings"),
-        F.count_distinct("movie_id").alias("num_movies"),
-        F.avg("rating").alias("avg_rating"),
-        F.min("rating_time").alias("first_time"),
-        F.max("rating_time").alias("last_time"),
+    """Per user: rows, distinct movies, unrounded mean, first and last rating time.
+
+    Rows are first reduced per (user, movie) to additive parts (rows, rating sum and
+    count, first and last time), then summed per user; the distinct movie count is the
+    number of pairs with a movie. This avoids the doubled rows of Spark's mixed
+    distinct/non-distinct aggregation, and both steps combine map-side, so a user with
+    a third of all rows never reaches one task as raw rows.
+    """
+    pairs = ratings.where(F.col("user_id").isNotNull()).groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("rating").cast("double")).alias("s"),
+        F.count("rating").alias("c"),
+        F.min("rating_time").alias("t0"),
+        F.max("rating_time").alias("t1"),
+    )
+    return pairs.groupBy("user_id").agg(
+        F.sum("n").alias("num_ratings"),
+        F.count("movie_id").alias("num_movies"),
+        (F.sum("s") / F.sum("c")).alias("avg_rating"),
+        F.min("t0").alias("first_time"),
+        F.max("t1").alias("last_time"),
     )
 
 
