@@ -248,15 +248,24 @@ GROUP BY ALL HAVING count(*) >= 2"""
 
 
 def rerated_pairs(ratings: DataFrame) -> DataFrame:
-    """(user, movie) pairs with two or more rating rows."""
-    return (
+    """(user, movie) pairs with two or more rating rows.
+
+    Rows are first counted per (user, movie, rating value), then summed per pair; the
+    distinct value count is the number of non-NULL values. Both steps combine map-side,
+    without the doubled rows of a mixed distinct aggregation.
+    """
+    per_value = (
         ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-        .groupBy("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", "rating")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("rating_time").alias("t0"), F.max("rating_time").alias("t1"))
+    )
+    return (
+        per_value.groupBy("user_id", "movie_id")
         .agg(
-            F.count(F.lit(1)).alias("num_rows"),
-            F.count_distinct("rating").alias("num_values"),
-            F.min("rating_time").alias("first_time"),
-            F.max("rating_time").alias("last_time"),
+            F.sum("n").alias("num_rows"),
+            F.count("rating").alias("num_values"),
+            F.min("t0").alias("first_time"),
+            F.max("t1").alias("last_time"),
         )
         .where(F.col("num_rows") >= 2)
     )
