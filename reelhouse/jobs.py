@@ -415,3 +415,8 @@ def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def rating_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC weekday and hour: ratings given and their mean."""
     return analytics.rating_time_of_day(loaded_ratings(spark, folder))
+
+
+def user_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-rating-year cohort and year: active users of the cohort and their ratings."""
+    return analytics.user_cohort_activity(loaded_ratings(spark, folder))

@@ -573,3 +573,29 @@ RATING_TIME_OF_DAY_SQL = WITH_RATINGS + """
 SELECT (dayofweek(rating_time) + 1)::INTEGER AS weekday, hour(rating_time)::INTEGER AS hour,
        count(*) AS num_ratings, avg(rating) AS avg_rating
 FROM lr WHERE rating_time IS NOT NULL GROUP BY 1, 2"""
+
+
+def user_cohort_activity(ratings: DataFrame) -> DataFrame:
+    """Per cohort (UTC year of a user's first dated rating) and rating year: the cohort's
+    users who rated that year and their rating rows, oldest cohort and year first.
+
+    Ratings are first counted per (user, year), combining map-side; the cohort is the
+    smallest year in a window over each user's (user, year) rows, which number at most
+    the years covered, so even a user with a third of all ratings brings only a few
+    rows to its task.
+    """
+    dated = ratings.where(F.col("user_id").isNotNull() & F.col("rating_time").isNotNull())
+    per_user_year = count_by(dated.withColumn("rating_year", year_of("rating_time")), ["user_id", "rating_year"], "n")
+    cohorts = per_user_year.withColumn("cohort_year", F.min("rating_year").over(Window.partitionBy("user_id")))
+    out = cohorts.groupBy("cohort_year", "rating_year").agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("n").alias("num_ratings")
+    )
+    return out.orderBy("cohort_year", "rating_year")
+
+
+USER_COHORT_ACTIVITY_SQL = WITH_RATINGS + """,
+uy AS (SELECT user_id, year(rating_time)::INTEGER AS rating_year, count(*) AS n
+       FROM lr WHERE user_id IS NOT NULL AND rating_time IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, min(rating_year) OVER (PARTITION BY user_id) AS cohort_year FROM uy)
+SELECT cohort_year, rating_year, count(*) AS active_users, sum(n)::BIGINT AS num_ratings
+FROM c GROUP BY 1, 2 ORDER BY 1, 2"""
