@@ -420,3 +420,8 @@ def rating_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
 def user_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per first-rating-year cohort and year: active users of the cohort and their ratings."""
     return analytics.user_cohort_activity(loaded_ratings(spark, folder))
+
+
+def genre_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC year and genre: ratings of the genre's movies and their share of the year."""
+    return analytics.genre_share_by_year(loaded_movies(spark, folder), loaded_ratings(spark, folder))

@@ -599,3 +599,38 @@ uy AS (SELECT user_id, year(rating_time)::INTEGER AS rating_year, count(*) AS n
 c AS (SELECT *, min(rating_year) OVER (PARTITION BY user_id) AS cohort_year FROM uy)
 SELECT cohort_year, rating_year, count(*) AS active_users, sum(n)::BIGINT AS num_ratings
 FROM c GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
+def genre_share_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per UTC rating year and genre token: rating rows given to movies listing the
+    genre (once per distinct genre of the movie), the year's dated rating rows, and the
+    share. A movie's ratings count toward each of its genres, so a year's shares can add
+    up to more than one; ratings of movies outside the catalogue count only in the total.
+
+    Ratings are counted per (movie, year) before meeting the genre list, so the join
+    and the per-genre sums see one row per movie and year, never raw ratings.
+    """
+    dated = ratings.where(F.col("rating_time").isNotNull()).withColumn("rating_year", year_of("rating_time"))
+    per_movie_year = count_by(dated, ["movie_id", "rating_year"], "n")
+    totals = per_movie_year.groupBy("rating_year").agg(F.sum("n").alias("year_ratings"))
+    per_genre = (
+        inner_join(per_movie_year, _distinct_genres_per_movie(movies), "movie_id")
+        .groupBy("rating_year", "genre")
+        .agg(F.sum("n").alias("num_ratings"))
+    )
+    return per_genre.join(totals, "rating_year").select(
+        "rating_year",
+        "genre",
+        "num_ratings",
+        "year_ratings",
+        (F.col("num_ratings") / F.col("year_ratings")).alias("share"),
+    )
+
+
+GENRE_SHARE_BY_YEAR_SQL = WITH_GENRES + """,
+dg AS (SELECT DISTINCT movie_id, genre FROM mg WHERE movie_id IS NOT NULL),
+y AS (SELECT year(rating_time)::INTEGER AS rating_year, movie_id FROM lr WHERE rating_time IS NOT NULL),
+t AS (SELECT rating_year, count(*) AS year_ratings FROM y GROUP BY 1),
+g AS (SELECT y.rating_year, dg.genre, count(*) AS num_ratings FROM y JOIN dg ON y.movie_id = dg.movie_id GROUP BY 1, 2)
+SELECT g.rating_year, g.genre, g.num_ratings, t.year_ratings, g.num_ratings / t.year_ratings AS share
+FROM g JOIN t ON g.rating_year = t.rating_year"""
