@@ -282,6 +282,16 @@ def newer_rating(current: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def bucketed_delivery(updates: DataFrame, buckets: int) -> DataFrame:
+    """The latest row per (user, movie) of ``updates``, hash-partitioned on the pair into
+    ``buckets`` partitions, the layout of a table bucketed alike.
+
+    Reducing first lets map-side partial aggregation collapse a pair repeated many
+    times before any shuffle; the repartition then moves at most one row per pair.
+    """
+    return latest_per_pair(updates).repartition(buckets, *PAIR_KEY)
+
+
 def merge_latest_ratings(
     wh: Warehouse, updates: DataFrame, table: str = "current_ratings", buckets: int | None = None
 ) -> DataFrame:
@@ -290,8 +300,8 @@ def merge_latest_ratings(
     The table is bucketed on (user_id, movie_id), one row per pair, so no key can be
     hot. A merge reduces the delivery to its latest row per pair, hash-partitions it
     into the table's buckets and full-outer-joins it with the bucketed scan: the table
-    itself is never shuffled, only the delivery, and each join task writes its bucket
-    straight back. The first merge creates the table with ``buckets`` buckets (default:
+    itself is never shuffled, only the delivery (see :func:`bucketed_delivery`), and
+    each join task writes its bucket straight back. The first merge creates the table with ``buckets`` buckets (default:
     the session's shuffle partitions); later merges keep the table's count.
 
     The merged rows go to a new version folder under a staging name that then takes the
@@ -303,7 +313,7 @@ def merge_latest_ratings(
     incoming = updates.select(*RATINGS_COLUMNS)
     if spark.catalog.tableExists(name):
         buckets = bucket_count(spark, name)
-        delivery = latest_per_pair(incoming.repartition(buckets, *PAIR_KEY))
+        delivery = bucketed_delivery(incoming, buckets)
         merged, rebalance = newer_rating(wh.table(table).select(*RATINGS_COLUMNS), delivery), False
     else:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -149,9 +149,10 @@ def test_merge_shuffles_only_the_delivery(spark, wh):
     wp.merge_latest_ratings(wh, jobs.loaded_ratings(spark, folder), buckets=4)
     current = wh.table("current_ratings").select(*wp.RATINGS_COLUMNS)
     late = jobs.loaded_ratings(spark, folder, "ratings_late").select(*wp.RATINGS_COLUMNS)
-    delivery = wp.latest_per_pair(late.repartition(4, *wp.PAIR_KEY))
+    delivery = wp.bucketed_delivery(late, 4)
     plan = _plan(wp.newer_rating(current, delivery))
-    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    # Every exchange of the merge plan is one of the delivery's own: the table is not shuffled.
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == _plan(delivery).count("Exchange")
     wp.merge_latest_ratings(wh, late)
     assert bucket_count(spark, wh.name("current_ratings")) == 4
 
