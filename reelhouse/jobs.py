@@ -225,6 +225,11 @@ def tag_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return quality.tag_trend_by_year(loaded_tags(spark, folder))
 
 
+def tag_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per normalised tag and genre: tag rows on the genre's movies and their number."""
+    return quality.tag_genre_profile(loaded_movies(spark, folder), loaded_tags(spark, folder))
+
+
 # ------------------------------------------------------------- sketches and sampling
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import split_values
 from reelhouse.functions.time import year_of
 from reelhouse.functions.parsing import blank_to_null, epoch_seconds, is_half_star, to_float, to_int
+from reelhouse.operators.multivalued import distinct_genre_pairs
 from reelhouse.operators.relational import count_by, drop_header_rows
 from reelhouse.plans.loading import (
+    GENRE_TOKENS_SQL,
     LOADED_MOVIES_SQL,
     LOADED_RATINGS_SQL,
     sql_epoch_rule,
@@ -388,3 +390,23 @@ def tag_trend_by_year(tags: DataFrame) -> DataFrame:
 TAG_TREND_BY_YEAR_SQL = f"WITH {LOADED_TAGS_SQL}\n" + """
 SELECT tag, year(tag_time)::INTEGER AS tag_year, count(*) AS num_rows, count(DISTINCT movie_id) AS num_movies
 FROM lt WHERE tag IS NOT NULL GROUP BY 1, 2 ORDER BY tag ASC, tag_year ASC NULLS LAST"""
+
+
+def tag_genre_profile(movies: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per normalised tag and genre token: tag rows on movies listing the genre (once
+    per distinct genre of the movie) and the number of such movies.
+
+    Tags are counted per (movie, tag) before meeting the genre list, so the join sees
+    one row per tagged movie and tag; a tag used millions of times on one movie arrives
+    as one row.
+    """
+    per_movie = count_by(tags.where(F.col("movie_id").isNotNull()), ["movie_id", "tag"], "n")
+    joined = per_movie.join(distinct_genre_pairs(movies), "movie_id")
+    return joined.groupBy("tag", "genre").agg(F.sum("n").alias("num_rows"), F.count(F.lit(1)).alias("num_movies"))
+
+
+TAG_GENRE_PROFILE_SQL = f"WITH {LOADED_TAGS_SQL},\n{LOADED_MOVIES_SQL},\n{GENRE_TOKENS_SQL},\n" + """
+dg AS (SELECT DISTINCT movie_id, genre FROM mg WHERE movie_id IS NOT NULL),
+pt AS (SELECT movie_id, tag, count(*) AS n FROM lt WHERE tag IS NOT NULL AND movie_id IS NOT NULL GROUP BY 1, 2)
+SELECT pt.tag, dg.genre, sum(pt.n)::BIGINT AS num_rows, count(*) AS num_movies
+FROM pt JOIN dg ON pt.movie_id = dg.movie_id GROUP BY 1, 2"""
