@@ -86,11 +86,11 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, salts: int) -> Data
 
     Every ``left`` row draws one salt in ``[0, salts)``; every ``right`` row is repeated
     once per salt, so each pair of matching rows meets exactly once, whatever the draw.
-    The draw only decides which task a row goes to. Spark marks the salted stage as
-    indeterminate, so when its map output is lost it reruns the stage and the stages
-    reading it whole rather than mixing two draws; the joined rows stay exact.
-    Identical rows draw salts independently, so even a key made of one repeated row
-    is spread.
+    The draw only decides which task a row goes to. It comes from a generator seeded
+    per input partition, so a task rerun after a lost executor draws the same salts as
+    long as it reads its rows in the same order, as from a file scan (the hot-key join
+    salts rows straight from the table scan). Identical rows draw salts independently,
+    so even a key made of one repeated row is spread.
     """
     salted_left = left.withColumn("_salt", F.floor(F.rand(7) * salts).cast("int"))
     salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
