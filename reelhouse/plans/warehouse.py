@@ -301,8 +301,9 @@ def merge_latest_ratings(
     hot. A merge reduces the delivery to its latest row per pair, hash-partitions it
     into the table's buckets and full-outer-joins it with the bucketed scan: the table
     itself is never shuffled, only the delivery (see :func:`bucketed_delivery`), and
-    each join task writes its bucket straight back. The first merge creates the table with ``buckets`` buckets (default:
-    the session's shuffle partitions); later merges keep the table's count.
+    each join task writes its bucket straight back. The first merge creates the table
+    with ``buckets`` buckets (default: the session's shuffle partitions); later merges
+    keep the table's count.
 
     The merged rows go to a new version folder under a staging name that then takes the
     table's name, so the table is never overwritten while it is being read. Merging the
