@@ -302,8 +302,8 @@ def merge_latest_ratings(
     into the table's buckets and full-outer-joins it with the bucketed scan: the table
     itself is never shuffled, only the delivery (see :func:`bucketed_delivery`), and
     each join task writes its bucket straight back. The first merge creates the table
-    with ``buckets`` buckets (default: the session's shuffle partitions); later merges
-    keep the table's count.
+    with ``buckets`` buckets (default: the session's shuffle partitions) from the
+    delivery alone, laid out the same way; later merges keep the table's count.
 
     The merged rows go to a new version folder under a staging name that then takes the
     table's name, so the table is never overwritten while it is being read. Merging the
@@ -312,18 +312,18 @@ def merge_latest_ratings(
     spark = wh.spark
     name = wh.name(table)
     incoming = updates.select(*RATINGS_COLUMNS)
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists:
         buckets = bucket_count(spark, name)
-        delivery = bucketed_delivery(incoming, buckets)
-        merged, rebalance = newer_rating(wh.table(table).select(*RATINGS_COLUMNS), delivery), False
     else:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        merged, rebalance = latest_per_pair(incoming), True
+    delivery = bucketed_delivery(incoming, buckets)
+    merged = newer_rating(wh.table(table).select(*RATINGS_COLUMNS), delivery) if exists else delivery
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     staged = f"{table}_v{version}"
     write_bucketed(
         merged.select(*RATINGS_COLUMNS), wh.name(staged), f"{wh.path(table)}/v={version}", PAIR_KEY, buckets,
-        rebalance=rebalance,
+        rebalance=False,
     )
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {wh.name(staged)} RENAME TO {table}")
