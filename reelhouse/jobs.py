@@ -430,3 +430,8 @@ def user_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
 def genre_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC year and genre: ratings of the genre's movies and their share of the year."""
     return analytics.genre_share_by_year(loaded_movies(spark, folder), loaded_ratings(spark, folder))
+
+
+def movie_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie and UTC year: rating rows and rounded mean rating."""
+    return analytics.movie_yearly_trend(loaded_ratings(spark, folder))

@@ -634,3 +634,27 @@ t AS (SELECT rating_year, count(*) AS year_ratings FROM y GROUP BY 1),
 g AS (SELECT y.rating_year, dg.genre, count(*) AS num_ratings FROM y JOIN dg ON y.movie_id = dg.movie_id GROUP BY 1, 2)
 SELECT g.rating_year, g.genre, g.num_ratings, t.year_ratings, g.num_ratings / t.year_ratings AS share
 FROM g JOIN t ON g.rating_year = t.rating_year"""
+
+
+def movie_yearly_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie id and UTC rating year, for dated ratings of a known movie: rating rows
+    and their mean rounded to 2 places, to follow each title's reception over time.
+
+    One aggregation keyed by (movie, year) with map-side partial sums; a movie holding
+    a third of all ratings spreads over its years and arrives at each task as partial
+    sums, never as raw rows.
+    """
+    dated = ratings.where(F.col("movie_id").isNotNull() & F.col("rating_time").isNotNull())
+    sums = rating_sums_by(dated.withColumn("rating_year", year_of("rating_time")), ["movie_id", "rating_year"])
+    return sums.select(
+        "movie_id",
+        "rating_year",
+        F.col("row_cnt").alias("total_ratings"),
+        round_half_up(mean_of_sums()).alias("avg_rating"),
+    )
+
+
+MOVIE_YEARLY_TREND_SQL = WITH_RATINGS + f"""
+SELECT movie_id, year(rating_time)::INTEGER AS rating_year, count(*) AS total_ratings,
+       {sql_round_half_up('sum(rating::DOUBLE)', 'count(rating)')} AS avg_rating
+FROM lr WHERE movie_id IS NOT NULL AND rating_time IS NOT NULL GROUP BY 1, 2"""
