@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import comb
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +59,33 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
 def _fingerprint(edges: DataFrame) -> tuple:
     """Row count and an order-free sum that changes when any link changes."""
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+class Forest:
+    """Disjoint sets over ``0..n-1`` within one task."""
+
+    def __init__(self, n: int):
+        self.up = list(range(n))
+
+    def root(self, x: int) -> int:
+        up = self.up
+        while up[x] != x:
+            up[x] = up[up[x]]
+            x = up[x]
+        return x
+
+    def tie(self, x: int, y: int) -> None:
+        self.up[self.root(x)] = self.root(y)
+
+
+def sure_matches(trials: int, chance: float, miss: float) -> int:
+    """Most matches to ask for so that at most ``miss`` of true pairs fall short.
+
+    Each of ``trials`` independent comparisons of a true pair matches with ``chance``.
+    """
+    short = 0.0
+    for k in range(trials + 1):
+        short += comb(trials, k) * chance**k * (1 - chance) ** (trials - k)
+        if short > miss:
+            return k
+    return trials

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import line_dedup, mixing
+from reelhouse.llm import line_dedup, minhash, mixing, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines it shares with later ones, as counts and a digest."""
     docs = _table(spark, folder, "documents")
     return line_dedup.LineIndex.of(docs).report(docs)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the component of near duplicates that it belongs to."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of links and its component of near duplicates."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
