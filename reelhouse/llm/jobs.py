@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.llm import line_dedup, minhash, mixing, vector_dedup
+from reelhouse.llm import line_dedup, minhash, mixing, quality_classifier, quality_rules, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +31,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its number of links and its component of near duplicates."""
     return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Documents whose id falls into one of several equal folds, by its CRC-32 as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules keep it."""
+    docs = _table(spark, folder, "documents")
+    return quality_rules.assess_quality(docs, quality_rules.learn_rules(docs, _table(spark, folder, "labels")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a third of the documents is never learned from."""
+    docs, held_out = _table(spark, folder, "documents"), _in_fold(1, 3)
+    model = quality_classifier.learn_quality(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
+    scored = quality_classifier.classify_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
