@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import line_dedup, minhash, mixing, quality_classifier, quality_rules, vector_dedup
+from reelhouse.llm import language, licences, line_dedup, minhash, mixing, pieces, quality_classifier, quality_rules, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.learn_quality(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     scored = quality_classifier.classify_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is never learned from."""
+    docs, held_out = _table(spark, folder, "documents"), _in_fold(2, 4)
+    found = language.identify_languages(docs, language.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    return pieces.encode_documents(_table(spark, folder, "documents"), pieces.read_model())
