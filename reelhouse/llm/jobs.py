@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import language, licences, line_dedup, minhash, mixing, pieces, quality_classifier, quality_rules, vector_dedup
+from reelhouse.llm import html_text, language, licences, line_dedup, minhash, mixing, pieces, quality_classifier, quality_rules, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     return pieces.encode_documents(_table(spark, folder, "documents"), pieces.read_model())
+
+
+def visible_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text that every web page shows."""
+    return html_text.render_pages(_table(spark, folder, "pages"))

@@ -174,9 +174,10 @@ def encoded(text: Column, model: bytes) -> Column:
 
     def encode(texts: pa.Array) -> pa.Array:
         machine, found, ends, restored = _transducer(model), [], [0], []
-        for text in map(pa.Scalar.as_py, texts):
+        for value in texts:
+            text = value.as_py() or ""
             ids = machine.encode(text)
-            restored.append(machine.decode(ids) == (text or ""))
+            restored.append(machine.decode(ids) == text)
             found.append(np.array(ids, np.int32))
             ends.append(ends[-1] + len(ids))
         flat = np.concatenate(found) if found else np.zeros(0, np.int32)
