@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 # Integer text after trimming spaces: optional sign, digits with an optional fraction,
 # or a point followed by digits.
-INTEGER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Decimal text for ratings: the integer form plus an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC, the timestamp range.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799

@@ -57,6 +57,12 @@ def test_epoch_rule(spark, text, expected):
     assert got == (None if expected is None else expected.strftime("%Y-%m-%d %H:%M:%S").zfill(19))
 
 
+def test_line_breaks_make_values_unreadable(spark):
+    # Made-up values that end in a line break.
+    df = spark.createDataFrame([("42\n", "4.0\r", "1514764800\r\n")], "id string, stars string, at string")
+    assert tuple(df.select(to_int("id"), to_float("stars"), epoch_to_timestamp("at")).first()) == (None, None, None)
+
+
 def test_tag_normalisation():
     # Made-up tag texts for the test: case, inner and outer white space, no-break space,
     # decomposed accents.
