@@ -11,8 +11,8 @@
   inside any rank tolerance.
 * Frequent movies are counted exactly in one aggregation; the threshold is taken from
   the same aggregate's total, whose shuffle Spark reuses, so the ratings are scanned once.
-* Sampling is a per-row Bernoulli draw seeded per partition: repeatable for a seed and
-  the same input files, with no shuffle.
+* Sampling is a per-row Bernoulli draw from a hash of the row's place in its file:
+  repeatable for a seed and the same input files, with no shuffle.
 """
 
 from __future__ import annotations
@@ -53,11 +53,6 @@ def approx_distinct_users_per_year(ratings: DataFrame, rsd: float = DISTINCT_RSD
     )
 
 
-EXACT_DISTINCT_USERS_PER_YEAR_SQL = f"WITH {LOADED_RATINGS_SQL}\n" + """
-SELECT year(rating_time)::INTEGER AS rating_year, count(DISTINCT user_id) AS approx_users
-FROM lr WHERE rating_time IS NOT NULL GROUP BY 1"""
-
-
 def approx_median_rating_by_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre token with ratings: the median of the ratings its movies received.
 
@@ -97,5 +92,11 @@ HAVING count(*) > 0.01 * (SELECT count(*) FROM lr WHERE movie_id IS NOT NULL)"""
 
 
 def sample_ratings(ratings: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; repeatable per seed."""
-    return ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``; repeatable per seed.
+
+    ``ratings`` must come straight from Parquet files: a hash of the seed and a row's place
+    (file name and row number) decides, so the sample does not depend on how the files are
+    split over tasks.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return ratings.where(draw < int(fraction * (1 << 40)))

@@ -103,6 +103,16 @@ def test_sample_is_repeatable_and_sized(loaded):
     assert a.subtract(ratings).count() == 0
 
 
+def test_sample_does_not_depend_on_file_splits(spark):
+    key, found = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    for size in ("128m", "40k"):
+        spark.conf.set(key, size)
+        found.append(sorted(map(tuple, jobs.sample_ratings(spark, scale_dir("sf0.01")).collect()), key=str))
+    spark.conf.set(key, before)
+    assert found[0] == found[1] and found[0]
+
+
 def test_model_learns_low_rank_preferences(spark):
     # Made-up ratings from known user and movie tastes plus noise, so there is a
     # structure to learn; a fifth of the pairs is held out.
