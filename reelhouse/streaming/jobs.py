@@ -1,7 +1,7 @@
 """Runnable streaming jobs over a folder of raw tables.
 
 Each job streams ``ratings_raw`` and then ``ratings_late`` (or ``tags_raw``) from
-``<folder>``, one delivery file per trigger, into a fresh sink under the session's
+``<folder>``, into a fresh sink under the session's
 shared folder, waits until the stream has caught up and returns the sink's final
 contents.
 """

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over arriving raw rating and tag files.
 
-Sources are file streams over the folders where deliveries land; a trigger takes at most
-``files_per_trigger`` new files, so a large backlog is processed in bounded batches.
+Sources are file streams over the folders where deliveries land; a trigger takes new
+files of at most ``bytes_per_trigger`` in all (one file at least), so a large backlog is
+processed in few batches of bounded size, however small its files are.
 Every query keeps its progress in a checkpoint folder, so a stopped query restarts where
 it left off.
 
@@ -40,15 +41,18 @@ from reelhouse.plans.loading import (
 )
 from reelhouse.sources.raw import RAW_COLUMNS, text_schema
 
+#: Input that one micro-batch takes by default.
+BATCH_BYTES = 8 << 30
 
-def raw_stream(spark: SparkSession, source: str, table: str = "ratings_raw", files_per_trigger: int = 1) -> DataFrame:
+
+def raw_stream(spark: SparkSession, source: str, table: str = "ratings_raw", bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A stream of raw text rows from Parquet files arriving under ``source``.
 
     ``source`` may be a folder or a glob naming several delivery folders.
     """
     return (
         spark.readStream.schema(text_schema(RAW_COLUMNS[table]))
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(source)
     )
 
@@ -74,9 +78,9 @@ def start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
 # ------------------------------------------------------------------ row streams
 
 
-def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
+def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None) -> StreamingQuery:
     """Type arriving raw ratings and append them to the ORC folder ``sink``."""
-    typed = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger)).select(*RATINGS_COLUMNS)
+    typed = load_ratings_frame(raw_stream(spark, source, bytes_per_trigger=bytes_per_trigger)).select(*RATINGS_COLUMNS)
     writer = (
         typed.writeStream.format("orc")
         .option("path", sink)
@@ -86,10 +90,10 @@ def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint
     return start(writer, every)
 
 
-def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
+def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None) -> StreamingQuery:
     """Append arriving typed ratings to the year partitions under ``sink``; late rows for
     old years add files to those years' folders, and nothing is overwritten."""
-    typed = with_rating_year(load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))).select(*RATINGS_BY_YEAR_COLUMNS)
+    typed = with_rating_year(load_ratings_frame(raw_stream(spark, source, bytes_per_trigger=bytes_per_trigger))).select(*RATINGS_BY_YEAR_COLUMNS)
     writer = (
         typed.writeStream.format("orc")
         .partitionBy("rating_year")
@@ -127,12 +131,12 @@ class Changelog:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        """Newest batch with a finished snapshot, from the log that is written after each."""
         try:
-            files = spark.read.parquet(self.snapshots).inputFiles()
+            finished = spark.read.schema("upto long").parquet(f"{self.snapshots}_finished")
         except AnalysisException:
             return None
-        marks = [int(f.split("upto=")[1].split("/")[0]) for f in files if "upto=" in f]
-        return max(marks) if marks else None
+        return finished.agg(F.max("upto")).first()[0]
 
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """The newest row of every group: its current value."""
@@ -148,10 +152,12 @@ class Changelog:
     def compact(self, spark: SparkSession, keys: list[str]) -> int:
         """Snapshot the current value of every group up to the newest batch and return
         that batch id. Run it while the stream is stopped or between batches; it only
-        adds a folder, and compacting again up to the same batch rewrites that folder.
+        adds a folder; a snapshot that was stopped half way is not read, and is written anew.
         """
         upto = int(spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0])
-        self.latest(spark, keys).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        if upto != self._newest_snapshot(spark):
+            self.latest(spark, keys).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+            spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("append").parquet(f"{self.snapshots}_finished")
         return upto
 
 
@@ -184,26 +190,26 @@ def rating_sum_columns() -> list[Column]:
     ]
 
 
-def stream_ratings_per_year(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
-    ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))
+def stream_ratings_per_year(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None) -> StreamingQuery:
+    ratings = load_ratings_frame(raw_stream(spark, source, bytes_per_trigger=bytes_per_trigger))
     return stream_aggregate(ratings, [year_of("rating_time").alias("rating_year")], rating_sum_columns(), changelog, checkpoint, every)
 
 
-def stream_ratings_per_month(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
-    ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger)).where(F.col("rating_time").isNotNull())
+def stream_ratings_per_month(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None) -> StreamingQuery:
+    ratings = load_ratings_frame(raw_stream(spark, source, bytes_per_trigger=bytes_per_trigger)).where(F.col("rating_time").isNotNull())
     month = F.date_trunc("month", "rating_time").alias("window_start")
     return stream_aggregate(ratings, [month], rating_sum_columns(), changelog, checkpoint, every)
 
 
-def stream_ratings_per_movie(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
-    ratings = load_ratings_frame(raw_stream(spark, source, files_per_trigger=files_per_trigger))
+def stream_ratings_per_movie(spark: SparkSession, source: str, changelog: Changelog, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None) -> StreamingQuery:
+    ratings = load_ratings_frame(raw_stream(spark, source, bytes_per_trigger=bytes_per_trigger))
     return stream_aggregate(ratings, [F.col("movie_id")], rating_sum_columns(), changelog, checkpoint, every)
 
 
 # -------------------------------------------------------------------- quarantine
 
 
-def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str, files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
+def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None) -> StreamingQuery:
     """Route each arriving raw rating to the typed clean folder or, with its reason, to
     the quarantine folder. A replayed batch overwrites its own two batch folders."""
 
@@ -214,7 +220,7 @@ def stream_quarantine(spark: SparkSession, source: str, clean: str, quarantine:
         classified.unpersist()
 
     writer = (
-        raw_stream(spark, source, files_per_trigger=files_per_trigger)
+        raw_stream(spark, source, bytes_per_trigger=bytes_per_trigger)
         .writeStream.foreachBatch(route)
         .option("checkpointLocation", checkpoint)
     )
@@ -234,7 +240,7 @@ def stream_tag_usage(
     source: str,
     root: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BATCH_BYTES,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Maintain per-tag row, distinct-movie and distinct-user counts as tags arrive.
@@ -245,7 +251,7 @@ def stream_tag_usage(
     touches only its own rows and the state of their pairs. Both write changed tags to
     changelogs under ``root``; :func:`current_tag_usage` combines them.
     """
-    tags = load_tags_frame(raw_stream(spark, source, "tags_raw", files_per_trigger))
+    tags = load_tags_frame(raw_stream(spark, source, "tags_raw", bytes_per_trigger))
     rows = stream_aggregate(
         tags, [F.col("tag")], [F.count(F.lit(1)).alias("num_rows")], Changelog(f"{root}/rows"), f"{checkpoint}/rows", every
     )

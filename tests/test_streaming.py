@@ -171,7 +171,7 @@ def test_long_running_stream_picks_up_new_files(spark, landing):
     folder = scale_dir(SMALL)
     src, sink, cp = f"{landing}/in", f"{landing}/out", f"{landing}/cp"
     deliver(folder, "ratings_raw", src, "a", 0, 4000)
-    query = streams.stream_typed_ratings(spark, src, sink, cp, files_per_trigger=5, every="1 second")
+    query = streams.stream_typed_ratings(spark, src, sink, cp, every="1 second")
     try:
         query.processAllAvailable()
         deliver(folder, "ratings_raw", src, "b", 4000)
