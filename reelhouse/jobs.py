@@ -353,6 +353,17 @@ def reload_rating_years(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plan.reload_rating_years(wh, loaded_ratings(spark, folder, "ratings_late"))
 
 
+def restart_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of a build that stopped while writing the ratings and was then resumed.
+
+    The stopped write is played by files of some raw rows left in the table's folder.
+    """
+    wh, raw, build = fresh_warehouse(spark, "restart"), raw_exports(spark, folder), run_id()
+    wh_plan.warehouse_build(wh, raw, build, stop_after="load_movies")
+    raw["movies"].write.mode("overwrite").orc(wh.path("ratings_analytics"))
+    return wh_plan.warehouse_build(wh, raw, build, resume=True)
+
+
 def merge_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Current rating per user and movie after merging the late delivery."""
     wh = fresh_warehouse(spark, "merge")

@@ -70,63 +70,6 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> Data
     return left.join(right.hint("shuffle_merge"), on, "inner")
 
 
-def frequent_keys(df: DataFrame, key: str, share: float) -> list:
-    """Non-NULL values of ``key`` holding more than ``share`` of the rows with a key.
-
-    One aggregation (partial counts per task, then a total taken from the same
-    aggregate); at most ``1 / share`` values exist, so the list is small by construction.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return [r[0] for r in counts.where(F.col("_n") > total * F.lit(share)).select(key).collect()]
-
-
-def salted_join(left: DataFrame, right: DataFrame, key: str, salts: int) -> DataFrame:
-    """Inner join on ``key`` with each key's ``left`` rows spread over ``salts`` tasks.
-
-    Every ``left`` row draws one salt in ``[0, salts)``; every ``right`` row is repeated
-    once per salt, so each pair of matching rows meets exactly once, whatever the draw.
-    The draw only decides which task a row goes to. It comes from a generator seeded
-    per input partition, so a task rerun after a lost executor draws the same salts as
-    long as it reads its rows in the same order, as from a file scan (the hot-key join
-    salts rows straight from the table scan). Identical rows draw salts independently,
-    so even a key made of one repeated row is spread.
-    """
-    salted_left = left.withColumn("_salt", F.floor(F.rand(7) * salts).cast("int"))
-    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_left.join(salted_right, [key, "_salt"], "inner").drop("_salt")
-
-
-def split_hot_key_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    hot: list,
-    join=shuffle_join,
-    max_broadcast_rows: int = 1_000_000,
-    salts: int = 64,
-) -> DataFrame:
-    """Inner join on ``key`` that keeps hot keys away from a single task.
-
-    Rows of ``left`` whose key is in ``hot`` meet the matching rows of ``right`` in a
-    broadcast join, so they are spread over as many tasks as the scan has; the matching
-    ``right`` rows are broadcast only after counting them against ``max_broadcast_rows``.
-    Beyond that bound the hot rows go through :func:`salted_join` over ``salts`` tasks
-    instead. All other rows use ``join``. The union has exactly the rows of ``join``
-    over all rows.
-    """
-    if not hot:
-        return join(left, right, key)
-    is_hot = F.col(key).isin(hot)
-    right_hot = right.where(is_hot)
-    cold = join(left.where(~is_hot), right.where(~is_hot), key)
-    if right_hot.count() > max_broadcast_rows:
-        warm = salted_join(left.where(is_hot), right_hot, key, salts)
-    else:
-        warm = left.where(is_hot).join(F.broadcast(right_hot), key, "inner")
-    return cold.unionByName(warm.select(*cold.columns))
-
-
 # ----------------------------------------------------------------------- aggregates
 
 

@@ -39,7 +39,7 @@ DROP_HEADER_ROWS_SQL = f"SELECT user_id, movie_id, rating, rated_at {_NOT_HEADER
 
 
 def _flag_sum(cond) -> F.Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.count_if(cond)
 
 
 def ratings_quality_report(raw: DataFrame) -> DataFrame:

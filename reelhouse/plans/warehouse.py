@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from reelhouse.operators.relational import frequent_keys, shuffle_join, split_hot_key_join
+from reelhouse.operators.relational import shuffle_join
 from reelhouse.plans import quality
 from reelhouse.plans.loading import (
     LOADED_LATE_RATINGS_SQL,
@@ -39,9 +39,10 @@ from reelhouse.plans.loading import (
     load_ratings_frame,
     with_rating_year,
 )
-from reelhouse.session import table_path, task_slots, utc_session
+from reelhouse.session import run_id, table_path, utc_session
 from reelhouse.sources.catalog import (
     bucket_count,
+    compute_one_partition_stats,
     compute_partition_stats,
     compute_table_stats,
     create_database,
@@ -169,7 +170,8 @@ def reload_rating_years(wh: Warehouse, ratings: DataFrame) -> DataFrame:
     every other partition keeps its rows. Running it twice equals running it once."""
     rows = with_rating_year(ratings.select(*RATINGS_COLUMNS))
     overwrite_partitions(rows, wh.name("ratings_partitioned"))
-    compute_partition_stats(wh.spark, wh.name("ratings_partitioned"), ["rating_year"])
+    for (year,) in rows.select("rating_year").distinct().collect():
+        compute_one_partition_stats(wh.spark, wh.name("ratings_partitioned"), "rating_year", year)
     return wh.table("ratings_partitioned")
 
 
@@ -188,35 +190,24 @@ def append_ratings(wh: Warehouse, ratings: DataFrame, buckets: int = BUCKETS) ->
     return wh.table("ratings_analytics")
 
 
-def join_bucketed_tables(wh: Warehouse, hot_share: float = 0.01, co_located: bool | None = None) -> DataFrame:
+def join_bucketed_tables(wh: Warehouse, co_located: bool = False) -> DataFrame:
     """``ratings_analytics`` joined to ``movies_bucketed`` on movie_id by sort-merge;
     neither table is ever copied whole to every task.
 
-    When the tables have at least as many buckets as the cluster runs tasks at once
-    (``co_located`` None decides this from the session), bucket i of ratings meets
-    bucket i of movies with no shuffle. A bucket has no exchange for adaptive execution
-    to split, so movies holding more than ``hot_share`` of the ratings are joined apart:
-    their few catalogue rows are broadcast (after a row count check) to a plain scan of
-    their ratings.
-
-    With fewer buckets than task slots a bucketed join would use only as many tasks as
-    buckets, so both tables are read by location instead (splittable, no bucket spec)
-    and joined by a shuffled sort-merge join, whose skewed partitions adaptive execution
-    splits.
+    By default both tables are read by location, which splits their files freely, and are
+    shuffled by movie_id; adaptive execution splits the partition of a movie that holds
+    many of the ratings. With ``co_located`` bucket i of ratings meets bucket i of
+    movies without a shuffle, in as many tasks as there are buckets and without a way to
+    split one: choose it for tables with enough buckets and no dominant movie.
     """
     spark = wh.spark
-    if co_located is None:
-        buckets = min(bucket_count(spark, wh.name("ratings_analytics")), bucket_count(spark, wh.name("movies_bucketed")))
-        co_located = buckets >= task_slots(spark)
     columns = ["user_id", "movie_id", "rating", "rating_time", "title", "genres"]
-    if not co_located:
+    if co_located:
+        ratings, movies = wh.table("ratings_analytics"), wh.table("movies_bucketed")
+    else:
         ratings = spark.read.orc(table_location(spark, wh.name("ratings_analytics")))
-        movies = spark.read.orc(table_location(spark, wh.name("movies_bucketed"))).select("movie_id", "title", "genres")
-        return shuffle_join(ratings, movies, "movie_id").select(*columns)
-    ratings = wh.table("ratings_analytics")
-    movies = wh.table("movies_bucketed", ["movie_id", "title", "genres"])
-    hot = frequent_keys(ratings, "movie_id", hot_share)
-    return split_hot_key_join(ratings, movies, "movie_id", hot).select(*columns)
+        movies = spark.read.orc(table_location(spark, wh.name("movies_bucketed")))
+    return shuffle_join(ratings, movies.select("movie_id", "title", "genres"), "movie_id").select(*columns)
 
 
 # ------------------------------------------------------------------- statistics
@@ -305,12 +296,16 @@ def merge_latest_ratings(
     with ``buckets`` buckets (default: the session's shuffle partitions) from the
     delivery alone, laid out the same way; later merges keep the table's count.
 
-    The merged rows go to a new version folder under a staging name that then takes the
-    table's name, so the table is never overwritten while it is being read. Merging the
-    same rows again yields the same table.
+    The merged rows go to a new version folder. Once they are complete the version is
+    logged, and one statement points the table at it, so a merge that stops anywhere leaves
+    the table as it was and can simply run again. A catalog that lost the table is told
+    about the newest logged version first. Merging the same rows again yields the same
+    table.
     """
     spark = wh.spark
     name = wh.name(table)
+    if not spark.catalog.tableExists(name):
+        _recover_current(wh, table)
     incoming = updates.select(*RATINGS_COLUMNS)
     exists = spark.catalog.tableExists(name)
     if exists:
@@ -319,17 +314,44 @@ def merge_latest_ratings(
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     delivery = bucketed_delivery(incoming, buckets)
     merged = newer_rating(wh.table(table).select(*RATINGS_COLUMNS), delivery) if exists else delivery
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    staged = f"{table}_v{version}"
+    version = f"v{run_id()}"
+    path = f"{wh.path(table)}/{version}"
     write_bucketed(
-        merged.select(*RATINGS_COLUMNS), wh.name(staged), f"{wh.path(table)}/v={version}", PAIR_KEY, buckets,
-        rebalance=False,
+        merged.select(*RATINGS_COLUMNS), wh.name(f"{table}_{version}"), path, PAIR_KEY, buckets, rebalance=False
     )
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {wh.name(staged)} RENAME TO {table}")
+    _log_version(wh, table, path, buckets)
+    if exists:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        _recover_current(wh, table)
+    spark.sql(f"DROP TABLE {wh.name(f'{table}_{version}')}")
     return wh.table(table)
 
 
+_VERSION_SCHEMA = "path string, buckets int, finished_at timestamp"
+
+
+def _log_version(wh: Warehouse, table: str, path: str, buckets: int) -> None:
+    row = wh.spark.createDataFrame([(path, buckets, dt.datetime.now(dt.timezone.utc))], _VERSION_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(wh.path(f"_{table}_versions"))
+
+
+def _recover_current(wh: Warehouse, table: str) -> None:
+    """Define ``table`` over its newest complete version, if there is one."""
+    try:
+        log = wh.spark.read.schema(_VERSION_SCHEMA).parquet(wh.path(f"_{table}_versions"))
+    except AnalysisException:
+        return
+    newest = log.orderBy(F.col("finished_at").desc()).first()
+    if newest is not None:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wh.spark.read.orc(newest.path).schema)
+        wh.spark.sql(
+            f"CREATE TABLE {wh.name(table)} ({columns}) USING orc CLUSTERED BY ({', '.join(PAIR_KEY)}) "
+            f"INTO {newest.buckets} BUCKETS LOCATION '{newest.path}'"
+        )
+
+
 # ----------------------------------------------------------------- quarantine
 
 
@@ -397,15 +419,17 @@ def warehouse_build(
 
     Each step reads the previous step's output: loads read the staged CSV tables, and
     the partitioned load reads the bucketed ratings table instead of typing the CSV a
-    second time, and statistics are computed once, by the two statistics steps. With ``resume`` a step already logged for ``build_id`` is skipped when
-    its tables are still defined; every other step overwrites its outputs, which also
-    clears files a stopped write left behind. ``stop_after`` ends the run after a step.
+    second time, and statistics are computed once, by the two statistics steps. With
+    ``resume`` the steps already logged for ``build_id`` are skipped as long as their
+    tables are still defined. From the first step that has to run, all later ones run too;
+    each overwrites its outputs, which also clears files a stopped write left behind. ``stop_after`` ends the run after a step.
     Returns (table_name, row_count) for all eight tables.
     """
     done = finished_steps(wh, build_id) if resume else set()
     for step in BUILD_STEPS:
         if step in done and _step_outputs_present(wh, step):
             continue
+        done = set()
         if step == "land_raw_csv":
             land_raw_exports(wh, raw)
         elif step == "stage_raw_tables":

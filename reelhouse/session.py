@@ -37,12 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or a checkpoint folder set on the SparkContext).
     When neither is set, falls back to a ``-reelhouse`` folder beside the session's
     warehouse directory and makes it the context's checkpoint folder, so later calls
-    and DataFrame checkpoints agree.
+    and DataFrame checkpoints agree. On a cluster that folder must not be a local one,
+    where each machine would keep its own part of the files.
     """
     sc = _context(spark)
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or (sc.getCheckpointDir() if sc else None)
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-reelhouse"
+        if sc is not None:
+            refuse_local_folder(sc.master, configured)
         if sc is not None:
             sc.setCheckpointDir(configured)
             configured = sc.getCheckpointDir()
@@ -51,12 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once (its default parallelism)."""
-    sc = _context(spark)
-    if sc is not None:
-        return sc.defaultParallelism
-    return int(spark.conf.get("spark.default.parallelism", "0") or 0)
+def refuse_local_folder(master: str, path: str) -> None:
+    """Raise when several machines would each write to a local ``path`` of their own."""
+    on_one_machine = master == "local" or master.startswith("local[")
+    if not on_one_machine and (path.startswith(("file:", "/")) or "://" not in path):
+        raise ValueError(f"{path} is local to each machine; set {CHECKPOINT_DIR_CONF} to shared storage")
 
 
 def run_id() -> str:

@@ -81,8 +81,12 @@ def write_bucketed(
 def write_sorted_buckets(
     df: DataFrame, table: str, path: str, key: str, sort_by: list[str], buckets: int = 8, **options
 ) -> None:
-    """Hash-bucketed table whose bucket files are each sorted by ``sort_by``."""
-    write_bucketed(df, table, path, key, buckets, sort_by=sort_by, **options)
+    """Hash-bucketed table with one file per bucket, sorted by ``sort_by``.
+
+    One task writes each bucket, so choose enough buckets for a bucket to fit one task.
+    """
+    dealt = df.repartition(buckets, key)
+    write_bucketed(dealt, table, path, key, buckets, sort_by=sort_by, rebalance=False, **options)
 
 
 def write_partitioned(
@@ -152,10 +156,6 @@ def _describe(spark: SparkSession, table: str) -> dict[str, str]:
     return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
-
-
 # ------------------------------------------------------------------------- statistics
 
 
@@ -169,6 +169,11 @@ def compute_partition_stats(spark: SparkSession, table: str, partition_by: list[
     spark.sql(f"ANALYZE TABLE {table} PARTITION ({', '.join(partition_by)}) COMPUTE STATISTICS")
 
 
+def compute_one_partition_stats(spark: SparkSession, table: str, column: str, value: int | None) -> None:
+    """Record row count and size of one partition; None names the default partition."""
+    spark.sql(f"ANALYZE TABLE {table} PARTITION ({column} = {'null' if value is None else value}) COMPUTE STATISTICS")
+
+
 def _parse_stats(text: str) -> tuple[int, int | None]:
     m = _STATS.search(text or "")
     if not m:

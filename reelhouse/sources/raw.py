@@ -44,8 +44,3 @@ def text_schema(columns: list[str]) -> StructType:
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one raw table stored as ``<folder>/<table>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*RAW_COLUMNS[table])
-
-
-def as_csv_columns(raw: DataFrame, dataset: str) -> DataFrame:
-    """Rename a raw table's columns to its CSV header names, positionally."""
-    return raw.toDF(*CSV_HEADERS[dataset])

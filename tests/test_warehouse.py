@@ -3,6 +3,7 @@ restarts and the physical plans that make them scale."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -193,14 +194,11 @@ def test_plans(spark, wh):
     assert "PushedFilters: [IsNotNull(rating_time), GreaterThanOrEqual(rating_time" in scan_plan
 
     wp.load_movies(wh, movies)
-    assert multiset(wp.join_bucketed_tables(wh, co_located=False)) == multiset(wp.join_bucketed_tables(wh, co_located=True))
-    spread = wp.join_bucketed_tables(wh, co_located=False)._jdf.queryExecution().executedPlan().toString()
+    assert multiset(wp.join_bucketed_tables(wh)) == multiset(wp.join_bucketed_tables(wh, co_located=True))
+    spread = _plan(wp.join_bucketed_tables(wh))
     assert "SortMergeJoin" in spread and "Broadcast" not in spread and "Bucketed: true" not in spread
-    join_plan = wp.join_bucketed_tables(wh, co_located=True)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in join_plan and "Exchange hashpartitioning" not in join_plan
-    # Only the hot movies' catalogue rows may be broadcast, never the whole table.
-    for line in join_plan.split("BroadcastExchange")[1:]:
-        assert "In(movie_id" in line
+    join_plan = _plan(wp.join_bucketed_tables(wh, co_located=True))
+    assert "SortMergeJoin" in join_plan and "Exchange" not in join_plan
 
     ranked = analytics.top_titles_per_genre(movies, ratings)
     assert "WindowGroupLimit" in ranked._jdf.queryExecution().optimizedPlan().toString()
@@ -221,24 +219,68 @@ def test_quarantine_partitions_input(spark, wh):
     assert clean.count() == typed.where("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating_time IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND floor(rating*2) = rating*2").count()
 
 
-def test_split_hot_key_join_equals_plain_join(spark):
-    # Made-up rows: one key holds most left rows, NULL keys on both sides, a key
-    # repeated on the right.
-    left = spark.createDataFrame(
-        [(1, i) for i in range(50)] + [(2, 1), (3, 2), (None, 3)], "k int, a int"
+@pytest.mark.parametrize("movies", [50, 1])
+def test_join_of_popular_movies_broadcasts_nothing(spark, wh, movies):
+    # Made-up ratings: all movies equally popular, or a single one.
+    ratings = spark.range(2000).selectExpr(
+        "int(id) AS user_id", f"int(id % {movies}) AS movie_id", "float(4) AS rating", "timestamp_seconds(id) AS rating_time"
     )
-    right = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (None, "n"), (4, "w")], "k int, b string")
-    from reelhouse.operators.relational import frequent_keys, salted_join, split_hot_key_join
-
-    hot = frequent_keys(left, "k", 0.5)
-    assert hot == [1]
-    got = split_hot_key_join(left, right, "k", hot)
-    assert multiset(got) == multiset(left.join(right, "k").select(*got.columns))
-    assert multiset(split_hot_key_join(left, right, "k", [])) == multiset(got)
-    # Past the broadcast bound the hot rows take the salted join; same rows either way.
-    salted = split_hot_key_join(left, right, "k", hot, max_broadcast_rows=1, salts=4)
-    assert multiset(salted) == multiset(got)
-    assert multiset(salted_join(left, right, "k", 3)) == multiset(left.join(right, "k").select(*got.columns))
+    catalogue = spark.range(60).selectExpr("int(id) AS movie_id", "concat('t', id) AS title", "'Drama' AS genres")
+    wp.load_ratings(wh, ratings)
+    wp.load_movies(wh, catalogue)
+    for co_located in (False, True):
+        joined = wp.join_bucketed_tables(wh, co_located)
+        assert "Broadcast" not in _plan(joined)
+        assert joined.where("title = concat('t', movie_id)").count() == 2000
+
+
+def test_bucket_files_are_sorted_whole(spark, wh):
+    wp.load_movies(wh, jobs.loaded_movies(spark, scale_dir(SMALL)))
+    files = spark.read.orc(local(wh.path("movies_bucketed"))).select("movie_id", "_metadata.file_name").toPandas()
+    assert files.file_name.nunique() <= wp.BUCKETS
+    for _, ids in files.groupby("file_name").movie_id:
+        assert ids.dropna().is_monotonic_increasing
+
+
+def _latest(rows):
+    return sorted(map(tuple, rows.select("user_id", "movie_id", "rating").collect()))
+
+
+@pytest.mark.parametrize("stop_at", ["_log_version", "ALTER TABLE", "DROP TABLE"])
+def test_merge_stopped_anywhere_loses_nothing(spark, monkeypatch, stop_at):
+    wh = wp.Warehouse.open(spark, tempfile.mkdtemp(prefix="wh-"), database_name("stopped"))
+    rating = "user_id int, movie_id int, rating float, rating_time timestamp"
+    day = dt.datetime(2020, 1, 1)
+    base = spark.createDataFrame([(1, 1, 3.0, day), (2, 1, 4.0, day)], rating)
+    late = spark.createDataFrame([(1, 1, 5.0, day + dt.timedelta(1)), (3, 2, 1.0, day)], rating)
+    wp.merge_latest_ratings(wh, base, buckets=2)
+
+    def stop(*_):
+        raise InterruptedError(stop_at)
+
+    with monkeypatch.context() as patch:
+        if stop_at.startswith("_"):
+            patch.setattr(wp, stop_at, stop)
+        else:
+            run = type(spark).sql
+            patch.setattr(type(spark), "sql", lambda s, q, *a, **k: stop() if q.startswith(stop_at) else run(s, q, *a, **k))
+        with pytest.raises(InterruptedError):
+            wp.merge_latest_ratings(wh, late)
+    again = wp.Warehouse.open(spark, wh.root, database_name("again"))
+    for place in (wh, again):
+        assert _latest(wp.merge_latest_ratings(place, late)) == [(1, 1, 5.0), (2, 1, 4.0), (3, 2, 1.0)]
+
+
+@pytest.mark.parametrize("stop_after", wp.BUILD_STEPS)
+def test_build_resumes_from_every_step(spark, stop_after):
+    raw = {name: df.limit(300) for name, df in jobs.raw_exports(spark, scale_dir(SMALL)).items()}
+    wh = wp.Warehouse.open(spark, tempfile.mkdtemp(prefix="wh-"), database_name("stops"))
+    wp.warehouse_build(wh, raw, "b", stop_after=stop_after)
+    lost = wp.Warehouse.open(spark, wh.root, database_name("lost"))
+    for place in (wh, lost):
+        counts = dict(wp.warehouse_build(place, raw, "b", resume=True).collect())
+        assert len(counts) == 8 and all(counts.values())
+        assert counts["ratings_analytics"] == counts["ratings_partitioned"] == place.table("ratings_analytics").count()
 
 
 def test_landing_caps_rows_per_file(spark, tmp_path):
