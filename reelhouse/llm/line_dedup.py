@@ -186,9 +186,9 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents whose ids the index does not hold yet."""
         new = references(docs, self.min_chars)
-        both = self.counts.unionAll(_counted(new)).groupBy("key")
+        both = self.counts.unionByName(_counted(new)).groupBy("key")
         counts = both.agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
-        return self._made(settled(self.refs.unionAll(new)), counts, self.min_chars, self.min_docs)
+        return self._made(settled(self.refs.unionByName(new)), counts, self.min_chars, self.min_docs)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Remove documents by ``doc_id``; unknown ids change nothing.
@@ -199,7 +199,7 @@ class LineIndex:
         touched = settled(gone.select("key").distinct())
         refs = settled(self.refs.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti"))
         again = _counted(refs.join(touched, "key", "left_semi"))
-        counts = self.counts.join(touched, "key", "left_anti").unionAll(again)
+        counts = self.counts.join(touched, "key", "left_anti").unionByName(again)
         return self._made(refs, counts, self.min_chars, self.min_docs)
 
     def repeated(self, docs: DataFrame) -> DataFrame:
