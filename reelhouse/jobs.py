@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import analytics, quality, recommend, sketches
 from reelhouse.plans import warehouse as wh_plan
-from reelhouse.plans.loading import load_links_frame, load_movies_frame, load_ratings_frame, load_tags_frame
+from reelhouse.plans.loading import load_links_frame, load_movies_frame, load_ratings_frame, load_tags_frame, typed_tags_frame
 from reelhouse.session import database_name, run_dir, run_id, shared_dir, utc_session
 from reelhouse.sources.raw import DATASETS, read_raw
 
@@ -353,6 +353,17 @@ def reload_rating_years(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plan.reload_rating_years(wh, loaded_ratings(spark, folder, "ratings_late"))
 
 
+def load_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed tags table, loaded anew from the raw tag rows with their text unchanged."""
+    wh = fresh_warehouse(spark, "tags")
+    return wh_plan.load_table(wh, "tags", typed_tags_frame(raw_table(spark, folder, "tags_raw")))
+
+
+def load_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed links table, loaded anew from the raw link rows."""
+    return wh_plan.load_table(fresh_warehouse(spark, "links"), "links", loaded_links(spark, folder))
+
+
 def restart_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of a build that stopped while writing the ratings and was then resumed.
 
@@ -407,6 +418,13 @@ def als_user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.als_user_recommendations(loaded_movies(spark, folder), loaded_ratings(spark, folder))
 
 
+def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the recommendation model on each user's latest rating, which it has not seen."""
+    shared_dir(spark)
+    classified = quality.classify_ratings(raw_table(spark, folder, "ratings_raw"))
+    return recommend.evaluate_recommendations(quality.clean_ratings(classified))
+
+
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of catalogue movies, overall and per genre, that the model recommends to anyone."""
     shared_dir(spark)
@@ -418,6 +436,18 @@ def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- rating profiles
 
 
+def user_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: whether ratings grew harsher or kinder from the first year to the latest."""
+    return analytics.user_rating_drift(loaded_ratings(spark, folder))
+
+
+def movie_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per catalogue movie with its external ids, ratings and most used tag."""
+    return analytics.movie_overview(
+        loaded_movies(spark, folder), loaded_links(spark, folder), loaded_ratings(spark, folder), tags_per_movie(spark, folder)
+    )
+
+
 def genre_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre and star value: ratings and their share of the genre."""
     return analytics.genre_rating_distribution(loaded_movies(spark, folder), loaded_ratings(spark, folder))

@@ -658,3 +658,55 @@ MOVIE_YEARLY_TREND_SQL = WITH_RATINGS + f"""
 SELECT movie_id, year(rating_time)::INTEGER AS rating_year, count(*) AS total_ratings,
        {sql_round_half_up('sum(rating::DOUBLE)', 'count(rating)')} AS avg_rating
 FROM lr WHERE movie_id IS NOT NULL AND rating_time IS NOT NULL GROUP BY 1, 2"""
+
+
+def user_rating_drift(ratings: DataFrame) -> DataFrame:
+    """Per user: mean rating in the first and the latest active UTC year, and its change.
+
+    Ratings are first summed per user and year; the two years are then the smallest and
+    largest of those few rows.
+    """
+    counted = ratings.where("user_id IS NOT NULL AND rating IS NOT NULL AND rating_time IS NOT NULL")
+    yearly = counted.groupBy("user_id", year_of("rating_time").alias("rating_year")).agg(F.avg(F.col("rating").cast("double")).alias("mean"))
+    year = F.struct("rating_year", "mean")
+    return yearly.groupBy("user_id").agg(F.min(year).alias("first"), F.max(year).alias("last")).select(
+        "user_id",
+        F.col("first.rating_year").alias("first_year"),
+        F.col("last.rating_year").alias("last_year"),
+        F.col("first.mean").alias("first_avg"),
+        F.col("last.mean").alias("last_avg"),
+        (F.col("last.mean") - F.col("first.mean")).alias("rating_change"),
+    )
+
+
+USER_RATING_DRIFT_SQL = f"WITH {LOADED_RATINGS_SQL},\n" + """
+y AS (SELECT user_id, year(rating_time)::INTEGER AS yr, avg(rating::DOUBLE) AS mean FROM lr
+      WHERE user_id IS NOT NULL AND rating IS NOT NULL AND rating_time IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, min(yr) AS first_year, max(yr) AS last_year, arg_min(mean, yr) AS first_avg,
+       arg_max(mean, yr) AS last_avg, arg_max(mean, yr) - arg_min(mean, yr) AS rating_change
+FROM y GROUP BY user_id"""
+
+
+def movie_overview(movies: DataFrame, links: DataFrame, ratings: DataFrame, tag_summary: DataFrame) -> DataFrame:
+    """One row per catalogue movie: title, genres, external ids, ratings and tags.
+
+    ``tag_summary`` has ``movie_id, num_rows, top_tag``. Every side is reduced to one row per
+    movie before the joins, so repeated catalogue or link rows never raise a count.
+    """
+    named = movies.where("movie_id IS NOT NULL").groupBy("movie_id").agg(F.min(F.struct("title", "genres")).alias("m"))
+    linked = links.where("movie_id IS NOT NULL").groupBy("movie_id").agg(F.min(F.struct("imdb_id", "tmdb_id")).alias("l"))
+    rated = ratings.where("movie_id IS NOT NULL").groupBy("movie_id").agg(
+        F.count("user_id").alias("num_ratings"), F.avg(F.col("rating").cast("double")).alias("avg_rating")
+    )
+    joined = named.join(linked, "movie_id", "left").join(rated, "movie_id", "left").join(tag_summary, "movie_id", "left")
+    return joined.select(
+        "movie_id",
+        "m.title",
+        "m.genres",
+        "l.imdb_id",
+        "l.tmdb_id",
+        F.coalesce("num_ratings", F.lit(0)).alias("num_ratings"),
+        "avg_rating",
+        F.coalesce("num_rows", F.lit(0)).cast("long").alias("num_tag_rows"),
+        "top_tag",
+    )

@@ -60,32 +60,37 @@ def load_movies_frame(raw: DataFrame, movie: str = "movie_id", title: str = "tit
     )
 
 
-def load_tags_frame(
+def typed_tags_frame(
     raw: DataFrame,
     user: str = "user_id",
     movie: str = "movie_id",
     tag: str = "tag",
     time: str = "tagged_at",
 ) -> DataFrame:
-    """Tags with typed ids and normalised text; rows whose tag normalises to nothing go.
+    """Every tag row with typed ids and time; the tag's text is kept, empty text is NULL.
 
     Columns: ``user_id int, movie_id int, tag string, tag_time timestamp``.
     """
-    typed = drop_header_rows(raw, user, "userId").select(
+    return drop_header_rows(raw, user, "userId").select(
         to_int(user).alias("user_id"),
         to_int(movie).alias("movie_id"),
-        normalize_tag(F.col(tag)).alias("tag"),
+        blank_to_null(tag).alias("tag"),
         epoch_to_timestamp(time).alias("tag_time"),
     )
-    return typed.where(F.col("tag").isNotNull())
+
+
+def load_tags_frame(raw: DataFrame, **columns: str) -> DataFrame:
+    """Typed tags with normalised text; rows whose tag normalises to nothing go."""
+    return typed_tags_frame(raw, **columns).withColumn("tag", normalize_tag(F.col("tag"))).where(F.col("tag").isNotNull())
 
 
 def load_links_frame(raw: DataFrame, movie: str = "movie_id", imdb: str = "imdb_id", tmdb: str = "tmdb_id") -> DataFrame:
-    """Links with the movie id typed by the integer rule and external ids as text."""
+    """Links with both numeric ids typed by the integer rule; ``imdb_id`` stays text, for its
+    leading zeros."""
     return drop_header_rows(raw, movie, "movieId").select(
         to_int(movie).alias("movie_id"),
         blank_to_null(imdb).alias("imdb_id"),
-        blank_to_null(tmdb).alias("tmdb_id"),
+        to_int(tmdb).alias("tmdb_id"),
     )
 
 
@@ -144,6 +149,16 @@ LOADED_MOVIES_SQL = f"""lm AS (
          nullif(genres, '') AS genres
   FROM movies_raw WHERE movie_id IS DISTINCT FROM 'movieId')"""
 
+TYPED_TAGS_SQL = f"""
+SELECT {sql_integer_rule('user_id')} AS user_id, {sql_integer_rule('movie_id')} AS movie_id,
+       nullif(tag, '') AS tag, {sql_epoch_rule('tagged_at')} AS tag_time
+FROM tags_raw WHERE user_id IS DISTINCT FROM 'userId'"""
+
+TYPED_LINKS_SQL = f"""
+SELECT {sql_integer_rule('movie_id')} AS movie_id, nullif(imdb_id, '') AS imdb_id,
+       {sql_integer_rule('tmdb_id')} AS tmdb_id
+FROM links_raw WHERE movie_id IS DISTINCT FROM 'movieId'"""
+
 GENRE_TOKENS_SQL = """mg AS (
   SELECT movie_id, title, unnest(string_split(genres, '|')) AS genre
   FROM lm WHERE genres IS NOT NULL)"""

@@ -145,6 +145,12 @@ def load_movies(wh: Warehouse, movies: DataFrame, buckets: int = BUCKETS) -> Dat
     return wh.table("movies")
 
 
+def load_table(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a plain columnar table with ``rows``."""
+    write_table(rows, wh.name(table), wh.path(table))
+    return wh.table(table)
+
+
 def load_ratings(wh: Warehouse, ratings: DataFrame, buckets: int = BUCKETS, record_stats: bool = True) -> DataFrame:
     """Replace ``ratings_analytics`` (Snappy ORC, hash buckets on movie_id) and record
     its row count (unless a later statistics step will)."""

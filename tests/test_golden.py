@@ -11,7 +11,7 @@ import datetime as dt
 
 import pytest
 
-from reelhouse.plans import analytics
+from reelhouse.plans import analytics, recommend
 
 T2018 = dt.datetime(2018, 1, 1)
 MOVIES = [
@@ -90,3 +90,32 @@ def test_preview_rows_come_from_the_load(golden, spark):
     assert all(loaded[r] >= n for r, n in got.items())
     small = ratings.limit(3)
     assert len(rows(analytics.preview_ratings(small, 5))) == 3
+
+
+def test_user_rating_drift(spark):
+    at = [dt.datetime(y, 6, 1) for y in (2001, 2005, 2010)]
+    ratings = spark.createDataFrame(
+        [(1, 1, 2.0, at[0]), (1, 2, 3.0, at[0]), (1, 1, 0.5, at[1]), (1, None, 4.0, at[2]), (2, 1, 5.0, at[1]), (3, 1, None, at[1]), (None, 1, 1.0, at[0])],
+        "user_id int, movie_id int, rating float, rating_time timestamp",
+    )
+    assert sorted(rows(analytics.user_rating_drift(ratings))) == [(1, 2001, 2010, 2.5, 4.0, 1.5), (2, 2005, 2005, 5.0, 5.0, 0.0)]
+
+
+def test_movie_overview_counts_no_row_twice(spark):
+    movies = spark.createDataFrame([(1, "A", "X"), (1, "A", "X"), (2, None, None), (None, "B", "X")], "movie_id int, title string, genres string")
+    links = spark.createDataFrame([(1, "007", 7), (1, "007", 7), (9, "1", 1)], "movie_id int, imdb_id string, tmdb_id int")
+    ratings = spark.createDataFrame([(1, 1, 4.0), (1, 1, 4.0), (None, 1, 1.0), (5, 9, 2.0)], "user_id int, movie_id int, rating float")
+    tags = spark.createDataFrame([(1, 3, "dark")], "movie_id int, num_rows long, top_tag string")
+    assert sorted(rows(analytics.movie_overview(movies, links, ratings, tags))) == [
+        (1, "A", "X", "007", 7, 2, 3.0, 3, "dark"), (2, None, None, None, None, 0, None, 0, None),
+    ]
+
+
+def test_evaluation_holds_out_each_users_latest_rating(spark):
+    day = [dt.datetime(2020, 1, d) for d in (1, 2, 3)]
+    clean = [(1, 1, 3.0, day[0]), (1, 2, 5.0, day[1]), (1, 2, 1.0, day[0]), (2, 1, 3.0, day[2]), (2, 3, 1.0, day[2]), (3, 1, 3.0, day[0])]
+    schema = "user_id int, movie_id int, rating float, rating_time timestamp"
+    found = recommend.evaluate_recommendations(spark.createDataFrame(clean, schema), max_iter=2).first()
+    # Movies 2 and 3 occur only among the held-out ratings, so both errors are those of the mean, 3.
+    assert tuple(found) == (3, 2, pytest.approx(2.0), pytest.approx(2.0))
+    assert tuple(recommend.evaluate_recommendations(spark.createDataFrame(clean[-1:], schema)).first()) == (1, 0, None, None)
