@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import round_half_up
 from reelhouse.plans import analytics
 from reelhouse.plans.loading import load_movies_frame
-from reelhouse.session import run_dir, utc_session
+from reelhouse.session import database_name, run_dir, utc_session
+from reelhouse.sources.catalog import create_database
 from reelhouse.sources.raw import read_raw
 from reelhouse.streaming import ratings as streams
 from reelhouse.streaming.ratings import Changelog
@@ -40,18 +41,27 @@ def _run(spark: SparkSession, job: str) -> str:
     return run_dir(spark, f"streams/{job}")
 
 
+def _table(spark: SparkSession, name: str) -> str:
+    """A table name in a new database of its own."""
+    db = database_name("streams")
+    create_database(spark, db, run_dir(spark, "streams/_db"))
+    return f"{db}.{name}"
+
+
 def stream_load_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both rating deliveries, typed, into an append-only ORC table."""
-    root = _run(spark, "load")
-    streams.stream_typed_ratings(spark, rating_deliveries(folder), f"{root}/ratings", f"{root}/_checkpoint")
-    return streams.read_sink(spark, f"{root}/ratings")
+    root, table = _run(spark, "load"), _table(spark, "ratings")
+    streams.stream_typed_ratings(spark, rating_deliveries(folder), f"{root}/ratings", f"{root}/_checkpoint", table=table)
+    return spark.table(table)
 
 
 def stream_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both rating deliveries into year partitions, appending late rows."""
-    root = _run(spark, "by_year")
-    streams.stream_ratings_into_years(spark, rating_deliveries(folder), f"{root}/ratings", f"{root}/_checkpoint")
-    return streams.read_sink(spark, f"{root}/ratings").select(
+    root, table = _run(spark, "by_year"), _table(spark, "ratings_partitioned")
+    streams.stream_ratings_into_years(
+        spark, rating_deliveries(folder), f"{root}/ratings", f"{root}/_checkpoint", table=table
+    )
+    return spark.table(table).select(
         "user_id", "movie_id", "rating", "rating_time", "rating_year"
     )
 

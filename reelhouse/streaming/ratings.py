@@ -66,20 +66,21 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, every: str | None, table: str | None = None) -> StreamingQuery:
     """Run ``writer`` until it has caught up (``every`` is None), or start it as a
     long-running query triggered at that interval (for example ``"1 minute"``) and
-    return it running."""
-    if every is None:
-        return run_available(writer.trigger(availableNow=True).start())
-    return writer.trigger(processingTime=every).start()
+    return it running. With ``table`` its rows can be read by that catalog name."""
+    timed = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    query = timed.toTable(table) if table else timed.start()
+    return run_available(query) if every is None else query
 
 
 # ------------------------------------------------------------------ row streams
 
 
-def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None) -> StreamingQuery:
-    """Type arriving raw ratings and append them to the ORC folder ``sink``."""
+def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None, table: str | None = None) -> StreamingQuery:
+    """Type arriving raw ratings and append them to the ORC folder ``sink``,
+    which ``table`` names in the catalog."""
     typed = load_ratings_frame(raw_stream(spark, source, bytes_per_trigger=bytes_per_trigger)).select(*RATINGS_COLUMNS)
     writer = (
         typed.writeStream.format("orc")
@@ -87,10 +88,10 @@ def stream_typed_ratings(spark: SparkSession, source: str, sink: str, checkpoint
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return start(writer, every)
+    return start(writer, every, table)
 
 
-def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None) -> StreamingQuery:
+def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None, table: str | None = None) -> StreamingQuery:
     """Append arriving typed ratings to the year partitions under ``sink``; late rows for
     old years add files to those years' folders, and nothing is overwritten."""
     typed = with_rating_year(load_ratings_frame(raw_stream(spark, source, bytes_per_trigger=bytes_per_trigger))).select(*RATINGS_BY_YEAR_COLUMNS)
@@ -101,7 +102,7 @@ def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, check
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return start(writer, every)
+    return start(writer, every, table)
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:

@@ -180,3 +180,26 @@ def test_long_running_stream_picks_up_new_files(spark, landing):
         query.stop()
     want = load_ratings_frame(read_raw(spark, folder, "ratings_raw"))
     assert multiset(streams.read_sink(spark, sink)) == multiset(want)
+
+
+def test_streamed_table_keeps_its_name_and_takes_small_files_at_once(spark, landing):
+    folder = scale_dir(SMALL)
+    src, sink, cp = f"{landing}/in", f"{landing}/out", f"{landing}/cp"
+    rows = read_raw(spark, folder, "ratings_raw").limit(3000)
+    rows.repartition(30).write.mode("append").parquet(src)
+    for table in ("default.streamed", "default.streamed"):
+        query = streams.stream_ratings_into_years(spark, src, sink, cp, table=table)
+        rows.limit(10).coalesce(1).write.mode("append").parquet(src)
+    assert len(query.recentProgress) == 1
+    assert spark.table("default.streamed").count() == load_ratings_frame(rows).count() + load_ratings_frame(rows.limit(10)).count()
+
+
+def test_unfinished_snapshot_is_not_read(spark, landing):
+    log = Changelog(f"{landing}/changes")
+    for batch in range(3):
+        log.write_batch(spark.createDataFrame([(1, batch)], "k int, v int"), batch)
+    assert log.compact(spark, ["k"]) == 2
+    log.write_batch(spark.createDataFrame([(2, 7)], "k int, v int"), 3)
+    # A snapshot that stopped before its rows were complete.
+    spark.createDataFrame([], "k int, v int").write.parquet(f"{log.snapshots}/upto=3")
+    assert multiset(log.latest(spark, ["k"])) == [(1, 2), (2, 7)]
