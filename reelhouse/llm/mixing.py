@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import WORD
+from reelhouse.llm.common import WORD, settled
 
 WEIGHTS = (5, 2, 1)
 MAX_RATE = 3
+#: Seeds tried for each source.
+DRAWS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -50,8 +52,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rat
     )
 
 
+def _copies(seed: Column) -> Column:
+    """``floor(rate)``, and one more with the remaining probability by a hash of seed and id."""
+    draw = F.xxhash64(seed.cast("int"), "doc_id").bitwiseAND(F.lit(2**53 - 1)) / F.lit(float(2**53))
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+
+
 def mix_plan(
-    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE, seed: int = 17
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE, seed: int = 17, draws: int = DRAWS
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -59,17 +67,25 @@ def mix_plan(
     ``doc_id, size, source_size, target, taken, copies``. Null text has size 0; a null
     source is a source of its own; repeated rows draw alike. Sizes are summed per task
     before the shuffle, so a source holding most rows makes no large task.
+
+    Long documents make a single draw miss a small source's target by chance. Each source
+    therefore uses the one of ``draws`` seeds whose documents come nearest to its target.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = settled(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_rate)
-    targets = targets.withColumnRenamed("source", "of_source")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_rate))))
-    draw = F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit(2**53 - 1)) / F.lit(float(2**53))
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+    targets = targets.withColumnRenamed("source", "of_source").withColumn("rate", F.coalesce(rate, F.lit(1.0)))
+    of_source = ["of_source", "source_size", "target", "rate"]
+
+    def planned(sources: DataFrame) -> DataFrame:
+        return sized.join(sources, sized["source"].eqNullSafe(sources["of_source"]))
+
+    tries = [F.abs(F.sum(_copies(F.lit(seed + i)) * F.col("size")) - F.col("target")) for i in range(draws)]
+    missed = planned(targets).groupBy(*of_source).agg(F.array(*tries).alias("missed"))
+    nearest = F.array_position("missed", F.array_min("missed")) - 1 + seed
     return (
-        sized.join(targets, sized["source"].eqNullSafe(targets["of_source"]))
-        .withColumn("rate", F.coalesce(rate, F.lit(1.0)))
-        .withColumn("copies", copies)
+        planned(missed.select(*of_source, nearest.alias("seed")))
+        .withColumn("copies", _copies(F.col("seed")))
         .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
     )
 

@@ -184,7 +184,7 @@ def test_mixing_reaches_targets(spark):
     for r in rows:
         assert r.target == pytest.approx(target[sources[r.doc_id]]) and r.taken <= 3 * r["size"]
         taken[sources[r.doc_id]] += r.taken
-    assert all(abs(taken[s] - target[s]) <= 0.15 * target[s] for s in target)
+    assert all(abs(taken[s] - target[s]) <= 0.03 * target[s] for s in target)
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
     assert mixing.mix_plan(docs.limit(0)).count() == 0
