@@ -1,20 +1,21 @@
 """Near-duplicate embedding vectors by counting collisions of one-dimensional projections.
 
-Unit vectors are projected on many random directions. On one direction, a vector's near
-duplicates lie within a narrow window around it, while others fall there by chance. A pair
-that collides in enough windows is verified by its cosine; the count asked for is the
-largest that all but a stated share of true pairs reach.
+Unit vectors are projected on many random directions and sorted along each. There, a
+vector's near duplicates lie within a narrow window around it, while others fall there by
+chance. A pair that collides in enough windows is verified by its cosine; the count asked for
+is the largest that all but a stated share of true pairs reach.
 
 Vectors are compared within their label. Equal vectors are one class. A label's classes are
 dealt over blocks of bounded size, every two blocks meet in one task, and a task returns
 per vector only its number of links and a partner that stands for its local component:
 a group of thousands of near copies never becomes a list of pairs. The work within one label
-grows with the square of its distinct vectors, as collision counting does; the window test
-keeps its constant small.
+grows with the square of its distinct vectors, as collision counting does; sorting limits it
+to the pairs that share a window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import erf, sqrt
 
 import numpy as np
@@ -29,8 +30,6 @@ PROJECTIONS = 48
 #: Half width of a window, in standard deviations of a barely linked pair's difference.
 WINDOW = 1.0
 BLOCK = 2048
-#: Vectors compared with a whole block at once.
-TILE = 256
 MISS = 1e-5
 
 
@@ -39,11 +38,18 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _positions(unit: np.ndarray) -> tuple[np.ndarray, int]:
-    """Places along every projection in whole steps, and a window's half width in them."""
-    along = np.random.default_rng(11).standard_normal((PROJECTIONS, unit.shape[1]))
-    step = sqrt(2 - 2 * COSINE) * WINDOW / 64
-    return np.clip(np.rint(along @ unit.T / step), -16000, 16000).astype(np.int16), 64
+def _collisions(queries: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+    """For each query, how many of its windows each of the other vectors falls into."""
+    along = np.random.default_rng(11).standard_normal((PROJECTIONS, others.shape[1]))
+    places, centres, width = along @ others.T, along @ queries.T, sqrt(2 - 2 * COSINE) * WINDOW
+    order = np.argsort(places, axis=1)
+    windows = []
+    for line, by_place, centre in zip(places, order, centres, strict=True):
+        line = line[by_place]
+        windows.append(np.searchsorted(line, [centre - width, centre + width]).T.tolist())
+    for bounds in zip(*windows, strict=True):
+        within = [by_place[start:end] for by_place, (start, end) in zip(order, bounds, strict=True)]
+        yield np.bincount(np.concatenate(within), minlength=len(others))
 
 
 def _compare(group: pa.Table) -> pa.Table:
@@ -51,28 +57,18 @@ def _compare(group: pa.Table) -> pa.Table:
     block, ids, copies = (group[c].to_numpy() for c in ("block", "vec_id", "copies"))
     i, j = group["i"][0].as_py(), group["j"][0].as_py()
     unit = _unit(np.array(group["embedding"].combine_chunks().flatten(), np.float64).reshape(len(ids), -1))
-    places, width = _positions(unit)
     enough = sure_matches(PROJECTIONS, erf(WINDOW / sqrt(2)), MISS)
     left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
     links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-    for start in range(0, len(left), TILE):
-        rows = left[start : start + TILE]
-        hits = np.zeros((len(rows), len(right)), np.uint8)
-        for at in places:
-            hits += np.abs(at[rows, None] - at[None, right]) <= width
-        able = hits >= enough
+    for x, hits in zip(left.tolist(), _collisions(unit[left], unit[right]), strict=True):
+        able = right[hits >= enough]
         if i == j:
-            able &= rows[:, None] < right[None, :]
-        some, others = np.flatnonzero(able.any(axis=1)), np.flatnonzero(able.any(axis=0))
-        if not len(some):
-            continue
-        a, b = rows[some], right[others]
-        linked = able[np.ix_(some, others)] & (unit[a] @ unit[b].T >= COSINE)
-        links[a] += linked @ copies[b]
-        links[b] += copies[a] @ linked
-        for x, partners in zip(a.tolist(), linked, strict=True):
-            for y in {forest.root(y) for y in b[partners].tolist()}:
-                forest.tie(y, x)
+            able = able[able > x]
+        linked = able[unit[able] @ unit[x] >= COSINE]
+        links[x] += copies[linked].sum()
+        links[linked] += copies[x]
+        for y in {forest.root(y) for y in linked.tolist()}:
+            forest.tie(y, x)
     found = np.flatnonzero(links)
     tied = ids[[forest.root(x) for x in found.tolist()]] if len(found) else ids[:0]
     return pa.table({"vec_id": ids[found], "links": links[found], "tied": tied})
