@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import scale_dir
 from reelhouse import jobs
-from reelhouse.plans import sketches
+from reelhouse.plans import recommend, sketches
 from reelhouse.plans.recommend import (
     recommend_unrated,
     recommendation_coverage,
@@ -145,6 +146,30 @@ def test_recommendations_skip_rated_movies(spark, loaded):
     assert set(per_user["user_id"]) == {r.user_id for r in train.select("user_id").distinct().collect()}
 
 
+def test_recommendations_are_the_best_unrated_of_all_movies(spark, monkeypatch):
+    # Made-up ratings. User 0 rated all but three movies, two of them without a time, so they
+    # are not learned from but must not be offered either.
+    rng = np.random.default_rng(5)
+    when = dt.datetime(2020, 1, 1)
+    rows = [(u, int(m), float(rng.integers(1, 11)) / 2, when) for u in range(1, 30) for m in rng.choice(40, 12, replace=False)]
+    rows += [(0, m, 4.0, when if m > 1 else None) for m in range(37)]
+    ratings = spark.createDataFrame(rows, "user_id int, movie_id int, rating float, rating_time timestamp")
+    movies = spark.createDataFrame([(m, "t", "g") for m in range(40)], "movie_id int, title string, genres string")
+    monkeypatch.setattr(recommend, "USERS_PER_TASK", 11)
+    monkeypatch.setattr(recommend, "MOVIES_PER_TASK", 9)
+    model = train_rating_model(training_ratings(movies, ratings), max_iter=2)
+    got = recommend_unrated(model, ratings.select("user_id", "movie_id").distinct(), k=5).collect()
+    tastes = {r.id: np.array(r.features) for r in model.factors.userFactors.collect()}
+    traits = {r.id: np.array(r.features) for r in model.factors.itemFactors.collect()}
+    rated = {(u, m) for u, m, _, _ in rows}
+    for user, taste in tastes.items():
+        unrated = sorted((-float(taste @ traits[m]), m) for m in traits if (user, m) not in rated)[:5]
+        mine = sorted((r.position, r.movie_id, r.predicted_rating) for r in got if r.user_id == user)
+        assert [m for _, m, _ in mine] == [m for _, m in unrated]
+        assert [p for _, _, p in mine] == pytest.approx([model.mean - s for s, _ in unrated])
+    assert {r.movie_id for r in got if r.user_id == 0} == {37, 38, 39}
+
+
 def test_coverage_against_brute_force(spark):
     # Small catalogue with a repeated row, repeated tokens, a row without an id and
     # rows without genres; recommendations include a NULL id and a movie missing from
