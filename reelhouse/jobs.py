@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import analytics, quality, recommend, sketches
+from reelhouse.plans import analytics, quality, recommend, similar, sketches
 from reelhouse.plans import warehouse as wh_plan
 from reelhouse.plans.loading import load_links_frame, load_movies_frame, load_ratings_frame, load_tags_frame, typed_tags_frame
 from reelhouse.session import database_name, run_dir, run_id, shared_dir, utc_session
@@ -425,6 +425,12 @@ def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.evaluate_recommendations(quality.clean_ratings(classified))
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each movie, the ten movies whose ratings agree most with its own."""
+    classified = quality.classify_ratings(raw_table(spark, folder, "ratings_raw"))
+    return similar.similar_movies(quality.clean_ratings(classified))
+
+
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of catalogue movies, overall and per genre, that the model recommends to anyone."""
     shared_dir(spark)

@@ -11,7 +11,7 @@ import datetime as dt
 
 import pytest
 
-from reelhouse.plans import analytics, recommend
+from reelhouse.plans import analytics, recommend, similar
 
 T2018 = dt.datetime(2018, 1, 1)
 MOVIES = [
@@ -119,3 +119,14 @@ def test_evaluation_holds_out_each_users_latest_rating(spark):
     # Movies 2 and 3 occur only among the held-out ratings, so both errors are those of the mean, 3.
     assert tuple(found) == (3, 2, pytest.approx(2.0), pytest.approx(2.0))
     assert tuple(recommend.evaluate_recommendations(spark.createDataFrame(clean[-1:], schema)).first()) == (1, 0, None, None)
+
+
+def test_similar_movies(spark):
+    when = [dt.datetime(2020, 1, d) for d in (1, 2)]
+    # Movie 2 follows movie 1, movie 3 opposes both, movie 4 is always rated alike, movie 5 has one rater.
+    stars = {1: (1.0, 2.0, 3.0), 2: (2.0, 3.0, 4.5), 3: (5.0, 3.0, 1.0), 4: (3.0, 3.0, 3.0), 5: (1.0,)}
+    clean = [(user, movie, value, when[1]) for movie, values in stars.items() for user, value in enumerate(values)]
+    clean += [(0, 1, 5.0, when[0]), (0, 1, 0.5, when[1]), clean[1]]
+    ratings = spark.createDataFrame(clean, "user_id int, movie_id int, rating float, rating_time timestamp")
+    assert sorted(rows(similar.similar_movies(ratings, min_common=3))) == [(1, 1, 2, 0.993399, 3), (2, 1, 1, 0.993399, 3)]
+    assert rows(similar.similar_movies(ratings, min_common=4)) == []
