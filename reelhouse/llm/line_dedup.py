@@ -206,7 +206,8 @@ class LineIndex:
         """Lines that documents lose: ``(doc_id, drop)`` with an array of line digests.
 
         A document loses a line that at least ``min_docs`` indexed documents hold, unless it
-        is the one with the largest id among them.
+        is the one with the largest id among them. Documents without an id count among
+        them but lose nothing.
         """
         keys = _sharded(references(docs, self.min_chars)).withColumn("filter", F.lit(None).cast("binary"))
         keys = keys.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))

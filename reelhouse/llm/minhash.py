@@ -150,13 +150,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text`` (whole). Returns ``doc_id, n_shingles, component_id`` (the
     smallest ``doc_id`` that links lead to, itself included) and ``kept``, true for the one
     document that stands for its component. Null text and text without words have no
-    shingles and stay alone. Rows that share a ``doc_id`` count as copies of one document.
+    shingles and stay alone. Rows that share a ``doc_id`` count as copies of one document. Rows
+    without a ``doc_id`` link with nothing: they are kept and have no ``component_id``.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     described = settled(
         texts.mapInArrow(_describe, "doc_id long, n_shingles long, print binary, signature array<int>")
     )
-    first = described.where("print IS NOT NULL").groupBy("print").agg(
+    first = described.where("print IS NOT NULL AND doc_id IS NOT NULL").groupBy("print").agg(
         F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")
     )
     classes = settled(
@@ -167,14 +168,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = compared.groupBy("leader", "i", "j").applyInArrow(_link, "a long, b long")
     joined = connected_components(links).withColumnRenamed("node", "doc")
     found = described.join(classes.select("print", "doc"), "print", "left").join(joined, "doc", "left")
-    component = F.coalesce("component", "doc", "doc_id")
-    return found.select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc", "doc_id"))
+    kept = F.coalesce(component == F.col("doc_id"), F.lit(True))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """One document of each component, with all its columns."""
+    """One document of each component, with all its columns; rows without a ``doc_id`` stay."""
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("of_doc")).distinct()
     rows = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    return rows.join(kept, rows["doc_id"] == kept["of_doc"], "left_semi").select("row.*")
+    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["of_doc"]), "left_semi").select("row.*")

@@ -82,11 +82,13 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     to, itself included) and ``kept``, true for the one that stands for its component.
     Vectors without a label, and vectors that are null, empty, zero or hold a null or
     non-finite number, link with nothing; neither do vectors of different lengths. Every
-    row counts as a vector of its own, also where rows share a ``vec_id``.
+    row counts as a vector of its own, also where rows share a ``vec_id``. Rows without a
+    ``vec_id`` link with nothing: they are kept and have no ``component_id``.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists(x, lambda v: v != 0), F.lit(False))
+    named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
+    usable = F.coalesce(named & finite & F.exists(x, lambda v: v != 0), F.lit(False))
     sound = vectors.select("vec_id", "label", "embedding").where(usable)
     keys = ["label", "same", "same2"]
     sound = sound.withColumns({"same": F.xxhash64("embedding"), "same2": F.xxhash64(F.lit(1), "embedding")})

@@ -86,6 +86,22 @@ def test_near_duplicate_documents(spark, odd_texts):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_hide_no_links(spark):
+    base = words(100, 3)
+    text, near = " ".join(base), " ".join(base[:50] + ["edit"] + base[51:])
+    docs = spark.createDataFrame([(None, text), (5, text), (5, text), (7, near), (None, None)], "doc_id long, text string")
+    found = minhash.near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
+    want = [(None, None, True)] * 2 + [(5, 5, True)] * 2 + [(7, 5, False)]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+    assert sorted((r.doc_id for r in minhash.without_copies(docs).collect()), key=str) == [5, 5, None, None]
+    report = line_dedup.LineIndex.of(docs).report(docs).collect()
+    assert [r.n_dropped for r in report if r.doc_id is None] == [0, 0]
+    vector = [1.0, 2.0, 3.0]
+    vectors = spark.createDataFrame([(None, vector, 1), (3, vector, 1), (4, [1.0, 2.0, 3.01], 1)], "vec_id long, embedding array<double>, label int")
+    found = vector_dedup.near_duplicate_vectors(vectors).collect()
+    assert sorted(map(tuple, found), key=str) == [(3, 1, 3, True), (4, 1, 3, False), (None, 0, None, True)]
+
+
 def test_large_groups_are_compared_block_by_block(spark, monkeypatch):
     base = words(120, 2)
     texts = [" ".join(base)] + [" ".join(base[:k] + [f"other{k}"] + base[k + 1 :]) for k in range(6, 110, 4)]
