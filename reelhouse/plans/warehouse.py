@@ -261,24 +261,6 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
 PAIR_KEY = ["user_id", "movie_id"]
 
 
-def newer_rating(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per (user, movie) in either input, the row ``latest_per_pair`` would keep from
-    both; each input must hold at most one row per pair.
-
-    A full outer join on the pair replaces grouping the union: the same ordered struct
-    (time, has a rating, rating) decides, and ``greatest`` skips the missing side.
-    """
-
-    def ranked(df: DataFrame, alias: str) -> DataFrame:
-        best = F.struct("rating_time", F.col("rating").isNotNull().alias("has_rating"), "rating")
-        return df.select(*PAIR_KEY, best.alias(alias))
-
-    joined = ranked(current, "_c").join(ranked(incoming, "_u"), PAIR_KEY, "full_outer")
-    return joined.select(*PAIR_KEY, F.greatest("_c", "_u").alias("_b")).select(
-        *PAIR_KEY, "_b.rating", "_b.rating_time"
-    )
-
-
 def bucketed_delivery(updates: DataFrame, buckets: int) -> DataFrame:
     """The latest row per (user, movie) of ``updates``, hash-partitioned on the pair into
     ``buckets`` partitions, the layout of a table bucketed alike.
@@ -292,70 +274,80 @@ def bucketed_delivery(updates: DataFrame, buckets: int) -> DataFrame:
 def merge_latest_ratings(
     wh: Warehouse, updates: DataFrame, table: str = "current_ratings", buckets: int | None = None
 ) -> DataFrame:
-    """Upsert typed rating rows into the current-ratings table, keyed by (user, movie).
-
-    The table is bucketed on (user_id, movie_id), one row per pair, so no key can be
-    hot. A merge reduces the delivery to its latest row per pair, hash-partitions it
-    into the table's buckets and full-outer-joins it with the bucketed scan: the table
-    itself is never shuffled, only the delivery (see :func:`bucketed_delivery`), and
-    each join task writes its bucket straight back. The first merge creates the table
-    with ``buckets`` buckets (default: the session's shuffle partitions) from the
-    delivery alone, laid out the same way; later merges keep the table's count.
-
-    The merged rows go to a new version folder. Once they are complete the version is
-    logged, and one statement points the table at it, so a merge that stops anywhere leaves
-    the table as it was and can simply run again. A catalog that lost the table is told
-    about the newest logged version first. Merging the same rows again yields the same
-    table.
+    """Upsert typed rating rows into the current ratings, one row per (user, movie).
+
+    A merge costs no more than its delivery: the delivery's latest row per pair is appended
+    to ``<table>_rows``, bucketed on the pair, and ``table`` is a view that takes the
+    latest row of each pair on read, bucket by bucket without a shuffle. Appending a row
+    again never changes which one is latest, so a merge that stopped anywhere can simply
+    run again. The first merge sets the number of buckets (default: the session's shuffle
+    partitions). :func:`compact_latest_ratings` drops outdated rows now and then.
     """
-    spark = wh.spark
-    name = wh.name(table)
-    if not spark.catalog.tableExists(name):
-        _recover_current(wh, table)
-    incoming = updates.select(*RATINGS_COLUMNS)
-    exists = spark.catalog.tableExists(name)
-    if exists:
-        buckets = bucket_count(spark, name)
-    else:
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    delivery = bucketed_delivery(incoming, buckets)
-    merged = newer_rating(wh.table(table).select(*RATINGS_COLUMNS), delivery) if exists else delivery
-    version = f"v{run_id()}"
-    path = f"{wh.path(table)}/{version}"
-    write_bucketed(
-        merged.select(*RATINGS_COLUMNS), wh.name(f"{table}_{version}"), path, PAIR_KEY, buckets, rebalance=False
-    )
+    spark, rows = wh.spark, wh.name(f"{table}_rows")
+    if not _define_current(wh, table):
+        _log_version(wh, table, _new_version(wh, table), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        _define_current(wh, table)
+    buckets = bucket_count(spark, rows)
+    delivery = bucketed_delivery(updates.select(*RATINGS_COLUMNS), buckets).select(*RATINGS_COLUMNS)
+    write_bucketed(delivery, rows, table_location(spark, rows), PAIR_KEY, buckets, mode="append", rebalance=False)
+    return wh.table(table)
+
+
+def compact_latest_ratings(wh: Warehouse, table: str = "current_ratings") -> DataFrame:
+    """Rewrite the rows behind the current ratings without outdated ones.
+
+    They go to a new version folder. Once it is complete it is logged, and one statement
+    points the table at it. Run it while no merge runs.
+    """
+    _define_current(wh, table)
+    path, buckets = _new_version(wh, table), bucket_count(wh.spark, wh.name(f"{table}_rows"))
+    written = wh.name(f"{table}_{path.rsplit('/', 1)[1]}")
+    write_bucketed(wh.table(table).select(*RATINGS_COLUMNS), written, path, PAIR_KEY, buckets, rebalance=False)
     _log_version(wh, table, path, buckets)
-    if exists:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        _recover_current(wh, table)
-    spark.sql(f"DROP TABLE {wh.name(f'{table}_{version}')}")
+    _define_current(wh, table)
+    wh.spark.sql(f"DROP TABLE {written}")
     return wh.table(table)
 
 
 _VERSION_SCHEMA = "path string, buckets int, finished_at timestamp"
 
 
+def _new_version(wh: Warehouse, table: str) -> str:
+    return f"{wh.path(table)}/v{run_id()}"
+
+
 def _log_version(wh: Warehouse, table: str, path: str, buckets: int) -> None:
     row = wh.spark.createDataFrame([(path, buckets, dt.datetime.now(dt.timezone.utc))], _VERSION_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(wh.path(f"_{table}_versions"))
 
 
-def _recover_current(wh: Warehouse, table: str) -> None:
-    """Define ``table`` over its newest complete version, if there is one."""
+def _define_current(wh: Warehouse, table: str) -> bool:
+    """Define the current ratings over their newest logged version; False if there is none.
+
+    Also mends a catalog that lost them, or that a stopped compaction left a version behind.
+    """
+    spark, rows = wh.spark, wh.name(f"{table}_rows")
     try:
-        log = wh.spark.read.schema(_VERSION_SCHEMA).parquet(wh.path(f"_{table}_versions"))
+        log = spark.read.schema(_VERSION_SCHEMA).parquet(wh.path(f"_{table}_versions"))
     except AnalysisException:
-        return
+        return False
     newest = log.orderBy(F.col("finished_at").desc()).first()
-    if newest is not None:
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wh.spark.read.orc(newest.path).schema)
-        wh.spark.sql(
-            f"CREATE TABLE {wh.name(table)} ({columns}) USING orc CLUSTERED BY ({', '.join(PAIR_KEY)}) "
-            f"INTO {newest.buckets} BUCKETS LOCATION '{newest.path}'"
+    if newest is None:
+        return False
+    if not spark.catalog.tableExists(rows):
+        spark.sql(
+            f"CREATE TABLE {rows} (user_id INT, movie_id INT, rating FLOAT, rating_time TIMESTAMP) USING orc "
+            f"CLUSTERED BY ({', '.join(PAIR_KEY)}) INTO {newest.buckets} BUCKETS LOCATION '{newest.path}'"
         )
+    elif not table_location(spark, rows).endswith(newest.path.rsplit("/", 1)[1]):
+        spark.sql(f"ALTER TABLE {rows} SET LOCATION '{newest.path}'")
+        spark.catalog.refreshTable(rows)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {wh.name(table)} AS SELECT user_id, movie_id, best.rating, best.rating_time FROM ("
+        "SELECT user_id, movie_id, max(struct(rating_time, rating IS NOT NULL AS has_rating, rating)) AS best "
+        f"FROM {rows} GROUP BY user_id, movie_id)"
+    )
+    return True
 
 
 # ----------------------------------------------------------------- quarantine

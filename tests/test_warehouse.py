@@ -145,17 +145,20 @@ def test_merge_is_idempotent_and_order_free(spark, wh):
     assert keys.where("count > 1").count() == 0
 
 
-def test_merge_shuffles_only_the_delivery(spark, wh):
+def test_merge_adds_files_and_reads_without_a_shuffle(spark, wh):
     folder = scale_dir(SMALL)
     wp.merge_latest_ratings(wh, jobs.loaded_ratings(spark, folder), buckets=4)
-    current = wh.table("current_ratings").select(*wp.RATINGS_COLUMNS)
-    late = jobs.loaded_ratings(spark, folder, "ratings_late").select(*wp.RATINGS_COLUMNS)
-    delivery = wp.bucketed_delivery(late, 4)
-    plan = _plan(wp.newer_rating(current, delivery))
-    # Every exchange of the merge plan is one of the delivery's own: the table is not shuffled.
-    assert "SortMergeJoin" in plan and plan.count("Exchange") == _plan(delivery).count("Exchange")
-    wp.merge_latest_ratings(wh, late)
-    assert bucket_count(spark, wh.name("current_ratings")) == 4
+    before = set(wh.table("current_ratings_rows").inputFiles())
+    late = jobs.loaded_ratings(spark, folder, "ratings_late")
+    merged = wp.merge_latest_ratings(wh, late)
+    assert before < set(wh.table("current_ratings_rows").inputFiles())
+    assert "Exchange" not in _plan(merged)
+    assert bucket_count(spark, wh.name("current_ratings_rows")) == 4
+    rows = multiset(merged)
+    assert multiset(wp.compact_latest_ratings(wh)) == rows
+    assert wh.table("current_ratings_rows").count() == len(rows)
+    assert "Exchange" not in _plan(wh.table("current_ratings"))
+    assert multiset(wp.merge_latest_ratings(wh, late)) == rows
 
 
 def test_restart_after_broken_write_matches_clean_build(spark):
@@ -246,26 +249,35 @@ def _latest(rows):
     return sorted(map(tuple, rows.select("user_id", "movie_id", "rating").collect()))
 
 
-@pytest.mark.parametrize("stop_at", ["_log_version", "ALTER TABLE", "DROP TABLE"])
-def test_merge_stopped_anywhere_loses_nothing(spark, monkeypatch, stop_at):
+@pytest.mark.parametrize("compacts", [False, True])
+@pytest.mark.parametrize("stop_at", ["_log_version", "write_bucketed", "CREATE TABLE", "ALTER TABLE", "CREATE OR REPLACE VIEW", "DROP TABLE"])
+def test_merge_stopped_anywhere_loses_nothing(spark, monkeypatch, stop_at, compacts):
     wh = wp.Warehouse.open(spark, tempfile.mkdtemp(prefix="wh-"), database_name("stopped"))
     rating = "user_id int, movie_id int, rating float, rating_time timestamp"
     day = dt.datetime(2020, 1, 1)
     base = spark.createDataFrame([(1, 1, 3.0, day), (2, 1, 4.0, day)], rating)
     late = spark.createDataFrame([(1, 1, 5.0, day + dt.timedelta(1)), (3, 2, 1.0, day)], rating)
-    wp.merge_latest_ratings(wh, base, buckets=2)
+    if compacts:
+        wp.merge_latest_ratings(wh, base, buckets=2)
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError(stop_at)
 
     with monkeypatch.context() as patch:
-        if stop_at.startswith("_"):
+        if hasattr(wp, stop_at):
             patch.setattr(wp, stop_at, stop)
         else:
             run = type(spark).sql
             patch.setattr(type(spark), "sql", lambda s, q, *a, **k: stop() if q.startswith(stop_at) else run(s, q, *a, **k))
-        with pytest.raises(InterruptedError):
-            wp.merge_latest_ratings(wh, late)
+        try:
+            if compacts:
+                wp.compact_latest_ratings(wh)
+            else:
+                wp.merge_latest_ratings(wh, base, buckets=2)
+        except InterruptedError:
+            pass
+    if not compacts:
+        wp.merge_latest_ratings(wh, base, buckets=2)
     again = wp.Warehouse.open(spark, wh.root, database_name("again"))
     for place in (wh, again):
         assert _latest(wp.merge_latest_ratings(place, late)) == [(1, 1, 5.0), (2, 1, 4.0), (3, 2, 1.0)]
