@@ -3,15 +3,16 @@
 A :class:`LineIndex` keeps exact reference tables: which documents hold which line, and per
 line how many documents do and which is the latest. Documents can be inserted and deleted
 at any time; a line that falls below the threshold through a deletion is kept again. Lines
-above the threshold are also held in cuckoo filters, one per shard of the key space.
-Cleaning documents sends only their line keys past these filters; the few that may
-repeat are then looked up in the exact table, so filter errors never reach the result.
+above the threshold are also held in cuckoo filters, one per shard of the key space; a
+change inserts and deletes only the lines that crossed the threshold. Cleaning documents sends
+only their line keys past these filters; the few that may repeat are then looked up in the exact
+table, so filter errors never reach the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.common import ASCII_SPACE, LOWER, UPPER, settled
 
+FILTERS = "shard int, filter binary"
 MIN_CHARS = 20
 MIN_DOCS = 3
-SHARDS = 64
-#: Copies of each filter, so that the references to one very common line spread over tasks.
-SALTS = 8
+#: Lines that one filter is made for; the number of shards follows from it.
+SHARD_KEYS = 1 << 17
+#: References that one copy of a filter is held against. A shard with more of them, such as
+#: that of a line in a third of all documents, has more copies.
+COPY_ROWS = 1 << 18
 SLOTS = 4
 
 
@@ -49,10 +53,20 @@ class CuckooFilter:
         room = len(hashes)
         while True:
             made = cls.sized(room)
-            if all(map(made.insert, hashes.tolist())):
+            if all(map(made.insert, made._fill(hashes).tolist())):
                 return made
             room = 2 * room + 1
 
+    def _fill(self, hashes: np.ndarray) -> np.ndarray:
+        """Put hashes into their first buckets of an empty filter; returns those without room."""
+        mark, first, _ = self._places(hashes)
+        order = np.argsort(first)
+        at = first[order]
+        slot = np.arange(len(at)) - np.searchsorted(at, at)
+        fits = slot < SLOTS
+        self.table[at[fits], slot[fits]] = mark[order][fits]
+        return hashes[order][~fits]
+
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         h = np.asarray(hashes, np.int64).view(np.uint64)
         mark = ((h >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
@@ -65,7 +79,7 @@ class CuckooFilter:
         return np.uint64(mark) * np.uint64(0x5BD1E995)
 
     def insert(self, h: int) -> bool:
-        """Add one hash; False when no slot could be freed for it."""
+        """Add one hash; False when the filter is too full, and has then lost one."""
         mark, first, second = (x[0] for x in self._places(np.array([h])))
         for at in (first, second):
             free = np.flatnonzero(self.table[at] == 0)
@@ -113,10 +127,10 @@ def _digest(key: Column) -> Column:
     return F.unhex(F.md5(key))
 
 
-def _sharded(table: DataFrame) -> DataFrame:
+def _sharded(table: DataFrame, shards: int) -> DataFrame:
     """Adds the 64-bit hash that filters hold and its shard."""
     return table.withColumn("h", F.xxhash64("key")).withColumn(
-        "shard", F.pmod(F.shiftright("h", 32), F.lit(SHARDS)).cast("int")
+        "shard", F.pmod(F.shiftright("h", 20), F.lit(shards)).cast("int")
     )
 
 
@@ -133,8 +147,36 @@ def _counted(refs: DataFrame) -> DataFrame:
 
 
 def _build(rows: pa.Table) -> pa.Table:
-    made = CuckooFilter.holding(rows["h"].to_numpy())
-    return pa.table({"shard": rows["shard"][:1], "filter": pa.array([made.table.tobytes()], pa.binary())})
+    return _stored(rows["shard"][0], CuckooFilter.holding(rows["h"].to_numpy()))
+
+
+def _stored(shard: pa.Scalar, made: CuckooFilter | None) -> pa.Table:
+    held = pa.array([None if made is None else made.table.tobytes()], pa.binary())
+    return pa.table({"shard": pa.array([shard.as_py()], pa.int32()), "filter": held})
+
+
+def _loaded(filter: pa.Scalar) -> CuckooFilter:
+    return CuckooFilter(np.frombuffer(filter.as_py(), np.uint16).reshape(-1, SLOTS))
+
+
+def _new_filters(common: DataFrame) -> tuple[DataFrame, int]:
+    """Filters over all ``common`` lines, and the number of shards they need."""
+    shards = 1 + common.count() // SHARD_KEYS
+    keys = _sharded(common, shards).select("shard", "h")
+    return settled(keys.groupBy("shard").applyInArrow(_build, FILTERS)), shards
+
+
+def _update(filters: pa.Table, changes: pa.Table) -> pa.Table:
+    """One shard's filter after deletions and insertions; null when it must be built anew."""
+    if not len(changes):
+        return filters
+    shard, add = changes["shard"][0], changes["add"].to_numpy()
+    h = changes["h"].to_numpy()
+    if not len(filters):
+        return _stored(shard, CuckooFilter.holding(h[add]))
+    made = CuckooFilter(_loaded(filters["filter"][0]).table.copy())
+    done = all([*map(made.delete, h[~add].tolist())]) and all(map(made.insert, h[add].tolist()))
+    return _stored(shard, made if done else None)
 
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +190,7 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if start == end:
                 continue
             if filters[start].is_valid:
-                held = CuckooFilter(np.frombuffer(filters[start].as_py(), np.uint16).reshape(-1, SLOTS))
+                held = _loaded(filters[start])
                 at, start = shard[start], start + 1
             if held is not None:
                 keep[start:end] = (shard[start:end] == at) & held.contains(h[start:end])
@@ -167,28 +209,46 @@ class LineIndex:
     refs: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int
     min_chars: int = MIN_CHARS
     min_docs: int = MIN_DOCS
 
     @classmethod
     def of(cls, docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> LineIndex:
-        """Index the lines of ``docs`` (columns ``doc_id``, ``text``; ids are unique)."""
-        refs = references(docs, min_chars)
-        return cls._made(refs, _counted(refs), min_chars, min_docs)
+        """Index the lines of ``docs`` (columns ``doc_id``, ``text``).
 
-    @classmethod
-    def _made(cls, refs: DataFrame, counts: DataFrame, min_chars: int, min_docs: int) -> LineIndex:
-        counts = settled(counts.where("n_docs > 0"))
-        common = _sharded(counts.where(F.col("n_docs") >= min_docs)).select("shard", "h")
-        filters = common.groupBy("shard").applyInArrow(_build, "shard int, filter binary")
-        return cls(refs, counts, settled(filters), min_chars, min_docs)
+        Rows that share a ``doc_id`` each count as a document.
+        """
+        refs = references(docs, min_chars)
+        counts = settled(_counted(refs))
+        return cls(refs, counts, *_new_filters(counts.where(F.col("n_docs") >= min_docs)), min_chars, min_docs)
+
+    def _common(self) -> DataFrame:
+        return self.counts.where(F.col("n_docs") >= self.min_docs)
+
+    def _changed(self, refs: DataFrame, counts: DataFrame) -> LineIndex:
+        """The index after a change. ``counts`` also has ``before``, each line's earlier count."""
+        counts = settled(counts)
+        new = replace(self, refs=refs, counts=counts.where("n_docs > 0").drop("before"))
+        if new._common().count() > 2 * self.shards * SHARD_KEYS:
+            filters, shards = _new_filters(new._common())
+            return replace(new, filters=filters, shards=shards)
+        add = F.col("n_docs") >= self.min_docs
+        crossed = _sharded(counts.where(add != (F.col("before") >= self.min_docs)), self.shards)
+        crossed = crossed.select("shard", "h", add.alias("add")).groupBy("shard")
+        filters = settled(self.filters.groupBy("shard").cogroup(crossed).applyInArrow(_update, FILTERS))
+        full = filters.where("filter IS NULL").select("shard")
+        again = _sharded(new._common(), self.shards).select("shard", "h").join(full, "shard", "left_semi")
+        again = again.groupBy("shard").applyInArrow(_build, FILTERS)
+        return replace(new, filters=settled(filters.where("filter IS NOT NULL").unionAll(again)))
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents whose ids the index does not hold yet."""
         new = references(docs, self.min_chars)
-        both = self.counts.unionByName(_counted(new)).groupBy("key")
-        counts = both.agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
-        return self._made(settled(self.refs.unionByName(new)), counts, self.min_chars, self.min_docs)
+        known = self.counts.withColumn("before", F.col("n_docs"))
+        both = known.unionByName(_counted(new).withColumn("before", F.lit(0).cast("long"))).groupBy("key")
+        counts = both.agg(*(F.sum(c).alias(c) for c in ("n_docs", "before")), F.max("last_doc").alias("last_doc"))
+        return self._changed(settled(self.refs.unionByName(new)), counts)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Remove documents by ``doc_id``; unknown ids change nothing.
@@ -198,9 +258,11 @@ class LineIndex:
         gone = self.refs.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
         touched = settled(gone.select("key").distinct())
         refs = settled(self.refs.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti"))
-        again = _counted(refs.join(touched, "key", "left_semi"))
-        counts = self.counts.join(touched, "key", "left_anti").unionByName(again)
-        return self._made(refs, counts, self.min_chars, self.min_docs)
+        known = self.counts.withColumn("before", F.col("n_docs"))
+        left = _counted(refs.join(touched, "key", "left_semi"))
+        again = known.select("key", "before").join(touched, "key", "left_semi").join(left, "key", "left")
+        counts = known.join(touched, "key", "left_anti").unionByName(again.fillna(0, ["n_docs"]))
+        return self._changed(refs, counts)
 
     def repeated(self, docs: DataFrame) -> DataFrame:
         """Lines that documents lose: ``(doc_id, drop)`` with an array of line digests.
@@ -209,17 +271,17 @@ class LineIndex:
         is the one with the largest id among them. Documents without an id count among
         them but lose nothing.
         """
-        keys = _sharded(references(docs, self.min_chars)).withColumn("filter", F.lit(None).cast("binary"))
-        keys = keys.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-        columns = ["shard", "salt", "filter", "h", "key", "doc_id"]
-        filters = self.filters.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).selectExpr(
-            "shard", "salt", "filter", "0L AS h", "CAST(NULL AS BINARY) AS key", "0L AS doc_id"
-        )
-        routed = filters.unionAll(keys.select(columns)).repartition("shard", "salt")
-        ordered = routed.sortWithinPartitions("shard", "salt", F.col("filter").isNull())
+        load = _sharded(self.counts, self.shards).groupBy("shard").agg(F.ceil(F.sum("n_docs") / COPY_ROWS).alias("copies"))
+        # One small row per shard, so one per SHARD_KEYS common lines.
+        keys = _sharded(references(docs, self.min_chars), self.shards).join(F.broadcast(load), "shard")
+        keys = keys.withColumns({"copy": F.pmod(F.xxhash64("doc_id"), "copies"), "filter": F.lit(None).cast("binary")})
+        columns = ["shard", "copy", "filter", "h", "key", "doc_id"]
+        copied = self.filters.join(load, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+        filters = copied.selectExpr("shard", "copy", "filter", "0L AS h", "CAST(NULL AS BINARY) AS key", "0L AS doc_id")
+        routed = filters.unionAll(keys.select(columns)).repartition("shard", "copy")
+        ordered = routed.sortWithinPartitions("shard", "copy", F.col("filter").isNull())
         maybe = ordered.mapInArrow(_probe, "key binary, doc_id long")
-        common = self.counts.where(F.col("n_docs") >= self.min_docs)
-        lost = maybe.join(common, "key").where("doc_id < last_doc")
+        lost = maybe.join(self._common(), "key").where("doc_id < last_doc")
         return lost.groupBy("doc_id").agg(F.collect_set("key").alias("drop"))
 
     def _kept(self, docs: DataFrame) -> DataFrame:

@@ -168,6 +168,28 @@ def test_line_dedup_is_exact_and_reversible(spark, lined):
     assert line_dedup.LineIndex.of(docs.limit(0)).clean(docs).count() == len(texts)
 
 
+def test_line_index_equals_a_new_one_after_changes(spark, monkeypatch):
+    """Many shards and copies; growing past them makes new filters."""
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 16)
+    monkeypatch.setattr(line_dedup, "COPY_ROWS", 8)
+    pick = np.random.default_rng(4)
+    texts = ["\n".join(f"the line numbered {x} of all" for x in pick.zipf(1.3, 12) % 300) for _ in range(120)]
+    docs = documents(spark, texts).cache()
+
+    def drops(index, of):
+        return {r.doc_id: r.kept_sha256 for r in index.report(of).collect()}
+
+    first = line_dedup.LineIndex.of(docs.where("doc_id < 40"))
+    more = first.insert(docs.where("doc_id BETWEEN 40 AND 59"))
+    every = more.insert(docs.where("doc_id >= 60"))
+    less = every.delete(docs.where("doc_id % 3 = 0"))
+    assert first.shards == more.shards < every.shards == less.shards
+    for index, which in ((more, "doc_id < 60"), (every, "true"), (less, "doc_id % 3 > 0")):
+        some = docs.where(which)
+        kept = kept_lines(texts, [r.doc_id for r in some.select("doc_id").collect()])
+        assert drops(index, some) == {i: hashlib.sha256("\n".join(x).encode()).hexdigest() for i, x in kept.items()}
+
+
 def test_cuckoo_filter_finds_members_and_forgets_deleted_ones():
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 4000)
     held = line_dedup.CuckooFilter.holding(hashes[:2000])
