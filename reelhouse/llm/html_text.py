@@ -48,6 +48,9 @@ FENCES = CELLS | {"table", "caption", "button"}
 HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 #: Columns wider than this are not padded, so one long cell cannot blow up a table.
 MAX_PADDED = 60
+#: Elements that may be open at once. As in browsers, further ones lie beside the innermost
+#: instead of within, so that unclosed tags neither slow a page down nor indent without end.
+MAX_OPEN = 512
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -121,6 +124,8 @@ class _Page(HTMLParser):
         self.lists: list[int | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while len(self.open) >= MAX_OPEN:
+            self._pop()
         if "head" in self.open[:2] and tag not in HEAD:
             self._close("head", set())
         if tag in ENDS:

@@ -318,6 +318,12 @@ def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("part", ["<ul><li>a", "<table><tr><td>a", "<blockquote>a", "<div hidden></div><div>a"])
+def test_endless_nesting_keeps_all_text_and_stays_small(part):
+    text = html_text.visible_text(part * 5000)
+    assert text.count("a") == 5000 and len(text) < 5000 * 2 * html_text.MAX_OPEN
+
+
 def test_jobs_take_odd_tables(spark):
     folder = scale_dir("odd")
     rows = spark.read.parquet(f"{folder}/documents.parquet").count()
