@@ -389,7 +389,8 @@ def finished_steps(wh: Warehouse, build_id: str) -> set[str]:
     return {r.step for r in log.where(F.col("build_id") == build_id).select("step").distinct().collect()}
 
 
-def _record_step(wh: Warehouse, build_id: str, step: str) -> None:
+def record_step(wh: Warehouse, build_id: str, step: str) -> None:
+    """Log a step as finished for ``build_id``."""
     row = wh.spark.createDataFrame([(build_id, step, dt.datetime.now(dt.timezone.utc))], _LOG_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(_log_path(wh))
 
@@ -443,7 +444,7 @@ def warehouse_build(
             table_statistics(wh)
         elif step == "partition_statistics":
             partition_statistics(wh)
-        _record_step(wh, build_id, step)
+        record_step(wh, build_id, step)
         if step == stop_after:
             break
     return table_counts(wh)

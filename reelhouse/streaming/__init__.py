@@ -20,6 +20,11 @@ STREAMED_RATINGS_BY_YEAR_SQL = over_both_deliveries(
     "SELECT user_id, movie_id, rating, rating_time, year(rating_time)::INTEGER AS rating_year FROM lr"
 )
 STREAMED_YEARLY_TREND_SQL = over_both_deliveries(analytics.YEARLY_RATING_TREND_SQL)
+STREAMED_WAREHOUSE_ROWS_SQL = over_both_deliveries(
+    f"WITH {LOADED_RATINGS_SQL}\n"
+    "SELECT year(rating_time)::INTEGER AS rating_year, count(*) AS analytics_rows, count(*) AS partitioned_rows"
+    " FROM lr GROUP BY 1"
+)
 STREAMED_MONTHLY_COUNTS_SQL = over_both_deliveries(
     f"WITH {LOADED_RATINGS_SQL}\n"
     "SELECT date_trunc('month', rating_time)::TIMESTAMP AS window_start, count(*) AS num_ratings,"

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import round_half_up
 from reelhouse.plans import analytics
-from reelhouse.plans.loading import load_movies_frame
+from reelhouse.plans import warehouse
+from reelhouse.plans.loading import load_movies_frame, load_ratings_frame
 from reelhouse.session import database_name, run_dir, utc_session
 from reelhouse.sources.catalog import create_database
 from reelhouse.sources.raw import read_raw
@@ -66,6 +67,17 @@ def stream_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_warehouse_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per year of both ratings tables after the late delivery has streamed into them."""
+    root = _run(spark, "warehouse")
+    wh = warehouse.Warehouse.open(spark, f"{root}/tables", database_name("streams"))
+    warehouse.load_ratings(wh, load_ratings_frame(read_raw(spark, folder, "ratings_raw")))
+    warehouse.load_ratings_by_year(wh, wh.table("ratings_analytics"))
+    tables = [wh.name("ratings_analytics"), wh.name("ratings_partitioned")]
+    streams.stream_into_warehouse(spark, deliveries(folder, ["ratings_late"]), *tables, f"{root}/_checkpoint")
+    return streams.rows_per_year(spark, *tables)
+
+
 def stream_yearly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Keep per-year count and rounded mean current as ratings stream in."""
     root = _run(spark, "yearly")

@@ -24,6 +24,7 @@ kept per group (year, month or movie), which grows with the number of groups, no
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,7 @@ from reelhouse.plans.loading import (
     load_tags_frame,
     with_rating_year,
 )
+from reelhouse.sources.catalog import table_location
 from reelhouse.sources.raw import RAW_COLUMNS, text_schema
 
 #: Input that one micro-batch takes by default.
@@ -105,6 +107,64 @@ def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, check
     return start(writer, every, table)
 
 
+def _add_once(rows: DataFrame, table: str, key: str, mark: str, again: bool) -> None:
+    """Append ``rows`` to a catalog table in files whose names start with ``mark``.
+
+    ``again`` tells that an earlier run may have stopped while it appended the same rows. Those
+    that its files already hold are then left out, row for row.
+    """
+    spark, columns = rows.sparkSession, rows.sparkSession.table(table).columns
+    rows = rows.select(*columns)
+    if again:
+        stored = spark.read.schema(spark.table(table).schema).orc(table_location(spark, table))
+        held = stored.where(F.col("_metadata.file_name").startswith(mark)).select(*columns)
+        if not held.isEmpty():
+            if spark.catalog.listColumns(table)[-1].isPartition:
+                spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            rows = rows.exceptAll(held)
+    spark.conf.set("mapreduce.output.basename", mark)
+    rows.hint("rebalance", key).write.insertInto(table)
+
+
+def stream_into_warehouse(
+    spark: SparkSession,
+    source: str,
+    ratings: str,
+    ratings_by_year: str,
+    checkpoint: str,
+    bytes_per_trigger: int = BATCH_BYTES,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Add arriving ratings, typed, to two existing tables: one in buckets, one by year.
+
+    Both keep their layout, and no earlier file changes. Files are named after the stream's
+    checkpoint and batch, so the first batch after a restart finds what a stopped run had
+    already added to either table and adds only the rest.
+    """
+    stream, started = sha256(checkpoint.encode()).hexdigest()[:12], []
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        typed = with_rating_year(load_ratings_frame(batch)).persist()
+        mark, again = f"{stream}-{batch_id}-", not started
+        started.append(batch_id)
+        for table, key in ((ratings, "movie_id"), (ratings_by_year, "rating_year")):
+            _add_once(typed, table, key, mark, again)
+            # A batch runs in a session of its own; the caller's would go on with its old list of files.
+            spark.catalog.refreshTable(table)
+        typed.unpersist()
+
+    arriving = raw_stream(spark, source, "ratings_late", bytes_per_trigger)
+    return start(arriving.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), every)
+
+
+def rows_per_year(spark: SparkSession, ratings: str, ratings_by_year: str) -> DataFrame:
+    """Rows of both ratings tables per UTC year of rating, to see that they agree."""
+    one, none = F.lit(1), F.lit(None).cast("int")
+    both = spark.table(ratings).select(year_of("rating_time").alias("rating_year"), one.alias("a"), none.alias("p"))
+    both = both.unionAll(spark.table(ratings_by_year).select(year_of("rating_time"), none, one))
+    return both.groupBy("rating_year").agg(F.count("a").alias("analytics_rows"), F.count("p").alias("partitioned_rows"))
+
+
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Rows committed to a file sink (uncommitted files of a stopped batch are ignored)."""
     return spark.read.orc(sink)

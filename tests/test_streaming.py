@@ -8,12 +8,15 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
 from reelhouse.functions.text import round_half_up
-from reelhouse.plans import analytics, quality
+from reelhouse.plans import analytics, quality, warehouse
 from reelhouse.plans.loading import load_ratings_frame, load_tags_frame
+from reelhouse.session import database_name
+from reelhouse.sources.catalog import bucket_count
 from reelhouse.sources.raw import read_raw
 from reelhouse.streaming import ratings as streams
 from reelhouse.streaming.ratings import Changelog
@@ -203,3 +206,36 @@ def test_unfinished_snapshot_is_not_read(spark, landing):
     # A snapshot that stopped before its rows were complete.
     spark.createDataFrame([], "k int, v int").write.parquet(f"{log.snapshots}/upto=3")
     assert multiset(log.latest(spark, ["k"])) == [(1, 2), (2, 7)]
+
+
+def test_warehouse_stream_stopped_within_a_table_adds_every_row_once(spark, landing, monkeypatch):
+    folder = scale_dir("odd")
+    wh = warehouse.Warehouse.open(spark, f"{landing}/wh", database_name("streamed"))
+    first = read_raw(spark, folder, "ratings_raw").limit(500).cache()
+    warehouse.load_ratings(wh, load_ratings_frame(first))
+    warehouse.load_ratings_by_year(wh, wh.table("ratings_analytics"))
+    tables = [wh.name("ratings_analytics"), wh.name("ratings_partitioned")]
+    before = set(spark.table(tables[0]).inputFiles())
+    src, add, calls = f"{landing}/in", streams._add_once, []
+    deliver(folder, "ratings_late", src, "a", 0, 40)
+    deliver(folder, "ratings_late", src, "b", 40)
+
+    def add_part(rows, *args):
+        """Stops after it has added some of the rows."""
+        calls.append(args)
+        if len(calls) == 2:
+            add(rows.where("movie_id % 2 = 0"), *args)
+            raise InterruptedError
+        add(rows, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "_add_once", add_part)
+        with pytest.raises(StreamingQueryException):
+            streams.stream_into_warehouse(spark, src, *tables, f"{landing}/cp", bytes_per_trigger=1)
+    for _ in range(2):
+        streams.stream_into_warehouse(spark, src, *tables, f"{landing}/cp", bytes_per_trigger=1)
+    both = first.unionByName(read_raw(spark, folder, "ratings_late"))
+    for table in tables:
+        assert multiset(spark.table(table).select("user_id", "movie_id", "rating", "rating_time")) == multiset(load_ratings_frame(both))
+    assert before < set(spark.table(tables[0]).inputFiles()) and bucket_count(spark, tables[0]) == warehouse.BUCKETS
+    assert all(r.analytics_rows == r.partitioned_rows for r in streams.rows_per_year(spark, *tables).collect())

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from conftest import scale_dir
 from reelhouse import jobs
-from reelhouse.plans import analytics
+from reelhouse.plans import analytics, erasure
 from reelhouse.plans import warehouse as wp
-from reelhouse.plans.loading import load_ratings_frame
+from reelhouse.plans.loading import load_ratings_frame, typed_tags_frame
 from reelhouse.session import database_name
 from reelhouse.sources.catalog import bucket_count, recorded_table_stats
 from reelhouse.sources.csv import land_csv, scan_csv
@@ -305,3 +305,35 @@ def test_landing_caps_rows_per_file(spark, tmp_path):
         with open(f, encoding="utf-8") as fh:
             assert fh.readline().rstrip("\n") == "movieId,title"
     assert multiset(scan_csv(spark, path, ["a", "b"])) == multiset(df)
+
+
+def test_erased_users_leave_every_file_and_do_not_come_back(spark, wh, monkeypatch):
+    folder, typed = scale_dir("odd"), ["userId", "movieId", "rating", "timestamp"]
+    raw = jobs.raw_exports(spark, folder)
+    wp.land_raw_exports(wh, {dataset: raw[dataset].limit(2000) for dataset in ("ratings", "tags")})
+    wp.stage_raw_tables(wh, ["ratings", "tags"])
+    wp.load_ratings(wh, load_ratings_frame(wh.table("ratings_raw"), *typed))
+    wp.load_ratings_by_year(wh, wh.table("ratings_analytics"))
+    tags = typed_tags_frame(wh.table("tags_raw"), "userId", "movieId", time="timestamp")
+    wp.load_table(wh, "tags", tags)
+    users = [r[0] for r in wh.table("ratings_analytics").where("user_id IS NOT NULL").groupBy("user_id").count().orderBy("count").tail(2)]
+    before = {t: wh.table(t).where(~erasure._belongs(t, users)).collect() for t in erasure.USER_TABLES}
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wp, "write_bucketed", stop)
+        with pytest.raises(InterruptedError):
+            erasure.erase_users(wh, users, "first")
+    report = {r.table_name: r for r in erasure.erase_users(wh, users, "first").collect()}
+    for table, rows in before.items():
+        assert report[table].removed_rows > 0 or table.startswith("tags")
+        assert sorted(map(repr, wh.table(table).collect())) == sorted(map(repr, rows))
+        assert report[table].remaining_rows == len(rows) and recorded_table_stats(spark, wh.name(table))[1] in (len(rows), None)
+    assert bucket_count(spark, wh.name("ratings_analytics")) == wp.BUCKETS
+    again = load_ratings_frame(wh.table("ratings_raw"), *typed)
+    assert multiset(again) == multiset(wh.table("ratings_analytics").select(*again.columns))
+    files = set(wh.table("ratings_analytics").inputFiles())
+    assert {r.removed_rows for r in erasure.erase_users(wh, users, "second").collect()} == {0}
+    assert set(wh.table("ratings_analytics").inputFiles()) == files
