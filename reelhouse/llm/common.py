@@ -7,7 +7,7 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import shared_dir
+from reelhouse.session import run_dir, shared_dir
 
 #: A word: everything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,6 +24,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it from there.
+
+    Like :func:`settled`, for wide or large tables: rows are computed once and later steps read
+    only the columns they need.
+    """
+    path = run_dir(df.sparkSession, "corpus/steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Smallest node reachable from every linked node: ``(node, component)``.
 

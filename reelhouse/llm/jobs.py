@@ -5,7 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import html_text, language, licences, line_dedup, minhash, mixing, pieces, quality_classifier, quality_rules, vector_dedup
+from reelhouse.llm import (
+    divergence,
+    html_text,
+    language,
+    licences,
+    line_dedup,
+    minhash,
+    mixing,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    vector_dedup,
+)
+
+#: Shards of the training corpus.
+SHARDS = 24
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +88,16 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def visible_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text that every web page shows."""
     return html_text.render_pages(_table(spark, folder, "pages"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and slot, and its shard if there were one shard more."""
+    plan = sharding.shard_plan(_table(spark, folder, "documents"), sharding.even_tree(SHARDS), sharding.even_tree(SHARDS + 1))
+    return plan.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", F.col("next_shard").alias("grown_shard"), "region", "rack"
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source of a language differs from the others, and its most telling terms."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
