@@ -8,9 +8,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = re.compile(r"^(\d{4})$")
-_MONTH = re.compile(r"^(\d{4})-(\d{2})$")
-_DAY = re.compile(r"^(\d{4})-(\d{2})-(\d{2})$")
+_YEAR = re.compile(r"(\d{4})")
+_MONTH = re.compile(r"(\d{4})-(\d{2})")
+_DAY = re.compile(r"(\d{4})-(\d{2})-(\d{2})")
 
 
 def year_of(c: Column | str) -> Column:
@@ -29,15 +29,15 @@ def prefix_range(prefix: str) -> tuple[dt.datetime, dt.datetime] | None:
     1 or above 9998 are left to the text comparison as well.
     """
     try:
-        if m := _YEAR.match(prefix):
+        if m := _YEAR.fullmatch(prefix):
             y = int(m.group(1))
             return dt.datetime(y, 1, 1), dt.datetime(y + 1, 1, 1)
-        if m := _MONTH.match(prefix):
+        if m := _MONTH.fullmatch(prefix):
             y, mo = int(m.group(1)), int(m.group(2))
             start = dt.datetime(y, mo, 1)
             end = dt.datetime(y + (mo == 12), mo % 12 + 1, 1)
             return start, end
-        if m := _DAY.match(prefix):
+        if m := _DAY.fullmatch(prefix):
             start = dt.datetime(int(m.group(1)), int(m.group(2)), int(m.group(3)))
             return start, start + dt.timedelta(days=1)
     except (ValueError, OverflowError):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import analytics, erasure, quality, recommend, similar, sketches
+from reelhouse.plans import analytics, erasure, quality, recommend, similar, sketches, user_rows
 from reelhouse.plans import warehouse as wh_plan
 from reelhouse.plans.loading import load_links_frame, load_movies_frame, load_ratings_frame, load_tags_frame, typed_tags_frame
 from reelhouse.session import database_name, run_dir, run_id, shared_dir, utc_session
@@ -382,17 +382,32 @@ def merge_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plan.merge_latest_ratings(wh, loaded_ratings(spark, folder, "ratings_late"))
 
 
-def erase_user_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the tables that hold users' rows, then erase users 1 and 2 from all of them."""
-    wh, raw = fresh_warehouse(spark, "erase"), raw_exports(spark, folder)
+def load_user_tables(wh: wh_plan.Warehouse, raw: dict[str, DataFrame]) -> None:
+    """Land and load the exports that hold rows of users."""
     wh_plan.land_raw_exports(wh, {dataset: raw[dataset] for dataset in ("ratings", "tags")})
     wh_plan.stage_raw_tables(wh, ["ratings", "tags"])
-    wh_plan.load_ratings(wh, loaded_ratings(spark, folder))
+    wh_plan.load_ratings(wh, load_ratings_frame(raw["ratings"]))
     wh_plan.load_ratings_by_year(wh, wh.table("ratings_analytics"))
     wh_plan.load_table(wh, "tags", typed_tags_frame(raw["tags"]))
+
+
+def erase_user_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the tables that hold users' rows, then erase users 1 and 2 from all of them."""
+    wh = fresh_warehouse(spark, "erase")
+    load_user_tables(wh, raw_exports(spark, folder))
     return erasure.erase_users(wh, [1, 2], run_id())
 
 
+def find_user_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every table that holds users' rows, then find all rows of users 1 and 2."""
+    wh, raw = fresh_warehouse(spark, "find"), raw_exports(spark, folder)
+    load_user_tables(wh, raw)
+    wh_plan.merge_latest_ratings(wh, loaded_ratings(spark, folder))
+    wh_plan.merge_latest_ratings(wh, loaded_ratings(spark, folder, "ratings_late"))
+    wh_plan.quarantine_ratings(wh, raw["ratings"])
+    return user_rows.find_user_rows(wh, [1, 2])
+
+
 def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Split raw ratings into clean typed rows and quarantined rows with a reason."""
     return wh_plan.quarantine_ratings(fresh_warehouse(spark, "quarantine"), raw_table(spark, folder, "ratings_raw"))

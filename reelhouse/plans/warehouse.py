@@ -21,8 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -47,6 +46,7 @@ from reelhouse.sources.catalog import (
     compute_table_stats,
     create_database,
     overwrite_partitions,
+    read_if_written,
     recorded_partition_stats,
     recorded_table_stats,
     register_external,
@@ -321,19 +321,22 @@ def _log_version(wh: Warehouse, table: str, path: str, buckets: int) -> None:
     row.coalesce(1).write.mode("append").parquet(wh.path(f"_{table}_versions"))
 
 
+def logged_versions(wh: Warehouse, table: str = "current_ratings") -> list[Row]:
+    """Finished versions of the current ratings, newest first: one for each compaction."""
+    log = read_if_written(wh.spark, wh.path(f"_{table}_versions"), _VERSION_SCHEMA)
+    return log.orderBy(F.col("finished_at").desc()).collect() if log else []
+
+
 def _define_current(wh: Warehouse, table: str) -> bool:
     """Define the current ratings over their newest logged version; False if there is none.
 
     Also mends a catalog that lost them, or that a stopped compaction left a version behind.
     """
     spark, rows = wh.spark, wh.name(f"{table}_rows")
-    try:
-        log = spark.read.schema(_VERSION_SCHEMA).parquet(wh.path(f"_{table}_versions"))
-    except AnalysisException:
-        return False
-    newest = log.orderBy(F.col("finished_at").desc()).first()
-    if newest is None:
+    versions = logged_versions(wh, table)
+    if not versions:
         return False
+    newest = versions[0]
     if not spark.catalog.tableExists(rows):
         spark.sql(
             f"CREATE TABLE {rows} (user_id INT, movie_id INT, rating FLOAT, rating_time TIMESTAMP) USING orc "
@@ -382,9 +385,8 @@ def _log_path(wh: Warehouse) -> str:
 
 def finished_steps(wh: Warehouse, build_id: str) -> set[str]:
     """Steps recorded as finished for ``build_id`` (a handful of log rows)."""
-    try:
-        log = wh.spark.read.schema(_LOG_SCHEMA).parquet(_log_path(wh))
-    except AnalysisException:
+    log = read_if_written(wh.spark, _log_path(wh), _LOG_SCHEMA)
+    if log is None:
         return set()
     return {r.step for r in log.where(F.col("build_id") == build_id).select("step").distinct().collect()}
 

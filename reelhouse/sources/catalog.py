@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reelhouse.sources.csv import CSV_READ_OPTIONS
 from reelhouse.sources.raw import text_schema
@@ -35,9 +36,30 @@ def register_external(spark: SparkSession, table: str, path: str, columns: list[
     return spark.catalog.createTable(table, path=path, source="csv", schema=text_schema(columns), **opts)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet rows at ``path``, or None if nothing was ever written there.
+
+    Any other trouble with the path is an error, so that a log that can't be read is never
+    taken for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _writer(df: DataFrame, fmt: str, mode: str, path: str) -> DataFrameWriter:
+    """A writer of ``path``. Tables with users get Bloom filters, by which looking up a few
+    users skips most parts of every ORC file."""
+    writer = df.write.format(fmt).mode(mode).option("path", path)
+    return writer.option("orc.bloom.filter.columns", "user_id") if fmt == "orc" and "user_id" in df.columns else writer
+
+
 def write_table(df: DataFrame, table: str, path: str, fmt: str = "orc", mode: str = "overwrite", **options) -> None:
     """Replace (or append to) a plain columnar table stored at ``path``."""
-    df.write.format(fmt).mode(mode).options(**options).option("path", path).saveAsTable(table)
+    _writer(df, fmt, mode, path).options(**options).saveAsTable(table)
 
 
 def write_bucketed(
@@ -66,13 +88,7 @@ def write_bucketed(
     keys = [key] if isinstance(key, str) else list(key)
     if rebalance:
         df = df.hint("rebalance", *keys)
-    writer = (
-        df.write.format(fmt)
-        .mode(mode)
-        .option("compression", compression)
-        .option("path", path)
-        .bucketBy(buckets, *keys)
-    )
+    writer = _writer(df, fmt, mode, path).option("compression", compression).bucketBy(buckets, *keys)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)
@@ -103,14 +119,7 @@ def write_partitioned(
     adaptive execution split large values across tasks. NULL values go to the default
     partition.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.format(fmt)
-        .mode(mode)
-        .option("path", path)
-        .partitionBy(*partition_by)
-        .saveAsTable(table)
-    )
+    _writer(df.hint("rebalance", *partition_by), fmt, mode, path).partitionBy(*partition_by).saveAsTable(table)
 
 
 @contextmanager
@@ -132,11 +141,28 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     columns = spark.table(table).columns
-    partition_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    partition_cols = partition_keys(spark, table)
     with dynamic_partition_overwrite(spark):
         df.select(*columns).hint("rebalance", *partition_cols).write.insertInto(table, overwrite=True)
 
 
+def empty_partitions(spark: SparkSession, table: str, column: str, values: list[int | None]) -> None:
+    """Remove all rows of some partitions, files included, and forget the partitions.
+
+    An overwrite by rows leaves partitions alone that no row belongs to, so these need one each.
+    """
+    nothing = spark.table(table).drop(column).limit(0)
+    for value in values:
+        partition = f"PARTITION ({column} = {'null' if value is None else value})"
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").collect()
+        # The partition's own location comes first, before the table's.
+        location = next(r.data_type for r in described if r.col_name == "Location")
+        if not location.rstrip("/").rsplit("/", 1)[1].startswith(f"{column}="):
+            raise ValueError(f"{location} is not a folder of one {column}")
+        nothing.write.format(_describe(spark, table)["Provider"]).mode("overwrite").save(location)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+
+
 def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.table(table)
     return df.select(*columns) if columns else df
@@ -152,6 +178,16 @@ def bucket_count(spark: SparkSession, table: str) -> int:
     return int(_describe(spark, table).get("Num Buckets", 0))
 
 
+def bucket_keys(spark: SparkSession, table: str) -> list[str]:
+    """Columns that ``table`` is hash-bucketed on, in order."""
+    return re.findall(r"`([^`]+)`", _describe(spark, table).get("Bucket Columns", ""))
+
+
+def partition_keys(spark: SparkSession, table: str) -> list[str]:
+    """Columns that ``table`` is partitioned by."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def _describe(spark: SparkSession, table: str) -> dict[str, str]:
     return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
 

@@ -26,7 +26,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from hashlib import sha256
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,7 +39,7 @@ from reelhouse.plans.loading import (
     load_tags_frame,
     with_rating_year,
 )
-from reelhouse.sources.catalog import table_location
+from reelhouse.sources.catalog import read_if_written, table_location
 from reelhouse.sources.raw import RAW_COLUMNS, text_schema
 
 #: Input that one micro-batch takes by default.
@@ -193,11 +192,8 @@ class Changelog:
 
     def _newest_snapshot(self, spark: SparkSession) -> int | None:
         """Newest batch with a finished snapshot, from the log that is written after each."""
-        try:
-            finished = spark.read.schema("upto long").parquet(f"{self.snapshots}_finished")
-        except AnalysisException:
-            return None
-        return finished.agg(F.max("upto")).first()[0]
+        finished = read_if_written(spark, f"{self.snapshots}_finished", "upto long")
+        return finished.agg(F.max("upto")).first()[0] if finished else None
 
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """The newest row of every group: its current value."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import scale_dir
 from reelhouse import jobs
-from reelhouse.plans import analytics, erasure
+from reelhouse.plans import analytics, erasure, user_rows
 from reelhouse.plans import warehouse as wp
 from reelhouse.plans.loading import load_ratings_frame, typed_tags_frame
 from reelhouse.session import database_name
@@ -317,13 +317,13 @@ def test_erased_users_leave_every_file_and_do_not_come_back(spark, wh, monkeypat
     tags = typed_tags_frame(wh.table("tags_raw"), "userId", "movieId", time="timestamp")
     wp.load_table(wh, "tags", tags)
     users = [r[0] for r in wh.table("ratings_analytics").where("user_id IS NOT NULL").groupBy("user_id").count().orderBy("count").tail(2)]
-    before = {t: wh.table(t).where(~erasure._belongs(t, users)).collect() for t in erasure.USER_TABLES}
+    before = {t: wh.table(t).where(~erasure._theirs(wh.table(t), users)).collect() for t in user_rows.user_tables(wh)}
 
     def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(wp, "write_bucketed", stop)
+        patch.setattr(erasure, "write_bucketed", stop)
         with pytest.raises(InterruptedError):
             erasure.erase_users(wh, users, "first")
     report = {r.table_name: r for r in erasure.erase_users(wh, users, "first").collect()}
