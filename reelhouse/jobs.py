@@ -10,8 +10,9 @@ runnable forms are at the end of this module.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.plans import analytics, erasure, quality, recommend, similar, sketches, user_rows
+from reelhouse.plans import affinity, analytics, clustering, delivery, erasure, quality, recommend, similar, sketches, timelines, title_summary, user_rows
 from reelhouse.plans import warehouse as wh_plan
 from reelhouse.plans.loading import load_links_frame, load_movies_frame, load_ratings_frame, load_tags_frame, typed_tags_frame
 from reelhouse.session import database_name, run_dir, run_id, shared_dir, utc_session
@@ -435,6 +436,47 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plan.warehouse_build(wh, raw_exports(spark, folder), build_id=run_id())
 
 
+def refresh_title_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored title figures after the late delivery came in and users 1 and 2 went."""
+    wh, movies = fresh_warehouse(spark, "titles"), loaded_movies(spark, folder)
+    ratings, late = loaded_ratings(spark, folder), loaded_ratings(spark, folder, "ratings_late")
+    title_summary.change_title_summary(wh, movies, ratings, "first load")
+    title_summary.change_title_summary(wh, movies, late, "late delivery")
+    gone = ratings.unionAll(late).where(F.col("user_id").isin(1, 2))
+    return title_summary.change_title_summary(wh, movies, gone, "erasure", removed=True)
+
+
+def take_in_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings that the late delivery adds to both loaded ratings tables."""
+    wh = fresh_warehouse(spark, "delivery")
+    wh_plan.load_ratings(wh, loaded_ratings(spark, folder))
+    wh_plan.load_ratings_by_year(wh, wh.table("ratings_analytics"))
+    return delivery.take_in(wh, raw_table(spark, folder, "ratings_late"), "late")
+
+
+def reconcile_rating_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings that only one of the two tables got, as the late delivery was appended to one alone."""
+    wh = fresh_warehouse(spark, "reconcile")
+    wh_plan.load_ratings(wh, loaded_ratings(spark, folder))
+    wh_plan.load_ratings_by_year(wh, wh.table("ratings_analytics"))
+    wh_plan.append_ratings(wh, loaded_ratings(spark, folder, "ratings_late"))
+    return delivery.differing_ratings(wh)
+
+
+def ratings_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating with the time in which it was current, late ratings included."""
+    wh = fresh_warehouse(spark, "history")
+    timelines.extend_history(wh, loaded_ratings(spark, folder))
+    return timelines.extend_history(wh, loaded_ratings(spark, folder, "ratings_late"))
+
+
+def cluster_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded ratings, stored a second time for lookups by user and by movie alike."""
+    wh = fresh_warehouse(spark, "clustered")
+    wh_plan.load_ratings(wh, loaded_ratings(spark, folder))
+    return clustering.cluster_ratings(wh, wh.table("ratings_analytics"), files=4 * spark.sparkContext.defaultParallelism)
+
+
 # ------------------------------------------------------------------- recommendations
 
 
@@ -457,6 +499,18 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_movies(quality.clean_ratings(classified))
 
 
+def liked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """All sets of movies that at least one in twenty users like together."""
+    classified = quality.classify_ratings(raw_table(spark, folder, "ratings_raw"))
+    return affinity.liked_together(quality.clean_ratings(classified))
+
+
+def movie_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Standing of every rated movie in the graph of similar movies."""
+    clean = quality.clean_ratings(quality.classify_ratings(raw_table(spark, folder, "ratings_raw")))
+    return affinity.movie_influence(clean.select("movie_id").distinct(), similar.similar_movies(clean))
+
+
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of catalogue movies, overall and per genre, that the model recommends to anyone."""
     shared_dir(spark)
@@ -468,6 +522,32 @@ def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- rating profiles
 
 
+def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's rating sittings, parted by 30 idle minutes."""
+    return timelines.rating_sessions(loaded_ratings(spark, folder))
+
+
+def rating_before_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tag with what the user had last rated the movie before."""
+    tags = typed_tags_frame(raw_table(spark, folder, "tags_raw"))
+    return timelines.rating_before_tag(tags, loaded_ratings(spark, folder))
+
+
+def genre_drift_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort and genre: mean rating in the cohort's first and latest year."""
+    return analytics.genre_drift_by_cohort(loaded_movies(spark, folder), loaded_ratings(spark, folder))
+
+
+def rating_by_movie_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating count and mean by the age of the movie when it was rated."""
+    return analytics.rating_by_movie_age(loaded_movies(spark, folder), loaded_ratings(spark, folder))
+
+
+def ratings_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating counts and means by genre, year and star value with all subtotals."""
+    return analytics.ratings_cube(loaded_movies(spark, folder), loaded_ratings(spark, folder))
+
+
 def user_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: whether ratings grew harsher or kinder from the first year to the latest."""
     return analytics.user_rating_drift(loaded_ratings(spark, folder))

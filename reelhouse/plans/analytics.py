@@ -12,7 +12,7 @@ Each ``*_SQL`` constant states the same result in portable SQL over the raw tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import round_half_up
@@ -271,6 +271,46 @@ FROM lr r JOIN dg ON r.movie_id = dg.movie_id
 WHERE r.rating_time IS NOT NULL GROUP BY 1, 2"""
 
 
+def ratings_cube(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rating counts and means by genre, UTC year and star value, with all subtotals.
+
+    A column that a row totals over is NULL and has its flag set (``all_genres``, ``all_years``,
+    ``all_ratings``); a NULL without the flag is a group of its own. A rating counts once for each distinct
+    genre of its movie, and once in totals over genres. Ratings are counted per movie first; each
+    such count then goes to its genres and to the total in one pass.
+    """
+    counted = ratings.groupBy("movie_id", year_of("rating_time").alias("rating_year"), "rating").agg(F.count("*").alias("n"))
+    genres = _distinct_genres_per_movie(movies).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    total = F.array(F.lit(None).cast("string"))
+    spread = F.posexplode(F.concat(total, F.coalesce("genres", F.array().cast("array<string>")))).alias("place", "genre")
+    each = counted.join(genres, "movie_id", "left").select("rating_year", "rating", "n", spread)
+    each = each.withColumn("all_genres", F.col("place") == 0).withColumn("stars", F.col("rating").cast("double") * F.col("n"))
+    group, valued = ["genre", "all_genres"], F.when(F.col("stars").isNotNull(), F.col("n"))
+    sets = [[*group, "rating_year", "rating"], [*group, "rating_year"], [*group, "rating"], group]
+    return (
+        each.groupingSets([[F.col(c) for c in cols] for cols in sets], *group, "rating_year", "rating")
+        .agg(
+            (F.grouping("rating_year") == 1).alias("all_years"),
+            (F.grouping("rating") == 1).alias("all_ratings"),
+            F.sum("n").alias("num_ratings"),
+            F.try_divide(F.sum("stars"), F.sum(valued)).alias("avg_rating"),
+        )
+        .select("genre", "rating_year", "rating", "all_genres", "all_years", "all_ratings", "num_ratings", "avg_rating")
+    )
+
+
+RATINGS_CUBE_SQL = WITH_GENRES + """,
+dg AS (SELECT DISTINCT movie_id, genre FROM mg WHERE movie_id IS NOT NULL),
+each_rating AS (
+  SELECT dg.genre, false AS all_genres, r.rating_time, r.rating FROM lr r JOIN dg ON r.movie_id = dg.movie_id
+  UNION ALL SELECT NULL, true, rating_time, rating FROM lr),
+yearly AS (SELECT genre, all_genres, year(rating_time)::INTEGER AS rating_year, rating FROM each_rating)
+SELECT genre, rating_year, rating, all_genres, grouping(rating_year) = 1 AS all_years, grouping(rating) = 1 AS all_ratings,
+       count(*) AS num_ratings, avg(rating) AS avg_rating
+FROM yearly GROUP BY GROUPING SETS ((genre, all_genres, rating_year, rating), (genre, all_genres, rating_year),
+                                    (genre, all_genres, rating), (genre, all_genres))"""
+
+
 def genre_cooccurrence(movies: DataFrame) -> DataFrame:
     """How many catalogue rows list each unordered pair of distinct genre tokens."""
     return count_by(token_pairs(movies.where(F.col("genres").isNotNull()), "genres"), ["genre_a", "genre_b"], "num_movies")
@@ -601,6 +641,59 @@ SELECT cohort_year, rating_year, count(*) AS active_users, sum(n)::BIGINT AS num
 FROM c GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
+def genre_drift_by_cohort(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per cohort (UTC year of a user's first rating) and genre token: the mean rating in the
+    cohort's first year and in the latest year in which anyone of it rated, and the change.
+
+    Means cover ratings with a value, each once per distinct genre of its movie, and are NULL
+    where there are none. Only the two years' ratings meet the catalogue, summed per movie.
+    """
+    dated = ratings.where("user_id IS NOT NULL AND rating_time IS NOT NULL").withColumn("rating_year", year_of("rating_time"))
+    users = dated.groupBy("user_id").agg(F.min("rating_year").alias("cohort_year"), F.max("rating_year").alias("latest"))
+    cohorts = users.groupBy("cohort_year").agg(F.max("latest").alias("last_year"))
+    placed = dated.join(users.select("user_id", "cohort_year"), "user_id").join(cohorts, "cohort_year")
+    ends = placed.where(F.col("rating_year").isin(F.col("cohort_year"), F.col("last_year")))
+    sums = inner_join(_rated_movies(ends, ("cohort_year", "last_year", "rating_year")), _distinct_genres_per_movie(movies), "movie_id")
+
+    def mean_in(year: str) -> Column:
+        there = F.col("rating_year") == F.col(year)
+        return F.try_divide(F.sum(F.when(there, F.col("rating_sum"))), F.sum(F.when(there, F.col("rating_cnt"))))
+
+    means = sums.groupBy("cohort_year", "genre", "last_year").agg(mean_in("cohort_year").alias("first_avg"), mean_in("last_year").alias("last_avg"))
+    return means.where("first_avg IS NOT NULL OR last_avg IS NOT NULL").withColumn("avg_change", F.col("last_avg") - F.col("first_avg"))
+
+
+GENRE_DRIFT_BY_COHORT_SQL = WITH_GENRES + """,
+dg AS (SELECT DISTINCT movie_id, genre FROM mg WHERE movie_id IS NOT NULL),
+d AS (SELECT *, year(rating_time)::INTEGER AS y, min(year(rating_time)::INTEGER) OVER (PARTITION BY user_id) AS cohort_year
+      FROM lr WHERE user_id IS NOT NULL AND rating_time IS NOT NULL),
+c AS (SELECT *, max(y) OVER (PARTITION BY cohort_year) AS last_year FROM d)
+SELECT cohort_year, genre, last_year, avg(rating) FILTER (y = cohort_year) AS first_avg,
+       avg(rating) FILTER (y = last_year) AS last_avg, last_avg - first_avg AS avg_change
+FROM c JOIN dg ON c.movie_id = dg.movie_id WHERE rating IS NOT NULL AND y IN (cohort_year, last_year) GROUP BY 1, 2, 3"""
+
+
+def rating_by_movie_age(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rating rows and their mean by the movie's age in the UTC year of the rating.
+
+    A movie came out in the year in parentheses at the end of its title, the earliest if its rows differ.
+    The age is NULL without that year or a rating time. Every rating counts in one row.
+    """
+    year = F.regexp_extract("title", r"\(([0-9]{4})\)\s*\z", 1)
+    released = movies.groupBy("movie_id").agg(F.min(F.when(year != "", year).cast("int")).alias("release_year"))
+    counted = rating_sums_by(ratings.withColumn("rating_year", year_of("rating_time")), ["movie_id", "rating_year"])
+    aged = counted.join(released, "movie_id", "left").withColumn("movie_age", F.col("rating_year") - F.col("release_year"))
+    return add_rating_sums(aged, ["movie_age"]).select("movie_age", F.col("row_cnt").alias("num_ratings"), mean_of_sums().alias("avg_rating"))
+
+
+RATING_BY_MOVIE_AGE_SQL = WITH_BOTH + """,
+released AS (
+  SELECT movie_id, min(nullif(regexp_extract(title, '\\(([0-9]{4})\\)\\s*$', 1), '')::INTEGER) AS y
+  FROM lm WHERE movie_id IS NOT NULL GROUP BY 1)
+SELECT (year(r.rating_time) - m.y)::INTEGER AS movie_age, count(*) AS num_ratings, avg(r.rating) AS avg_rating
+FROM lr r LEFT JOIN released m ON r.movie_id = m.movie_id GROUP BY 1"""
+
+
 def genre_share_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per UTC rating year and genre token: rating rows given to movies listing the
     genre (once per distinct genre of the movie), the year's dated rating rows, and the

@@ -42,9 +42,11 @@ def _touched(wh: Warehouse, table: str, users: list[int]) -> tuple[DataFrame, li
     rows, keys = wh.table(table), partition_keys(wh.spark, wh.name(table))
     if not keys:
         return rows, []
-    (key,) = keys
-    values = [r[0] for r in rows.where(belongs_to(rows, users)).select(key).distinct().collect()]
-    return rows.where(F.col(key).isin([v for v in values if v is not None]) | (F.col(key).isNull() if None in values else F.lit(False))), values
+    key = F.col(keys[0])
+    values = [r[0] for r in rows.where(belongs_to(rows, users)).select(key.cast("string")).distinct().collect()]
+    # The plain column, so that other partitions' files are not even opened.
+    named = key.isin([v for v in values if v is not None])
+    return rows.where(named | key.isNull() if None in values else named), values
 
 
 def _rewrite(wh: Warehouse, table: str, rows: DataFrame, partitions: list) -> None:
@@ -58,7 +60,7 @@ def _rewrite(wh: Warehouse, table: str, rows: DataFrame, partitions: list) -> No
         write_bucketed(rows, name, table_location(spark, name), keys, bucket_count(spark, name))
     elif keys := partition_keys(spark, name):
         overwrite_partitions(rows, name)
-        left = {r[0] for r in rows.select(*keys).distinct().collect()}
+        left = {r[0] for r in rows.select(F.col(keys[0]).cast("string")).distinct().collect()}
         empty_partitions(spark, name, keys[0], [v for v in partitions if v not in left])
         compute_partition_stats(spark, name, keys)
     else:
@@ -105,7 +107,7 @@ def erase_users(wh: Warehouse, users: Iterable[int], name: str) -> DataFrame:
             if f"copy {table}" not in done:
                 rows, partitions = _touched(wh, stored, users)
                 rows.where(~_theirs(rows, users)).write.mode("overwrite").parquet(copy)
-                touched = spark.createDataFrame([(v,) for v in partitions], "value int")
+                touched = spark.createDataFrame([(v,) for v in partitions], "value string")
                 touched.coalesce(1).write.mode("overwrite").parquet(f"{copy}_partitions")
                 finish(f"copy {table}")
             _rewrite(wh, stored, spark.read.parquet(copy), [r.value for r in spark.read.parquet(f"{copy}_partitions").collect()])

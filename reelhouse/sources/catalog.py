@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import re
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.sources.csv import CSV_READ_OPTIONS
 from reelhouse.sources.raw import text_schema
 
+#: Folder name of the partition of rows without a value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STATS = re.compile(r"(\d+) bytes(?:, (\d+) rows)?")
 
 
@@ -146,14 +150,17 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         df.select(*columns).hint("rebalance", *partition_cols).write.insertInto(table, overwrite=True)
 
 
-def empty_partitions(spark: SparkSession, table: str, column: str, values: list[int | None]) -> None:
+def empty_partitions(spark: SparkSession, table: str, column: str, values: list[str | None]) -> None:
     """Remove all rows of some partitions, files included, and forget the partitions.
 
     An overwrite by rows leaves partitions alone that no row belongs to, so these need one each.
     """
     nothing = spark.table(table).drop(column).limit(0)
+    known = {unquote(r[0].partition("=")[2]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for value in values:
-        partition = f"PARTITION ({column} = {'null' if value is None else value})"
+        if (_NULL_PARTITION if value is None else value) not in known:
+            continue
+        partition = f"PARTITION ({column} = {'null' if value is None else repr(value)})"
         described = spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").collect()
         # The partition's own location comes first, before the table's.
         location = next(r.data_type for r in described if r.col_name == "Location")
@@ -163,6 +170,28 @@ def empty_partitions(spark: SparkSession, table: str, column: str, values: list[
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
 
 
+def append_once(rows: DataFrame, table: str, key: str, mark: str, again: bool) -> None:
+    """Append ``rows`` to a catalog table in files whose names start with ``mark``.
+
+    ``again`` tells that an earlier run may have stopped while it appended the same rows. Those
+    that its files already hold are then left out, row for row.
+    """
+    spark, columns = rows.sparkSession, rows.sparkSession.table(table).columns
+    rows = rows.select(*columns)
+    if again:
+        stored = spark.read.schema(spark.table(table).schema).orc(table_location(spark, table))
+        held = stored.where(F.col("_metadata.file_name").startswith(mark)).select(*columns)
+        if not held.isEmpty():
+            if partition_keys(spark, table):
+                spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            rows = rows.exceptAll(held)
+    spark.conf.set("mapreduce.output.basename", mark)
+    try:
+        rows.hint("rebalance", key).write.insertInto(table)
+    finally:
+        spark.conf.unset("mapreduce.output.basename")
+
+
 def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.table(table)
     return df.select(*columns) if columns else df
@@ -236,7 +265,7 @@ def recorded_partition_stats(spark: SparkSession, table: str) -> list[tuple[dict
         values = {}
         for part in spec.split("/"):
             name, _, value = part.partition("=")
-            values[name] = None if value == "__HIVE_DEFAULT_PARTITION__" else value
+            values[name] = None if value == _NULL_PARTITION else value
         predicate = ", ".join(f"{k} = {'null' if v is None else repr(v)}" for k, v in values.items())
         size, rows = 0, None
         for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({predicate})").collect():

@@ -5,7 +5,7 @@ union, so each result is stated as the batch statement over both deliveries.
 """
 
 from reelhouse.plans import analytics, quality
-from reelhouse.plans.loading import LOADED_RATINGS_SQL
+from reelhouse.plans.loading import LOADED_RATINGS_SQL, TYPED_TAGS_SQL
 
 BOTH_DELIVERIES = "(SELECT * FROM ratings_raw UNION ALL SELECT * FROM ratings_late) AS both_deliveries"
 
@@ -33,3 +33,9 @@ STREAMED_MONTHLY_COUNTS_SQL = over_both_deliveries(
 STREAMED_MOVIE_COUNTS_SQL = over_both_deliveries(analytics.MOVIE_RATING_SUMMARY_SQL)
 STREAMED_TOP_RATED_TITLES_SQL = over_both_deliveries(analytics.TOP_RATED_TITLES_SQL)
 STREAMED_QUARANTINE_SQL = over_both_deliveries(quality.QUARANTINE_BAD_RATINGS_SQL)
+STREAMED_TAGS_WITH_RATINGS_SQL = f"""WITH {LOADED_RATINGS_SQL}, typed_tags AS ({TYPED_TAGS_SQL}),
+days AS (
+  SELECT movie_id, rating_time::DATE AS day, count(*) AS num_ratings, avg(rating) AS avg_rating
+  FROM lr WHERE rating_time IS NOT NULL GROUP BY ALL)
+SELECT t.user_id, t.movie_id, t.tag, t.tag_time, d.num_ratings, d.avg_rating
+FROM typed_tags t JOIN days d ON t.movie_id = d.movie_id AND t.tag_time::DATE = d.day"""

@@ -135,3 +135,10 @@ def stream_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = _run(spark, "tags")
     streams.stream_tag_usage(spark, deliveries(folder, ["tags_raw"]), f"{root}/state", f"{root}/_checkpoint")
     return streams.current_tag_usage(spark, f"{root}/state")
+
+
+def stream_tags_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed tags joined to the ratings that their movie got on the same day."""
+    root = _run(spark, "tags_beside_ratings")
+    streams.stream_tags_beside_ratings(spark, deliveries(folder, ["tags_raw"]), deliveries(folder, ["ratings_raw"]), root, f"{root}/_checkpoint")
+    return streams.tags_with_ratings(spark, root)

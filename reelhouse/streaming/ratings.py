@@ -37,9 +37,10 @@ from reelhouse.plans.loading import (
     RATINGS_COLUMNS,
     load_ratings_frame,
     load_tags_frame,
+    typed_tags_frame,
     with_rating_year,
 )
-from reelhouse.sources.catalog import read_if_written, table_location
+from reelhouse.sources.catalog import append_once, compute_partition_stats, compute_table_stats, partition_keys, read_if_written
 from reelhouse.sources.raw import RAW_COLUMNS, text_schema
 
 #: Input that one micro-batch takes by default.
@@ -106,25 +107,6 @@ def stream_ratings_into_years(spark: SparkSession, source: str, sink: str, check
     return start(writer, every, table)
 
 
-def _add_once(rows: DataFrame, table: str, key: str, mark: str, again: bool) -> None:
-    """Append ``rows`` to a catalog table in files whose names start with ``mark``.
-
-    ``again`` tells that an earlier run may have stopped while it appended the same rows. Those
-    that its files already hold are then left out, row for row.
-    """
-    spark, columns = rows.sparkSession, rows.sparkSession.table(table).columns
-    rows = rows.select(*columns)
-    if again:
-        stored = spark.read.schema(spark.table(table).schema).orc(table_location(spark, table))
-        held = stored.where(F.col("_metadata.file_name").startswith(mark)).select(*columns)
-        if not held.isEmpty():
-            if spark.catalog.listColumns(table)[-1].isPartition:
-                spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-            rows = rows.exceptAll(held)
-    spark.conf.set("mapreduce.output.basename", mark)
-    rows.hint("rebalance", key).write.insertInto(table)
-
-
 def stream_into_warehouse(
     spark: SparkSession,
     source: str,
@@ -138,7 +120,8 @@ def stream_into_warehouse(
 
     Both keep their layout, and no earlier file changes. Files are named after the stream's
     checkpoint and batch, so the first batch after a restart finds what a stopped run had
-    already added to either table and adds only the rest.
+    already added to either table and adds only the rest. Adding rows makes recorded row counts void:
+    they are computed anew once the stream has caught up, but not while it keeps running.
     """
     stream, started = sha256(checkpoint.encode()).hexdigest()[:12], []
 
@@ -147,13 +130,18 @@ def stream_into_warehouse(
         mark, again = f"{stream}-{batch_id}-", not started
         started.append(batch_id)
         for table, key in ((ratings, "movie_id"), (ratings_by_year, "rating_year")):
-            _add_once(typed, table, key, mark, again)
+            append_once(typed, table, key, mark, again)
             # A batch runs in a session of its own; the caller's would go on with its old list of files.
             spark.catalog.refreshTable(table)
         typed.unpersist()
 
     arriving = raw_stream(spark, source, "ratings_late", bytes_per_trigger)
-    return start(arriving.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), every)
+    query = start(arriving.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), every)
+    if every is None:
+        for table in (ratings, ratings_by_year):
+            compute_table_stats(spark, table)
+        compute_partition_stats(spark, ratings_by_year, partition_keys(spark, ratings_by_year))
+    return query
 
 
 def rows_per_year(spark: SparkSession, ratings: str, ratings_by_year: str) -> DataFrame:
@@ -333,6 +321,34 @@ def stream_tag_usage(
     return [rows, distinct]
 
 
+def stream_tags_beside_ratings(
+    spark: SparkSession, tags: str, ratings: str, root: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES, every: str | None = None
+) -> list[StreamingQuery]:
+    """Take in arriving tags and the ratings that movies get per day, for :func:`tags_with_ratings`.
+
+    Rows may arrive years late, so neither side can ever be forgotten. What is kept of the
+    ratings is therefore one row per movie and UTC day, however many they are, and tags are
+    stored as they come; neither waits for the other in memory.
+    """
+    typed = typed_tags_frame(raw_stream(spark, tags, "tags_raw", bytes_per_trigger))
+    stored = typed.writeStream.format("orc").option("path", f"{root}/tags").option("checkpointLocation", f"{checkpoint}/tags")
+    rated = load_ratings_frame(raw_stream(spark, ratings, bytes_per_trigger=bytes_per_trigger)).where("movie_id IS NOT NULL AND rating_time IS NOT NULL")
+    keys = [F.col("movie_id"), F.to_date("rating_time").alias("day")]
+    counted = stream_aggregate(rated, keys, rating_sum_columns(), Changelog(f"{root}/ratings"), f"{checkpoint}/ratings", every)
+    return [start(stored.outputMode("append"), every), counted]
+
+
+def tags_with_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every tag so far whose movie was rated on the day of the tag, by whomever and whenever that day.
+
+    Returns ``user_id, movie_id, tag, tag_time, num_ratings, avg_rating`` over the ratings so far.
+    """
+    days = Changelog(f"{root}/ratings").latest(spark, ["movie_id", "day"])
+    mean = F.try_divide(F.col("rating_sum"), F.col("rating_cnt").cast("double"))
+    joined = read_sink(spark, f"{root}/tags").withColumn("day", F.to_date("tag_time")).join(days, ["movie_id", "day"])
+    return joined.select("user_id", "movie_id", "tag", "tag_time", F.col("row_cnt").alias("num_ratings"), mean.alias("avg_rating"))
+
+
 def current_tag_usage(spark: SparkSession, root: str) -> DataFrame:
     """Current (tag, num_rows, num_movies, num_users), most used first."""
     rows = Changelog(f"{root}/rows").latest(spark, ["tag"])

@@ -79,3 +79,17 @@ def spark_rows(df):
 
 def duck_rows(con, sql):
     return [tuple(r) for r in con.execute(sql).fetchall()]
+
+
+def scanned_files(df) -> int:
+    """Files that the scans of ``df`` read, once it has run."""
+
+    def leaves(plan):
+        inner = {"AdaptiveSparkPlanExec": "finalPhysicalPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}
+        if name := inner.get(plan.getClass().getSimpleName()):
+            return leaves(getattr(plan, name)())
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        return [leaf for child in below for leaf in leaves(child)] or [plan]
+
+    scans = [p for p in leaves(df._jdf.queryExecution().executedPlan()) if p.metrics().contains("numFiles")]
+    return sum(p.metrics().apply("numFiles").value() for p in scans)

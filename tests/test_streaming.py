@@ -216,7 +216,7 @@ def test_warehouse_stream_stopped_within_a_table_adds_every_row_once(spark, land
     warehouse.load_ratings_by_year(wh, wh.table("ratings_analytics"))
     tables = [wh.name("ratings_analytics"), wh.name("ratings_partitioned")]
     before = set(spark.table(tables[0]).inputFiles())
-    src, add, calls = f"{landing}/in", streams._add_once, []
+    src, add, calls = f"{landing}/in", streams.append_once, []
     deliver(folder, "ratings_late", src, "a", 0, 40)
     deliver(folder, "ratings_late", src, "b", 40)
 
@@ -229,7 +229,7 @@ def test_warehouse_stream_stopped_within_a_table_adds_every_row_once(spark, land
         add(rows, *args)
 
     with monkeypatch.context() as patch:
-        patch.setattr(streams, "_add_once", add_part)
+        patch.setattr(streams, "append_once", add_part)
         with pytest.raises(StreamingQueryException):
             streams.stream_into_warehouse(spark, src, *tables, f"{landing}/cp", bytes_per_trigger=1)
     for _ in range(2):

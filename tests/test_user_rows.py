@@ -11,7 +11,7 @@ import pytest
 from pyarrow import orc
 from pyspark.sql import functions as F
 
-from conftest import duck_for, duck_rows, normalise, scale_dir, spark_rows
+from conftest import duck_for, duck_rows, normalise, scale_dir, scanned_files, spark_rows
 from reelhouse import jobs
 from reelhouse.plans import erasure, user_rows
 from reelhouse.plans import warehouse as wp
@@ -61,19 +61,10 @@ def test_rows_of_a_user_in_every_table(spark, wh):
     assert {r[0]: r[2] for r in files}["ratings_partitioned"] == 3
 
 
-def leaves(plan):
-    if plan.children().isEmpty():
-        name = plan.getClass().getSimpleName()
-        inner = {"AdaptiveSparkPlanExec": "finalPhysicalPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}.get(name)
-        return leaves(getattr(plan, inner)()) if inner else [plan]
-    return [leaf for i in range(plan.children().size()) for leaf in leaves(plan.children().apply(i))]
-
-
 def test_only_listed_files_are_read(spark, wh):
     found = user_rows.find_user_rows(wh, [7]).where("table_name = 'ratings_partitioned'")
     found.collect()
-    scans = [p for p in leaves(found._jdf.queryExecution().executedPlan()) if p.metrics().contains("numFiles")]
-    assert sum(p.metrics().apply("numFiles").value() for p in scans) == 3 < len(wh.table("ratings_partitioned").inputFiles())
+    assert scanned_files(found) == 3 < len(wh.table("ratings_partitioned").inputFiles())
 
 
 def users_in_files(wh):
