@@ -11,7 +11,9 @@ under it.
 Classes that share a posting meet in the group of the posting's most typical class.
 There, signatures are merged in two parts, skipping whoever can't reach ``T`` after the
 first, and what remains is compared on full shingle sets. Members already connected are not
-compared again, so a group of thousands of copies costs one comparison each.
+compared again, so a group of thousands of copies costs one comparison each. A group too large for one
+task is dealt to blocks, each of which meets the leader alone; only members that don't link with it then
+meet the others.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import Forest, connected_components, settled, sure_matches
@@ -30,7 +32,8 @@ WORDS = 5
 #: Documents link when 100 * common shingles >= PERCENT * all their shingles.
 PERCENT = 85
 COORDINATES = 32
-MATCHES = sure_matches(COORDINATES, PERCENT / 100, 2e-5)
+#: Chance of missing a link of documents that are just similar enough.
+MISS = 2e-5
 #: Shingles that one block of a group may hold; larger groups are compared block by block.
 BLOCK_SHINGLES = 2_000_000
 
@@ -73,13 +76,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _groups(classes: DataFrame) -> DataFrame:
+def _groups(classes: DataFrame, matches: int) -> DataFrame:
     """``(leader, doc)``: classes that may link share at least one leader."""
     pair = ["c", "value"]
     posted = classes.select("doc", F.posexplode("signature").alias(*pair))
     common = posted.groupBy(*pair).agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("doc")
-    places = COORDINATES - MATCHES + 1
+    places = COORDINATES - matches + 1
     rare = (
         posted.join(common, pair)
         .withColumn("held", F.count("*").over(own))
@@ -92,51 +95,43 @@ def _groups(classes: DataFrame) -> DataFrame:
     return members
 
 
-def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Split large groups: ``(leader, i, j, doc, block)``, one task for each ``(leader, i, j)``.
-
-    Every two blocks of a group meet in one task, and the leader is in all of them.
-    """
+def _dealt(members: DataFrame, sizes: DataFrame, block: str) -> DataFrame:
+    """``members`` (``leader, doc``) with their number among the group's blocks and the number of ``<block>s``."""
     sized = members.join(sizes, "doc")
-    blocks = sized.groupBy("leader").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n")
-    )
-    dealt = sized.join(blocks.where("n > 1"), "leader").withColumn("block", F.pmod(F.hash("doc"), "blocks"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    meets = F.transform(every, lambda j: F.struct(F.least("block", j).alias("i"), F.greatest("block", j).alias("j")))
-    leads = F.flatten(
-        F.transform(every, lambda i: F.transform(F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("i"), j.alias("j"))))
-    )
-    tasks = F.explode(F.when(F.col("doc") == F.col("leader"), leads).otherwise(meets)).alias("task")
-    return dealt.select("leader", "doc", "block", tasks).select("leader", "task.i", "task.j", "doc", "block")
+    blocks = sized.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias(f"{block}s"))
+    return sized.join(blocks, "leader").withColumn(block, F.pmod(F.hash("doc"), f"{block}s")).drop("n_shingles")
 
 
-def _link(group: pa.Table) -> pa.Table:
-    """Links that connect the similar documents of one group, tested on full shingle sets."""
-    leader, docs, block = group["leader"][0].as_py(), group["doc"].to_numpy(), group["block"].to_numpy()
-    across = group["i"][0].as_py() != group["j"][0].as_py()
-    order = np.lexsort((docs, docs != leader))
-    docs, block, texts = docs[order], block[order], group["text"].take(pa.array(order))
+def _every(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def _link(group: pa.Table, percent: int, matches: int) -> pa.Table:
+    """Links of one task's seekers with all its documents, tested on full shingle sets.
+
+    A document that links lead to already is not compared again.
+    """
+    leader, docs, seek = group["leader"][0].as_py(), group["doc"].to_numpy(), group["seek"].to_numpy()
+    order = np.lexsort((docs, ~seek, docs != leader))
+    docs, texts = docs[order], group["text"].take(pa.array(order))
     sets = [shingles(text.as_py()) for text in texts]
     size, signed = np.array([len(x) for x in sets]), np.array([signature(x) for x in sets])
     ids, flat = np.unique(np.concatenate(sets), return_inverse=True)
     sets, marked = np.split(flat, np.cumsum(size)[:-1]), np.zeros(len(ids), bool)
     forest, half, links = Forest(len(docs)), COORDINATES // 2, []
-    for x in range(len(docs) - 1):
+    for x in range(min(int(seek.sum()), len(docs) - 1)):
         rest = slice(x + 1, None)
-        able = (signed[rest, :half] == signed[x, :half]).sum(axis=1) >= MATCHES - half
-        able &= (100 * np.minimum(size[rest], size[x]) >= PERCENT * np.maximum(size[rest], size[x]))
-        if across and x:
-            able &= block[rest] != block[x]
+        able = (signed[rest, :half] == signed[x, :half]).sum(axis=1) >= matches - half
+        able &= (100 * np.minimum(size[rest], size[x]) >= percent * np.maximum(size[rest], size[x]))
         near = np.flatnonzero(able) + x + 1
-        near = near[(signed[near] == signed[x]).sum(axis=1) >= MATCHES]
+        near = near[(signed[near] == signed[x]).sum(axis=1) >= matches]
         if not len(near):
             continue
         marked[sets[x]] = True
         for y in near.tolist():
             if forest.root(x) != forest.root(y):
                 both = int(np.count_nonzero(marked[sets[y]]))
-                if 100 * both >= PERCENT * (size[x] + size[y] - both):
+                if 100 * both >= percent * (size[x] + size[y] - both):
                     forest.tie(x, y)
                     links.append((docs[x], docs[y]))
         marked[sets[x]] = False
@@ -144,9 +139,33 @@ def _link(group: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _links(members: DataFrame, sizes: DataFrame, texts: DataFrame, percent: int, matches: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the similar members of each group."""
+
+    def compare(tasks: DataFrame) -> DataFrame:
+        found = tasks.join(texts, "doc").groupBy("leader", "i", "j").applyInArrow(lambda group: _link(group, percent, matches), "a long, b long")
+        return settled(found)
+
+    dealt = _dealt(members, sizes, "block")
+    leads = F.col("doc") == F.col("leader")
+    at = F.explode(F.when(leads, _every("blocks")).otherwise(F.array("block"))).alias("j")
+    first = compare(dealt.select("leader", "doc", F.lit(0).alias("i"), at, (leads | (F.col("blocks") == 1)).alias("seek")))
+
+    large = dealt.where((F.col("blocks") > 1) & ~leads)
+    known = first.select(F.col("a").alias("leader"), F.col("b").alias("doc"))
+    left = _dealt(large.select("leader", "doc").join(known, ["leader", "doc"], "left_anti"), sizes, "part")
+    parts = left.select("leader", "parts").distinct()
+    blocks = large.select("leader", "blocks").distinct()
+    seekers = left.join(blocks, "leader").select("leader", F.col("part").alias("i"), F.explode(_every("blocks")).alias("j"), "doc", F.lit(True).alias("seek"))
+    others = large.join(parts, "leader").select("leader", F.explode(_every("parts")).alias("i"), F.col("block").alias("j"), "doc", F.lit(False))
+    return first.unionAll(compare(seekers.unionAll(others).groupBy("leader", "i", "j", "doc").agg(F.max("seek").alias("seek"))))
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups of near-duplicate documents, one row per row of ``docs``.
 
+    Documents link when they share at least ``percent`` of all their distinct shingles.
+
     Reads ``doc_id`` and ``text`` (whole). Returns ``doc_id, n_shingles, component_id`` (the
     smallest ``doc_id`` that links lead to, itself included) and ``kept``, true for the one
     document that stands for its component. Null text and text without words have no
@@ -163,9 +182,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = settled(
         first.select("print", F.col("first.doc_id").alias("doc"), "first.n_shingles", "first.signature")
     )
-    tasks = _blocks(_groups(classes), classes.select("doc", "n_shingles"))
-    compared = tasks.join(texts.withColumnRenamed("doc_id", "doc"), "doc")
-    links = compared.groupBy("leader", "i", "j").applyInArrow(_link, "a long, b long")
+    matches = sure_matches(COORDINATES, percent / 100, MISS)
+    links = _links(_groups(classes, matches), classes.select("doc", "n_shingles"), texts.withColumnRenamed("doc_id", "doc"), percent, matches)
     joined = connected_components(links).withColumnRenamed("node", "doc")
     found = described.join(classes.select("print", "doc"), "print", "left").join(joined, "doc", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc", "doc_id"))
@@ -173,8 +191,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
-    """One document of each component, with all its columns; rows without a ``doc_id`` stay."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("of_doc")).distinct()
+def without_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """One document of each component, with all its columns.
+
+    Of rows that share the kept ``doc_id`` any one stays; rows without a ``doc_id`` all stay.
+    """
+    kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("of_doc")).distinct()
     rows = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["of_doc"]), "left_semi").select("row.*")
+    rows = rows.withColumn("nameless", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["of_doc"]), "left_semi").dropDuplicates(["doc_id", "nameless"]).select("row.*")

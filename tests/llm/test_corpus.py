@@ -93,7 +93,7 @@ def test_rows_without_an_id_hide_no_links(spark):
     found = minhash.near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
     want = [(None, None, True)] * 2 + [(5, 5, True)] * 2 + [(7, 5, False)]
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
-    assert sorted((r.doc_id for r in minhash.without_copies(docs).collect()), key=str) == [5, 5, None, None]
+    assert sorted((r.doc_id for r in minhash.without_copies(docs).collect()), key=str) == [5, None, None]
     report = line_dedup.LineIndex.of(docs).report(docs).collect()
     assert [r.n_dropped for r in report if r.doc_id is None] == [0, 0]
     vector = [1.0, 2.0, 3.0]
@@ -107,6 +107,22 @@ def test_large_groups_are_compared_block_by_block(spark, monkeypatch):
     texts = [" ".join(base)] + [" ".join(base[:k] + [f"other{k}"] + base[k + 1 :]) for k in range(6, 110, 4)]
     monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 400)
     assert {r.component_id for r in minhash.near_duplicates(documents(spark, texts)).collect()} == {0}
+    # A chain: its ends are unlike each other, so most members are unlike the leader.
+    chain = [" ".join(f"w{k}" for k in range(start, start + 100)) for start in range(0, 120, 4)]
+    chain += [f"{text} tail" for text in chain] + [" ".join(base[::-1])]
+    found = {r.doc_id: r.component_id for r in minhash.near_duplicates(documents(spark, chain)).collect()}
+    assert found == {i: 0 for i in range(60)} | {60: 60}
+
+
+def test_the_threshold_decides_what_links(spark):
+    import corpus_pipeline
+
+    base = words(104, 8)
+    docs = documents(spark, [" ".join(base), " ".join(base[:50] + ["one"] + base[51:75] + ["two"] + base[76:])])
+    sets = [{tuple(text.split()[i : i + 5]) for i in range(100)} for (text,) in docs.select("text").collect()]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    assert minhash.near_duplicates(docs).where("kept").count() == 2
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
 
 
 def test_near_duplicate_vectors(spark, monkeypatch):
