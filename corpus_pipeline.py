@@ -13,6 +13,10 @@ from reelhouse.llm import line_dedup, minhash, mixing, pieces, quality_rules
 from reelhouse.session import run_dir
 
 
+#: Share of common five-word shingles from which two documents count as near duplicates.
+SIMILAR_PERCENT = 80
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, learned from the folder's labels."""
     trees = quality_rules.learn_rules(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -26,7 +30,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return minhash.without_copies(docs)
+    return minhash.without_copies(docs, SIMILAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
