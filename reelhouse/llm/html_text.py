@@ -9,6 +9,9 @@ apart, list items get markers and indentation, and table cells line up in column
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,15 +48,29 @@ ENDS = {
 }
 #: Elements that end tags of others do not reach beyond.
 FENCES = CELLS | {"table", "caption", "button"}
-HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
-#: Columns wider than this are not padded, so one long cell cannot blow up a table.
-MAX_PADDED = 60
+NO_BOX = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+#: Elements of other languages, which a slash at the end of their start tag closes at once.
+FOREIGN = {"svg", "math"}
+#: Columns are no wider than this; the lines of longer cells are wrapped at spaces.
+MAX_WIDTH = 60
+#: Columns that one cell may span, and rows, as in browsers.
+MAX_SPAN = 1000
 #: Elements that may be open at once. As in browsers, further ones lie beside the innermost
 #: instead of within, so that unclosed tags neither slow a page down nor indent without end.
 MAX_OPEN = 512
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
+@dataclass
+class Cell:
+    """Text of a table cell and the columns and rows it takes."""
+
+    text: str
+    columns: int
+    rows: int
+
+
 class _Flow:
     """Text written so far in the page or in one table cell."""
 
@@ -98,32 +115,102 @@ class _Flow:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
+def _wrapped(cell: str) -> list[str]:
+    """A cell's lines, those beyond a column's width wrapped at spaces; longer words stay whole."""
+    lines = []
+    for line in cell.split("\n"):
+        indent = line[: len(line) - len(line.lstrip(" "))][: MAX_WIDTH // 2]
+        while len(line) > MAX_WIDTH:
+            cut = line.rfind(" ", len(indent) + 1, MAX_WIDTH + 1)
+            if cut < 0:
+                cut = line.find(" ", MAX_WIDTH)
+            if cut < 0:
+                break
+            lines.append(line[:cut].rstrip())
+            line = indent + line[cut:].lstrip(" ")
+        lines.append(line)
+    return lines
+
+
+def _placed(rows: list[list[Cell]]) -> list[dict[int, Cell]]:
+    """Each row's cells by column. A cell that spans rows keeps its columns in those below."""
+    taken: dict[int, int] = {}
+    placed = []
+    for row in rows:
+        column, found = 0, {}
+        for cell in row:
+            while taken.get(column, 0) > 0:
+                column += 1
+            found[column] = cell
+            for spanned in range(column, column + cell.columns) if cell.rows > 1 else ():
+                taken[spanned] = max(taken.get(spanned, 0), cell.rows)
+            column += cell.columns
+        taken = {column: left - 1 for column, left in taken.items() if left > 1}
+        placed.append(found)
+    return placed
+
+
+def _aligned(rows: list[list[Cell]]) -> str:
     """Rows of cells as lines, each column as wide as its longest line."""
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    widths = [0] * max(map(len, rows), default=0)
-    for row in split:
-        for column, lines in enumerate(row[:-1]):
-            longest = max(map(len, lines))
-            widths[column] = max(widths[column], longest if longest <= MAX_PADDED else 0)
+    placed = [{column: (cell, _wrapped(cell.text)) for column, cell in row.items()} for row in _placed(rows)]
+    used = sorted({column for row in placed for column in row})
+    widths = dict.fromkeys(used, 0)
+    for row in placed:
+        last = max(row, default=0)
+        for column, (cell, lines) in row.items():
+            if cell.columns == 1 and column != last:
+                widths[column] = max(widths[column], *map(len, lines))
+    for row in placed:
+        for column, (cell, lines) in row.items():
+            if cell.columns > 1 and column != max(row):
+                over = used[bisect_left(used, column) : bisect_left(used, column + cell.columns)]
+                room = sum(widths[c] + 2 for c in over) - 2
+                widths[over[-1]] += max(0, max(map(len, lines)) - room)
+    starts, at = {}, 0
+    for column in used:
+        starts[column] = at
+        at += widths[column] + 2
     out = []
-    for row in split:
-        for n in range(max(map(len, row), default=0)):
-            line = [(cell[n] if n < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            out.append("  ".join(line).rstrip())
+    for row in placed:
+        for n in range(max((len(lines) for _, lines in row.values()), default=0)):
+            line = ""
+            for column in sorted(row):
+                lines = row[column][1]
+                if n < len(lines) and lines[n]:
+                    # Two spaces at least, where a spanning cell reaches beyond its columns.
+                    line = (line + "  " * bool(line)).ljust(starts[column]) + lines[n]
+            out.append(line.rstrip())
     return "\n".join(line for line in out if line)
 
 
+def _span(text: str | None, none: int = 1) -> int:
+    """Columns or rows of a cell; 0 stands for ``none``, and anything else but a number for 1."""
+    number = int(text) if text and text.isascii() and text.isdecimal() and len(text) < 10 else 1
+    return min(number or none, MAX_SPAN)
+
+
 class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        #: For each open element, whether its own text is invisible, and whether it is a closed
+        #: ``details``, of which only the first summary shows.
+        self.states: list[list[bool]] = []
+        #: Number of open elements up to the one that hides all within it; 0 if none does.
         self.hidden = 0
+        #: Elements within a hidden one beyond the limit of open elements.
+        self.beyond: Counter[str] = Counter()
         self.flows = [_Flow()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[Cell]]] = []
+        self.spans: list[tuple[int, int]] = []
         self.lists: list[int | None] = []
+        #: For each shown ``details``, whether its summary has come.
+        self.summarised: list[bool] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden and len(self.open) >= MAX_OPEN:
+            self.beyond[tag] += tag not in VOID
+            return
         while len(self.open) >= MAX_OPEN:
             self._pop()
         if "head" in self.open[:2] and tag not in HEAD:
@@ -142,20 +229,31 @@ class _Page(HTMLParser):
             if not self.hidden:
                 self._void(tag)
             return
+        given = dict(attrs)
+        above = self.states[-1] if self.states else [False, False]
+        unseen = tag in UNSEEN or "hidden" in given or (tag == "dialog" and "open" not in given)
+        if above[1]:
+            unseen |= tag != "summary" or self.summarised[-1]
+            self.summarised[-1] |= tag == "summary"
+        style = given.get("style") or ""
+        visibility = VISIBILITY.search(style)
         self.open.append(tag)
+        self.states.append([visibility[1].lower() != "visible" if visibility else above[0], tag == "details" and "open" not in given])
         if not self.hidden:
-            given = dict(attrs)
-            unseen = tag in UNSEEN or "hidden" in given or (tag == "dialog" and "open" not in given)
-            if unseen or HIDING_STYLE.search(given.get("style") or ""):
+            if unseen or NO_BOX.search(style):
                 self.hidden = len(self.open)
             else:
                 self._enter(tag, given)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        """A slash at the end of a start tag means something in foreign elements only."""
+        if tag not in FOREIGN and not any(x in FOREIGN for x in self.open):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "br" or (tag == "p" and "p" not in self.open):
+        if self.hidden and self.beyond[tag]:
+            self.beyond[tag] -= 1
+        elif tag == "br" or (tag == "p" and "p" not in self.open):
             if not self.hidden:
                 self._void("br") if tag == "br" else self.flows[-1].apart(2)
         elif tag in HEADINGS:
@@ -165,7 +263,7 @@ class _Page(HTMLParser):
             self._close(tag, FENCES - {tag} if tag not in SECTIONS | {"table", "tr"} else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.hidden and not (self.states and any(self.states[-1])):
             exact = "pre" in self.open or "textarea" in self.open
             self.flows[-1].exact(data) if exact else self.flows[-1].flow(data)
 
@@ -181,8 +279,10 @@ class _Page(HTMLParser):
 
     def _pop(self) -> None:
         depth, tag = len(self.open), self.open.pop()
+        self.states.pop()
         if self.hidden == depth:
             self.hidden = 0
+            self.beyond.clear()
         elif not self.hidden:
             self._leave(tag)
 
@@ -204,8 +304,9 @@ class _Page(HTMLParser):
             number = self.lists[-1] if self.lists else None
             if number is not None:
                 self.lists[-1] = number + 1
-            flow.marker = "- " if number is None else f"{number}. "
-            flow.indents.append(" " * len(flow.marker))
+            marker = "- " if number is None else f"{number}. "
+            flow.marker = "" if self.states[-1][0] else marker
+            flow.indents.append(" " * len(marker))
         elif tag == "dd" or tag == "blockquote":
             flow.indents.append("  ")
         elif tag == "table":
@@ -214,17 +315,21 @@ class _Page(HTMLParser):
             self.tables[-1].append([])
         elif tag in CELLS:
             self.flows.append(_Flow())
+            self.spans.append((_span(attrs.get("colspan")), _span(attrs.get("rowspan"), MAX_SPAN)))
+        elif tag == "details":
+            self.summarised.append(False)
 
     def _leave(self, tag: str) -> None:
         if tag in CELLS:
-            cell = self.flows.pop().text()
-            self.tables[-1][-1].append(cell)
+            self.tables[-1][-1].append(Cell(self.flows.pop().text(), *self.spans.pop()))
             return
         flow = self.flows[-1]
         if tag == "table":
-            rows = [row for row in self.tables.pop() if any(row)]
-            if rows:
+            rows = self.tables.pop()
+            if any(cell.text for row in rows for cell in row):
                 flow.exact(_aligned(rows))
+        elif tag == "details":
+            self.summarised.pop()
         elif tag in LISTS:
             self.lists.pop()
         elif tag in ("li", "dd", "blockquote"):

@@ -101,29 +101,30 @@ def learn_languages(docs: DataFrame, limit: int = FIT_LIMIT, seed: int = 9) -> L
     """Learn from the ``text`` and ``lang`` of at most about ``limit`` of ``docs``.
 
     Every language gets an equal part of the limit, so that rare ones are learned as well;
-    a hash of the text decides who is drawn. Null or letterless texts and null languages
-    teach nothing.
+    a hash of the text decides who is drawn. Copies of a text count once per language. Null or
+    letterless texts and null languages teach nothing.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    known = known.groupBy("lang", F.xxhash64(F.lit(seed), "text").alias("draw")).agg(F.first("text").alias("text"))
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     part = limit / max(1, len(sizes))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, part / n)))) if sizes else None
     if share is not None:
-        draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / float(1 << 30)
+        draw = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30)
         known = known.where(draw < F.element_at(share, F.col("lang")))
     counted = known.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(_count, "lang string, n binary")
     rows = counted.toArrow()
     if not len(rows):
         return Languages([], np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), np.zeros(0))
-    counts = np.frombuffer(b"".join(rows["n"].to_pylist()), np.uint8).reshape(-1, DIMENSIONS).astype(np.float32)
+    counts = np.frombuffer(b"".join(rows["n"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     return fit_centroids(counts, np.array(rows["lang"].to_pylist()))
 
 
 def _count(batches):
-    """Trigram counts up to 255, enough to place a centroid, in one byte each."""
+    """Trigram counts of the texts with letters, as 32-bit numbers."""
     for batch in batches:
         known = [(a, t) for a, t in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True) if has_letter(t)]
-        packed = [np.minimum(trigrams(t), 255).astype(np.uint8).tobytes() for _, t in known]
+        packed = [trigrams(t).astype(np.float32).tobytes() for _, t in known]
         yield pa.record_batch({"lang": pa.array([a for a, _ in known], pa.string()), "n": pa.array(packed, pa.binary())})
 
 

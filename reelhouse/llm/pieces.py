@@ -1,12 +1,15 @@
 """Encode texts into the pieces of a SentencePiece vocabulary, and back.
 
 The vocabulary's file is compiled into a weighted transducer of three parts. The normaliser
-writes spaces as a visible mark and puts one in front. The piece part reads characters and
-writes piece ids. The byte fallback writes a character that no piece holds as its bytes.
-Merging pieces in order of rank, as such a vocabulary prescribes, leaves two pieces side by
-side only if merging their own text alone gives just these two. So a step from one piece to
-the next weighs 0 if the two may be neighbours and is impossible (infinite weight) if not,
-and exactly one path through the transducer and a text has a finite weight: its encoding.
+writes spaces as a visible mark and puts one in front. The piece part reads characters along the
+arcs of a tree and writes piece ids. The byte fallback writes a character that no piece holds as
+its bytes. Composed with a text, this gives a lattice of pieces between places in the text, and the
+encoding is the path of the least total weight (the tropical semiring's shortest path).
+
+In a vocabulary with probabilities a piece weighs its negative log probability. One of ranked
+merges leaves two pieces side by side only if merging their own text alone gives just these two: a
+step weighs 0 if the two may be neighbours and is infinite if not. Then exactly one path of finite weight leads to
+each place, so in both kinds the best path to a place is all that has to be kept of it.
 
 Pieces never reach over the start of a run of spaces or over a line break, so a text is
 composed with the transducer run by run, and frequent runs are looked up.
@@ -25,35 +28,47 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "\u2581"
+IMPOSSIBLE = float("inf")
+#: What an unknown character weighs more than the least likely piece.
+UNKNOWN_WEIGHT = 10.0
 #: Runs and neighbour pairs that a worker remembers.
 REMEMBERED = 400_000
 
 
 @dataclass
 class PieceTransducer:
-    """Compiled vocabulary. ``output`` holds the bytes that each id decodes to."""
+    """Compiled vocabulary.
+
+    ``arcs`` is the tree of pieces: by character, the piece that ends there (or None), its weight and the
+    arcs that follow. ``output`` holds the bytes that each id decodes to.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
+    ranked: bool
+    arcs: dict[str, list]
+    unknown_weight: float
     byte_ids: list[int]
     unknown: int
     output: list[bytes]
     prefix: bool
+    collapse: bool
     run: re.Pattern
-    reach: dict[str, int]
     runs: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
     neighbours: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
 
     @classmethod
     def compiled(cls, model: bytes) -> PieceTransducer:
-        """Compile a model file's bytes; it must hold ranked pieces and an identity normaliser."""
+        """Compile a model file's bytes: ranked merges or probabilities, without a character map."""
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         rules = proto.normalizer_spec
-        if proto.trainer_spec.model_type != sentencepiece_model_pb2.TrainerSpec.BPE:
-            raise ValueError("only vocabularies of ranked merges are supported")
-        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
-            raise ValueError("only the identity normaliser is supported")
+        trainer = sentencepiece_model_pb2.TrainerSpec
+        if proto.trainer_spec.model_type not in (trainer.BPE, trainer.UNIGRAM):
+            raise ValueError("only vocabularies of ranked merges or probabilities are supported")
+        if rules.precompiled_charsmap or not rules.escape_whitespaces:
+            raise ValueError("normalisers that map characters are not supported")
+        ranked = proto.trainer_spec.model_type == trainer.BPE
         ids, scores, byte_ids, unknown, output = {}, {}, [], 0, []
         for i, piece in enumerate(proto.pieces):
             output.append(piece.piece.replace(SPACE, " ").encode())
@@ -66,13 +81,21 @@ class PieceTransducer:
                 output[i] = b""
             else:
                 ids[piece.piece], scores[piece.piece] = i, piece.score
-        reach: dict[str, int] = {}
+        arcs: dict[str, list] = {}
         for piece in ids:
-            reach[piece[0]] = max(reach.get(piece[0], 0), len(piece))
+            following = arcs
+            for character in piece:
+                arc = following.setdefault(character, [None, 0.0, {}])
+                following = arc[2]
+            arc[:2] = piece, -scores[piece]
+        unknown_weight = UNKNOWN_WEIGHT - min(scores.values(), default=0.0)
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in ids)
         breaks = "" if any("\n" in piece for piece in ids) else "\n"
         run = f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n" if apart else "(?s:.+)"
-        return cls(ids, scores, byte_ids, unknown, output, rules.add_dummy_prefix, re.compile(run), reach)
+        return cls(
+            ids, scores, ranked, arcs, unknown_weight, byte_ids, unknown, output,
+            rules.add_dummy_prefix, rules.remove_extra_whitespaces, re.compile(run),
+        )
 
     def _merged(self, text: str) -> list[str]:
         """Pieces left when neighbours merge while a piece holds both, best rank first, then leftmost."""
@@ -96,27 +119,37 @@ class PieceTransducer:
         return known
 
     def _shortest(self, text: str) -> tuple[int, ...]:
-        """Ids along the one path of finite weight through a run.
-
-        Follows the longest piece first and steps back from places that lead nowhere.
-        """
-        path, dead, at, before = [], set(), 0, ""
-        width = len(text)
-        while at < len(text):
-            reach = min(self.reach.get(text[at], 1), len(text) - at, width)
-            for size in range(reach, 0, -1):
-                piece = text[at : at + size]
-                fits = piece in self.ids or size == 1
-                if fits and (at + size, piece) not in dead and self._may_follow(before, piece):
-                    path.append((at, before))
-                    at, before, width = at + size, piece, len(text)
+        """Ids along the path of least weight through a run."""
+        size, ranked, known = len(text), self.ranked, self.neighbours
+        weights, last = [0.0] + [IMPOSSIBLE] * size, [""] * (size + 1)
+        for at in range(size):
+            weight, before = weights[at], last[at]
+            if weight == IMPOSSIBLE:
+                continue
+            arcs, end = self.arcs, at
+            if text[at] not in self.ids:
+                reached = weight if ranked else weight + self.unknown_weight
+                if reached < weights[at + 1] and (not ranked or self._may_follow(before, text[at])):
+                    weights[at + 1], last[at + 1] = reached, text[at]
+            while end < size:
+                arc = arcs.get(text[end])
+                if arc is None:
                     break
-            else:
-                dead.add((at, before))
-                width = len(before)
-                at, before = path.pop()
-        pieces = [b for _, b in path[1:]] + [before]
-        return tuple(i for piece in pieces for i in self._written(piece))
+                end += 1
+                piece, own, arcs = arc
+                if piece is None:
+                    continue
+                if ranked:
+                    # A place that was reached has its one path already.
+                    if weights[end] and (known.get((before, piece)) or self._may_follow(before, piece)):
+                        weights[end], last[end] = 0.0, piece
+                elif weight + own < weights[end]:
+                    weights[end], last[end] = weight + own, piece
+        path, at = [], size
+        while at:
+            path.append(last[at])
+            at -= len(last[at])
+        return tuple(i for piece in reversed(path) for i in self._written(piece))
 
     def _written(self, piece: str) -> list[int]:
         known = self.ids.get(piece)
@@ -128,6 +161,10 @@ class PieceTransducer:
         """Ids of a whole text; null and empty texts have none."""
         if not text:
             return []
+        if self.collapse:
+            text = " ".join(filter(None, text.split(" ")))
+            if not text:
+                return []
         marked, found, runs = (" " * self.prefix + text).replace(" ", SPACE), [], self.runs
         for run in self.run.findall(marked):
             ids = runs.get(run)
@@ -138,6 +175,9 @@ class PieceTransducer:
                 if len(run) < 64:
                     runs[run] = ids
             found.extend(ids)
+        if not self.byte_ids:
+            # Unknown characters in a row are one unknown piece.
+            found = [i for at, i in enumerate(found) if i != self.unknown or not at or found[at - 1] != i]
         return found
 
     def decode(self, ids: list[int]) -> str:
@@ -168,8 +208,8 @@ def read_model(path: str | None = None) -> bytes:
 def encoded(text: Column, model: bytes) -> Column:
     """Struct of a whole text's piece ids ``pieces`` and ``restored``; null counts as empty.
 
-    ``restored`` tells whether decoding gives the text back. It is false only for texts that
-    hold the space mark itself, which decodes to a space.
+    ``restored`` tells whether decoding gives the text back. It is false for texts that hold the
+    space mark itself, which decodes to a space, and where a vocabulary drops spaces or has no bytes.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -203,3 +243,11 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, pieces, n_pieces, restored``."""
     found = docs.select("doc_id", encoded(F.col("text"), model).alias("found"))
     return found.select("doc_id", "found.pieces", F.size("found.pieces").cast("long").alias("n_pieces"), "found.restored")
+
+
+def encode_repeated(docs: DataFrame, model: bytes) -> DataFrame:
+    """Like :func:`encode_documents`, for a corpus that repeats documents: each is encoded once."""
+    once = docs.groupBy("doc_id", "text").agg(F.count("*").cast("int").alias("copies"))
+    found = once.select("doc_id", "copies", encoded(F.col("text"), model).alias("found"))
+    found = found.select("doc_id", "found.pieces", F.size("found.pieces").cast("long").alias("n_pieces"), "found.restored", "copies")
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")

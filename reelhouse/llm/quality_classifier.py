@@ -1,9 +1,12 @@
 """Quality classifier learned from trusted good texts and unlabelled web text.
 
-Positive-unlabelled learning: bad texts are never shown to the classifier. Unlabelled text
+Positive-unlabelled learning: no text is ever labelled bad. Unlabelled text
 is a mixture of good and bad, and the good part, known from the trusted texts and the share
 ``prior`` of good text, is subtracted from its risk. The subtraction can turn negative once
 a flexible model overfits; the risk is then corrected upwards instead of followed.
+
+The share itself is estimated too: wherever unlabelled text is rarest compared with good text, it is
+nearly all good, so that smallest ratio is the share of good text.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from reelhouse.llm.text_stats import learning_rows, matrix
 #: Documents that the classifier is fitted on, at most, of each kind.
 FIT_LIMIT = 15_000
 BINS = 24
+#: Share of good texts that a region must hold to tell the share of good text.
+MIN_REGION = 0.6
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -76,17 +81,37 @@ def fit_positive_unlabelled(
     return model
 
 
+def good_share(good: np.ndarray, mixed: np.ndarray) -> float:
+    """Estimated share of good texts among ``mixed`` ones; 0.5 without texts to go by.
+
+    A first classifier, learned from every other text, orders the rest. These show how much
+    rarer mixed texts than good ones are above each score. Both halves are learned from in turn, and once
+    more with the share found, which sharpens the order.
+    """
+    if min(len(good), len(mixed)) < 2:
+        return 0.5
+    share = 0.5
+    for _ in range(3):
+        found = []
+        for half in (0, 1):
+            first = fit_positive_unlabelled(good[half::2], mixed[half::2], share, steps=200)
+            of_good, of_mixed = (np.sort(first.score(x[1 - half :: 2])) for x in (good, mixed))
+            cuts = np.quantile(of_good, np.linspace(0, 1 - MIN_REGION, 50))
+            above = [1 - np.searchsorted(scores, cuts) / len(scores) for scores in (of_good, of_mixed)]
+            found.append((above[1] / above[0]).min())
+        share = float(np.clip(np.mean(found), 0.05, 0.95))
+    return share
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, limit: int = FIT_LIMIT) -> Classifier:
     """Learn from documents labelled good and from text without regard to labels.
 
-    ``labels`` has ``doc_id`` and ``quality``; of the texts labelled 0 only their number is
-    used, for the share of good text. ``docs`` are the texts to learn from.
+    ``labels`` has ``doc_id`` and ``quality``; only rows with quality 1 are read. ``docs`` are the texts to
+    learn from.
     """
-    counts = labels.agg(F.avg(F.col("quality").cast("double"))).first()
-    prior = float(np.clip(counts[0] if counts[0] is not None else 0.5, 0.05, 0.95))
     good, _ = learning_rows(docs, labels.where("quality = 1").select("doc_id", F.col("quality").alias("label")), limit)
     mixed, _ = learning_rows(docs, docs.select("doc_id", F.lit(0).alias("label")), limit, seed=5)
-    return fit_positive_unlabelled(good, mixed, prior)
+    return fit_positive_unlabelled(good, mixed, good_share(good, mixed))
 
 
 def quality_score(text: Column, model: Classifier) -> Column:

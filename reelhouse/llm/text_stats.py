@@ -100,11 +100,12 @@ def matrix(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def learning_rows(docs: DataFrame, labels: DataFrame, limit: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of about ``limit`` labelled documents at most, for a model's fit.
 
-    ``labels`` has columns ``doc_id`` and ``label``; null labels are left out. A hash of
+    ``labels`` has columns ``doc_id`` and ``label``; null labels are left out, and of several for one id
+    the greatest counts. A hash of
     the id decides who is drawn, so reruns agree. The draw is small by its limit and is
     therefore sent to where the texts are.
     """
-    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
+    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
     share = min(1.0, limit / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(drawn), "doc_id")

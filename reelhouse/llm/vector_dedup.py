@@ -81,9 +81,10 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     (other vectors linked directly), ``component_id`` (smallest ``vec_id`` that links lead
     to, itself included) and ``kept``, true for the one that stands for its component.
     Vectors without a label, and vectors that are null, empty, zero or hold a null or
-    non-finite number, link with nothing; neither do vectors of different lengths. Every
-    row counts as a vector of its own, also where rows share a ``vec_id``. Rows without a
-    ``vec_id`` link with nothing: they are kept and have no ``component_id``.
+    non-finite number, link with nothing; neither do vectors of different lengths. Equal
+    rows are vectors of their own; different vectors that share a ``vec_id`` count as one and
+    have all its links. Rows without a ``vec_id`` link with nothing: they are kept and have no
+    ``component_id``.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))

@@ -294,12 +294,48 @@ def test_languages_on_held_out_documents(spark, odd_texts):
 
 
 def test_licence_phrases_and_notices(spark):
-    mit = licences.NOTICES["mit"][2]
+    mit = licences.NOTICES["mit"][2].replace("[", "").replace("]", "")
     texts = [None, "", "All rights, reserved. CC-BY\n(cc by)", mit.upper(), mit[:200], f"x {mit[:300]} added words {mit[300:]} y", "the software"]
     got = licences.scan_licences(documents(spark, texts)).collect()
     assert [r.labels for r in got] == ["", "", "cc-by,reserved", "mit", "", "mit", ""]
     assert (got[2].n_base, got[2].first_word, got[2].last_word, got[2].n_words) == (3, 0, 5, 7)
     assert got[0].first_word is None and got[3].score == 1 and 0 < got[4].score < 0.75
+    assert [tuple(n)[:3] for n in got[5].notices] == [("mit", 1, got[5].n_words - 2)]
+
+
+GPL = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public
+License as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+        ("licensed under CC BY-NC-SA 3.0", "cc-by,cc-by-nc-sa"),
+        ("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa"),
+        (GPL.format("program", "", 2) + " This program is distributed in the hope that it will be useful", "gpl,gpl-2.0"),
+        (GPL.format("program", "", 3) + " This program is distributed in the hope that it will be useful", "gpl,gpl-3.0"),
+        (GPL.format("library", "Lesser ", "2.1") + " This library is distributed in the hope that it will be useful", "gpl,lgpl-2.1"),
+        ("Licensed under the Apache Software License, Version 1.1", ""),
+    ],
+)
+def test_licences_are_told_apart(text, labels):
+    automaton = licences.NoticeAutomaton()
+    phrases, matches = automaton.scan(licences.words_of(f"Some file. {text} More text follows here.".encode()))
+    found = {automaton.phrases[p][0] for p, _ in phrases} | set(automaton.covered(matches)[0])
+    assert ",".join(sorted(found)) == labels
+
+
+def test_licence_phrases_equal_a_plain_search(spark):
+    draw, bits = random.Random(3), ["cc", "by", "CC BY", "cc-by", "general public license", "General", "public", "all", "All rights reserved", "rights", "é"]
+    texts = [draw.choice([" ", ", ", "\n"]).join(draw.choices(bits, k=draw.randrange(25))) for _ in range(300)]
+    for r in licences.scan_licences(documents(spark, texts)).collect():
+        known = licences.words_of(texts[r.doc_id].encode())
+        found = [(i, label) for phrase, label in licences.PHRASES.items() for i in range(len(known)) if known[i : i + len(phrase.split())] == phrase.encode().split()]
+        starts = [i for i, _ in found]
+        assert (r.n_base, r.first_word, r.last_word) == (len(found), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in found}))
 
 
 def test_pieces_equal_the_public_library(spark):
@@ -317,6 +353,38 @@ def test_pieces_equal_the_public_library(spark):
     assert all(r.t == (texts[r.doc_id] or "") for r in ids.collect())
 
 
+@pytest.mark.parametrize("fallback", [True, False])
+@pytest.mark.parametrize("collapse", [True, False])
+def test_pieces_with_probabilities_equal_the_public_library(spark, fallback, collapse):
+    """A small vocabulary written out here, as those at hand have ranked merges."""
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as format
+
+    draw, proto = random.Random(2), format.ModelProto()
+    kinds = format.ModelProto.SentencePiece
+    proto.trainer_spec.model_type = format.TrainerSpec.UNIGRAM
+    proto.trainer_spec.byte_fallback = fallback
+    proto.normalizer_spec.name = "identity"
+    proto.normalizer_spec.remove_extra_whitespaces = collapse
+    proto.pieces.add(piece="<unk>", score=0, type=kinds.UNKNOWN)
+    for byte in range(256 * fallback):
+        proto.pieces.add(piece=f"<0x{byte:02X}>", score=0, type=kinds.BYTE)
+    made = {"".join(draw.choices("abc", k=draw.randrange(1, 5))) for _ in range(60)}
+    for piece in sorted({"a", "b", pieces.SPACE} | made | {pieces.SPACE + x for x in list(made)[:20]}):
+        proto.pieces.add(piece=piece, score=-draw.uniform(1, 12), type=kinds.NORMAL)
+    model = proto.SerializeToString()
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceTransducer.compiled(model)
+    texts = ["", " ", "zz", "a  zé b"] + ["".join(draw.choices("aabbcc  dé\n", k=40)) for _ in range(300)]
+    assert [own.encode(t) for t in texts] == [library.encode(t) for t in texts]
+
+
+def test_repeated_documents_are_encoded_alike(spark):
+    docs = documents(spark, ["one text", None, "two"])
+    model, docs = pieces.read_model(), docs.unionAll(docs.where("doc_id < 2"))
+    once, each = (sorted(map(str, f(docs, model).collect())) for f in (pieces.encode_repeated, pieces.encode_documents))
+    assert once == each and len(once) == 5
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -327,11 +395,32 @@ def test_pieces_equal_the_public_library(spark):
         ("<table><tr><th>Name<th>Qty<tr><td>Pie<td>3</table>", "Name  Qty\nPie   3"),
         ("<head><title>t</title><body>b &amp; c<script>d</script><i hidden>e</i>", "b & c"),
         ('<p style="display: none">no</p><pre>a\n  b</pre>', "a\n  b"),
+        ("<body><svg/>rest <svg class=i /><b>of</b> <svg><path/>no</svg>page<br/>end</body>", "rest of page\nend"),
+        ('<div style="visibility:hidden">no <b style="visibility: visible">yes</b> no</div>', "yes"),
+        ("<details>no<summary>Title</summary><p>no</p><summary>no</summary></details>a<details open><summary>T</summary>b</details>", "Title\na\nT\nb"),
+        ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>wide one<td>f</table>", "a  b      c\n   d      e\nwide one  f"),
+        (f"<table><tr><td>{'long words ' * 9}<td>x<tr><td>s<td>y</table>", None),
+        ("<div hidden>" + "<div>no" * 2000 + "</div>no" * 2000 + "</div>yes", "yes"),
+        ("<div>" * 600 + "<div hidden>" + "<p>no" * 900 + "<b>no" * 900 + "</b>no</div>yes", "yes"),
         ("</td></ul>x<div>" + "<div>" * 3000 + "y", "x\ny"),
     ],
 )
 def test_visible_text(html, text):
-    assert html_text.visible_text(html) == text
+    shown = html_text.visible_text(html)
+    if text is None and html:
+        # The long cell takes two lines, and the cells beside it stand in line.
+        assert [line.find(x) for line, x in zip(shown.split("\n"), ["x", None, "y"]) if x] == [shown.find("x")] * 2
+        assert shown.count("words") == 9 and max(map(len, shown.split("\n"))) <= html_text.MAX_WIDTH + 3
+    else:
+        assert shown == text
+
+
+def test_pages_are_rendered_by_spark(spark):
+    pages = spark.createDataFrame([(1, "<p>a<p>b", "t"), (2, None, "t"), (2, "", "t")], "page_id long, html string, text string")
+    assert sorted(map(str, html_text.render_pages(pages).collect())) == sorted(
+        ["Row(page_id=1, text='a\\n\\nb')", "Row(page_id=2, text=None)", "Row(page_id=2, text='')"]
+    )
+    assert html_text.render_pages(pages.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("part", ["<ul><li>a", "<table><tr><td>a", "<blockquote>a", "<div hidden></div><div>a"])
