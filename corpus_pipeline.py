@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document."""
-    return pieces.encode_documents(docs, pieces.read_model())
+    return pieces.encode_repeated(docs, pieces.read_model())
 
 
 STAGES = [
