@@ -153,7 +153,9 @@ def _links(members: DataFrame, sizes: DataFrame, texts: DataFrame, percent: int,
 
     large = dealt.where((F.col("blocks") > 1) & ~leads)
     known = first.select(F.col("a").alias("leader"), F.col("b").alias("doc"))
-    left = _dealt(large.select("leader", "doc").join(known, ["leader", "doc"], "left_anti"), sizes, "part")
+    left = settled(_dealt(large.select("leader", "doc").join(known, ["leader", "doc"], "left_anti"), sizes, "part"))
+    if left.isEmpty():
+        return first
     parts = left.select("leader", "parts").distinct()
     blocks = large.select("leader", "blocks").distinct()
     seekers = left.join(blocks, "leader").select("leader", F.col("part").alias("i"), F.explode(_every("blocks")).alias("j"), "doc", F.lit(True).alias("seek"))
