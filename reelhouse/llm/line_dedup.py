@@ -2,7 +2,8 @@
 
 A :class:`LineIndex` keeps exact reference tables: which documents hold which line, and per
 line how many documents do and which is the latest. Documents can be inserted and deleted
-at any time; a line that falls below the threshold through a deletion is kept again. Lines
+at any time; a line that falls below the threshold through a deletion is kept again. A change
+is stored beside the tables, not worked into them, so it costs what it holds. Lines
 above the threshold are also held in cuckoo filters, one per shard of the key space; a
 change inserts and deletes only the lines that crossed the threshold. Cleaning documents sends
 only their line keys past these filters; the few that may repeat are then looked up in the exact
@@ -11,8 +12,9 @@ table, so filter errors never reach the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +148,48 @@ def _counted(refs: DataFrame) -> DataFrame:
     return refs.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
 
 
+@dataclass(frozen=True)
+class Layers:
+    """A table stored as layers of changes, the newest last.
+
+    A change becomes a layer together with those before it that are not more than twice as large. So
+    a row is written again only as often as the table doubles, and readers meet few layers.
+    merge: makes one row per key of layers' rows, whose column ``layer`` rises with time. sizes: rows of
+    each layer; 0 for one that is still to be written, which happens with the first change.
+    """
+
+    merge: Callable[[DataFrame], DataFrame]
+    tables: tuple[DataFrame, ...]
+    sizes: tuple[int, ...]
+
+    def _merged(self, tables: tuple[DataFrame, ...], among: DataFrame | None = None) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, (t.withColumn("layer", F.lit(i)) for i, t in enumerate(tables)))
+        return self.merge(rows if among is None else rows.join(among, among.columns, "left_semi"))
+
+    def now(self, among: DataFrame | None = None) -> DataFrame:
+        """The table after all changes, or its rows with the key values of ``among``."""
+        return self.tables[0] if among is None and len(self.tables) == 1 else self._merged(self.tables, among)
+
+    def changed(self, change: DataFrame) -> Layers:
+        """With ``change``, a settled table, on top."""
+        size, at = change.count(), len(self.tables)
+        while at and self.sizes[at - 1] <= 2 * size:
+            at -= 1
+            size += self.sizes[at]
+        if at < len(self.tables):
+            change = settled(self._merged((*self.tables[at:], change)))
+            size = change.count()
+        return replace(self, tables=(*self.tables[:at], change), sizes=(*self.sizes[:at], size))
+
+
+def _added(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key", "doc_id").agg(F.sum("n").alias("n")).where("n <> 0")
+
+
+def _newest(key: str, *columns: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(key).agg(*(F.max_by(c, "layer").alias(c) for c in columns))
+
+
 def _build(rows: pa.Table) -> pa.Table:
     return _stored(rows["shard"][0], CuckooFilter.holding(rows["h"].to_numpy()))
 
@@ -159,11 +203,12 @@ def _loaded(filter: pa.Scalar) -> CuckooFilter:
     return CuckooFilter(np.frombuffer(filter.as_py(), np.uint16).reshape(-1, SLOTS))
 
 
-def _new_filters(common: DataFrame) -> tuple[DataFrame, int]:
-    """Filters over all ``common`` lines, and the number of shards they need."""
-    shards = 1 + common.count() // SHARD_KEYS
+def _new_filters(common: DataFrame, lines: int) -> dict:
+    """Filters over all ``common`` lines, given their number, with the number of shards they need."""
+    shards = 1 + lines // SHARD_KEYS
     keys = _sharded(common, shards).select("shard", "h")
-    return settled(keys.groupBy("shard").applyInArrow(_build, FILTERS)), shards
+    filters = settled(keys.groupBy("shard").applyInArrow(_build, FILTERS))
+    return {"filters": Layers(_newest("shard", "filter"), (filters,), (shards,)), "shards": shards, "n_common": lines}
 
 
 def _update(filters: pa.Table, changes: pa.Table) -> pa.Table:
@@ -201,15 +246,16 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LineIndex:
     """Lines of a growing and shrinking set of documents.
 
-    refs: ``(key, doc_id)``, the exact references. counts: ``(key, n_docs, last_doc)``, for
-    every key referenced. filters: ``(shard, filter)``, holding the keys with at least
+    refs: ``(key, doc_id, n)``, the exact references. counts: ``(key, n_docs, last_doc)``, for
+    every key referenced. filters: ``(shard, filter)``, holding the ``n_common`` keys with at least
     ``min_docs`` documents. Changing an index returns a new one; the old one stays valid.
     """
 
-    refs: DataFrame
-    counts: DataFrame
-    filters: DataFrame
+    refs: Layers
+    counts: Layers
+    filters: Layers
     shards: int
+    n_common: int
     min_chars: int = MIN_CHARS
     min_docs: int = MIN_DOCS
 
@@ -220,49 +266,67 @@ class LineIndex:
         Rows that share a ``doc_id`` each count as a document.
         """
         refs = references(docs, min_chars)
-        counts = settled(_counted(refs))
-        return cls(refs, counts, *_new_filters(counts.where(F.col("n_docs") >= min_docs)), min_chars, min_docs)
+        counts, common = settled(_counted(refs)), F.col("n_docs") >= min_docs
+        size, n_common = counts.agg(F.count("*"), F.count_if(common)).first()
+        return cls(
+            refs=Layers(_added, (refs.withColumn("n", F.lit(1).cast("long")),), (0,)),
+            counts=Layers(_newest("key", "n_docs", "last_doc"), (counts,), (size,)),
+            min_chars=min_chars,
+            min_docs=min_docs,
+            **_new_filters(counts.where(common), n_common),
+        )
 
     def _common(self) -> DataFrame:
-        return self.counts.where(F.col("n_docs") >= self.min_docs)
-
-    def _changed(self, refs: DataFrame, counts: DataFrame) -> LineIndex:
-        """The index after a change. ``counts`` also has ``before``, each line's earlier count."""
-        counts = settled(counts)
-        new = replace(self, refs=refs, counts=counts.where("n_docs > 0").drop("before"))
-        if new._common().count() > 2 * self.shards * SHARD_KEYS:
-            filters, shards = _new_filters(new._common())
-            return replace(new, filters=filters, shards=shards)
-        add = F.col("n_docs") >= self.min_docs
-        crossed = _sharded(counts.where(add != (F.col("before") >= self.min_docs)), self.shards)
-        crossed = crossed.select("shard", "h", add.alias("add")).groupBy("shard")
-        filters = settled(self.filters.groupBy("shard").cogroup(crossed).applyInArrow(_update, FILTERS))
-        full = filters.where("filter IS NULL").select("shard")
-        again = _sharded(new._common(), self.shards).select("shard", "h").join(full, "shard", "left_semi")
-        again = again.groupBy("shard").applyInArrow(_build, FILTERS)
-        return replace(new, filters=settled(filters.where("filter IS NOT NULL").unionAll(again)))
+        return self.counts.now().where(F.col("n_docs") >= self.min_docs)
 
     def insert(self, docs: DataFrame) -> LineIndex:
-        """Add documents whose ids the index does not hold yet."""
-        new = references(docs, self.min_chars)
-        known = self.counts.withColumn("before", F.col("n_docs"))
-        both = known.unionByName(_counted(new).withColumn("before", F.lit(0).cast("long"))).groupBy("key")
-        counts = both.agg(*(F.sum(c).alias(c) for c in ("n_docs", "before")), F.max("last_doc").alias("last_doc"))
-        return self._changed(settled(self.refs.unionByName(new)), counts)
+        """Add documents. One whose id the index holds takes the place of the earlier one, so
+        an insertion can be repeated. Those without an id are always added.
+        """
+        new = references(docs, self.min_chars).withColumn("n", F.lit(1).cast("long"))
+        return self._changed(docs.select("doc_id").distinct(), new)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
-        """Remove documents by ``doc_id``; unknown ids change nothing.
+        """Remove documents by ``doc_id``; unknown ids and nulls change nothing."""
+        return self._changed(doc_ids.select("doc_id").distinct(), None)
+
+    def _changed(self, gone: DataFrame, new: DataFrame | None) -> LineIndex:
+        """The index without the documents ``gone`` and with the references ``new``.
 
-        Only the lines that the removed documents held are counted anew.
+        Only lines whose references change are counted anew, and only for lines that lost their
+        latest document are the other references looked up.
         """
-        gone = self.refs.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-        touched = settled(gone.select("key").distinct())
-        refs = settled(self.refs.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti"))
-        known = self.counts.withColumn("before", F.col("n_docs"))
-        left = _counted(refs.join(touched, "key", "left_semi"))
-        again = known.select("key", "before").join(touched, "key", "left_semi").join(left, "key", "left")
-        counts = known.join(touched, "key", "left_anti").unionByName(again.fillna(0, ["n_docs"]))
-        return self._changed(refs, counts)
+        moved = self.refs.now(gone).withColumn("n", -F.col("n"))
+        moved = settled(_added(moved if new is None else moved.unionByName(new)))
+        refs = self.refs.changed(moved)
+
+        came, went = (F.max(F.when(which, F.col("doc_id"))) for which in (F.col("n") > 0, F.col("n") < 0))
+        lines = moved.groupBy("key").agg(F.sum("n").alias("more"), came.alias("came"), went.alias("went"))
+        known = self.counts.now(moved.select("key")).withColumnsRenamed({"n_docs": "before", "last_doc": "last"})
+        lines = settled(lines.join(known, "key", "left").fillna(0, ["before"]))
+        left = refs.now(lines.where("went = last").select("key")).groupBy("key").agg(F.max("doc_id").alias("latest"))
+        last = F.when(F.col("went") == F.col("last"), F.col("latest")).otherwise(F.greatest("last", "came"))
+        counts = lines.join(left, "key", "left").select("key", "before", (F.col("before") + F.col("more")).alias("n_docs"), last.alias("last_doc"))
+        counts = settled(counts)
+        new_index = replace(self, refs=refs, counts=self.counts.changed(counts.drop("before")))
+        return new_index._refiltered(counts)
+
+    def _refiltered(self, counts: DataFrame) -> LineIndex:
+        """With filters that follow the changed ``counts``, which also have each line's count ``before``."""
+        add = F.col("n_docs") >= self.min_docs
+        crossed = counts.where(add != (F.col("before") >= self.min_docs)).withColumn("add", add)
+        more = crossed.agg(F.sum(F.when(F.col("add"), 1).otherwise(-1))).first()[0] or 0
+        if self.n_common + more > 2 * self.shards * SHARD_KEYS:
+            return replace(self, **_new_filters(self._common(), self.n_common + more))
+        crossed = _sharded(crossed, self.shards).select("shard", "h", "add")
+        held = self.filters.now(crossed.select("shard")).groupBy("shard")
+        made = settled(held.cogroup(crossed.groupBy("shard")).applyInArrow(_update, FILTERS))
+        full = made.where("filter IS NULL").select("shard")
+        if not full.isEmpty():
+            again = _sharded(self._common(), self.shards).select("shard", "h").join(full, "shard", "left_semi")
+            again = again.groupBy("shard").applyInArrow(_build, FILTERS)
+            made = settled(made.where("filter IS NOT NULL").unionAll(again))
+        return replace(self, filters=self.filters.changed(made), n_common=self.n_common + more)
 
     def repeated(self, docs: DataFrame) -> DataFrame:
         """Lines that documents lose: ``(doc_id, drop)`` with an array of line digests.
@@ -271,12 +335,12 @@ class LineIndex:
         is the one with the largest id among them. Documents without an id count among
         them but lose nothing.
         """
-        load = _sharded(self.counts, self.shards).groupBy("shard").agg(F.ceil(F.sum("n_docs") / COPY_ROWS).alias("copies"))
+        load = _sharded(self.counts.now(), self.shards).groupBy("shard").agg(F.ceil(F.sum("n_docs") / COPY_ROWS).alias("copies"))
         # One small row per shard, so one per SHARD_KEYS common lines.
         keys = _sharded(references(docs, self.min_chars), self.shards).join(F.broadcast(load), "shard")
         keys = keys.withColumns({"copy": F.pmod(F.xxhash64("doc_id"), "copies"), "filter": F.lit(None).cast("binary")})
         columns = ["shard", "copy", "filter", "h", "key", "doc_id"]
-        copied = self.filters.join(load, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+        copied = self.filters.now().join(load, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
         filters = copied.selectExpr("shard", "copy", "filter", "0L AS h", "CAST(NULL AS BINARY) AS key", "0L AS doc_id")
         routed = filters.unionAll(keys.select(columns)).repartition("shard", "copy")
         ordered = routed.sortWithinPartitions("shard", "copy", F.col("filter").isNull())

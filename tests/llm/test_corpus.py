@@ -206,6 +206,31 @@ def test_line_index_equals_a_new_one_after_changes(spark, monkeypatch):
         assert drops(index, some) == {i: hashlib.sha256("\n".join(x).encode()).hexdigest() for i, x in kept.items()}
 
 
+def test_a_small_change_leaves_the_stored_index_alone(spark):
+    texts = [f"{LINE}\n" + "\n".join(f"the line numbered {x} of document {i}" for x in range(40)) for i in range(30)]
+    docs = documents(spark, texts)
+    index = line_dedup.LineIndex.of(docs).delete(docs.where("doc_id = 29"))
+    more = index.insert(docs.where("doc_id = 29"))
+    assert more.refs.tables[0] is index.refs.tables[0] and more.counts.tables[0] is index.counts.tables[0]
+    assert more.refs.sizes == (29 * 41, 41) and more.counts.sizes[1:] == (41,)
+    # Many changes leave few layers, and the same counts as an index made at once.
+    for i in range(8):
+        more = more.delete(docs.where(f"doc_id = {i}"))
+    assert len(more.refs.tables) <= 4
+    want = line_dedup.LineIndex.of(docs.where("doc_id > 7")).counts.now()
+    assert more.counts.now().where("n_docs > 0").exceptAll(want).isEmpty() and more.n_common == 1
+
+
+def test_inserting_again_replaces_documents(spark):
+    first = spark.createDataFrame([(1, LINE), (2, LINE), (None, LINE)], "doc_id long, text string")
+    index = line_dedup.LineIndex.of(first)
+    again = index.insert(first.where("doc_id IS NOT NULL"))
+    assert [tuple(r)[1:] for r in again.counts.now().collect()] == [(3, 2)]
+    other = again.insert(spark.createDataFrame([(2, "now a wholly different line"), (None, LINE)], "doc_id long, text string"))
+    assert sorted(tuple(r)[1:] for r in other.counts.now().collect()) == [(1, 2), (3, 1)]
+    assert other.insert(first.limit(0)).counts.now().count() == other.delete(first.limit(0)).counts.now().count() == 2
+
+
 def test_cuckoo_filter_finds_members_and_forgets_deleted_ones():
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 4000)
     held = line_dedup.CuckooFilter.holding(hashes[:2000])
