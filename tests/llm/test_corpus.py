@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import scale_dir
 from reelhouse.llm import (
@@ -468,3 +469,36 @@ def test_pipeline_keeps_whole_documents(spark):
     out = corpus_pipeline.run(spark, scale_dir("sf0.001"))
     assert out.where("NOT restored").count() == 0
     assert 0 < out.select("doc_id").distinct().count() < docs.count()
+
+
+def test_pipeline_stages_take_odd_rows(spark, odd_texts, tmp_path):
+    """Nulls, empty and very long texts, copies, a repeated row and one without an id."""
+    import corpus_pipeline
+
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, odd_texts)
+    base = docs.where("doc_id = 5")
+    docs = docs.unionAll(base).unionAll(base.withColumn("doc_id", F.lit(None).cast("long")))
+    # Texts 5 and 6 are one line in four documents; only the latest with an id and the one without keep it.
+    want = {
+        "quality rules": [5, 5, 6, 7, 8, 9, None],
+        "line dedup": [5, 5, 6, 7, 8, 9, None],
+        "near-duplicate removal": [5, 6, None],
+        "source mixing": [5, 6, None],
+        "piece encoding": [5, 6, None],
+    }
+    for name, stage in corpus_pipeline.STAGES:
+        before, path = docs.columns, f"{tmp_path}/{name}"
+        stage(spark, docs, str(tmp_path)).write.parquet(path)
+        docs = spark.read.parquet(path)
+        assert sorted((r.doc_id for r in docs.select("doc_id").collect()), key=str) == want[name], name
+        assert name == "piece encoding" or docs.columns == before
+    assert {r.doc_id: r.n_pieces > 0 for r in docs.collect()} == {5: False, 6: True, None: True}
+
+
+def test_pipeline_takes_an_empty_table(spark, tmp_path):
+    import corpus_pipeline
+
+    documents(spark, ["x"]).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
