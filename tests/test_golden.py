@@ -11,7 +11,7 @@ import datetime as dt
 
 import pytest
 
-from reelhouse.plans import analytics, recommend, similar
+from reelhouse.plans import analytics, quality, recommend, similar
 
 T2018 = dt.datetime(2018, 1, 1)
 MOVIES = [
@@ -62,6 +62,31 @@ def test_top_titles_per_genre(golden):
     ])
 
 
+def test_genre_rating_summary(golden):
+    """The rating without a value counts for X but not for its mean; Y's without a user doesn't count."""
+    got = sorted(rows(analytics.genre_rating_summary(*golden)))
+    assert got == [("(no genres listed)", 1, 0, None), ("X", 8, 356, 4.5), ("Y", 2, 100, 5.0), ("Z", 1, 26, 2.0)]
+
+
+def test_top_rated_titles_by_year(golden):
+    """Equal means go by title; K has no rating with a user in 2017."""
+    best = [("A", 5.0, 51), ("B", 5.0, 50), ("C", 5.0, 51), ("D", 4.5, 52), ("E", 4.0, 51), ("F", 3.0, 51), ("I", 1.0, 51)]
+    got = sorted(rows(analytics.top_rated_titles_by_year(*golden)))
+    assert got == [(2018, position, *title) for position, title in enumerate(best, 1)]
+
+
+def test_year_over_year_rating_change(golden):
+    first, second = sorted(rows(analytics.year_over_year_rating_change(golden[1])))
+    assert first == (2017, 1, 5.0, None, None, None)
+    assert second == (2018, 541, pytest.approx(2244 / 541), 2017, 540, pytest.approx(2244 / 541 - 5))
+
+
+def test_tag_counts(spark):
+    given = [(1, 1, "fun"), (1, 1, "fun"), (2, None, "fun"), (None, 3, "fun"), (1, 1, None), (1, 1, "dark"), (2, 2, "calm")]
+    tags = spark.createDataFrame(given, "user_id int, movie_id int, tag string")
+    assert rows(quality.tag_counts(tags)) == [("fun", 4, 2, 2), (None, 1, 1, 1), ("calm", 1, 1, 1), ("dark", 1, 1, 1)]
+
+
 def test_period_means_agree(golden):
     _, ratings = golden
     by_scan = analytics.period_mean_by_scan(ratings, "2018").first()[0]
