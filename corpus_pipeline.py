@@ -3,6 +3,11 @@
 ``run(spark, folder)`` takes ``documents.parquet`` and ``labels.parquet`` of a folder through
 all stages. Each stage is written before the next one reads it, so a lost executor or a
 failed stage never costs the stages before it.
+
+Null texts count as empty; the quality rules drop both. Rows without an id are filtered, mixed and
+encoded like all others but never lose a line or count as a duplicate. Of rows that share an
+id, near-duplicate removal keeps one. Extra columns stay until the encoding, whatever
+their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
