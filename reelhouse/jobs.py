@@ -570,6 +570,11 @@ def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.user_genre_affinity(loaded_movies(spark, folder), loaded_ratings(spark, folder))
 
 
+def genre_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of genres: how many users rate both, to plan campaigns across them."""
+    return analytics.genre_audience_overlap(loaded_movies(spark, folder), loaded_ratings(spark, folder))
+
+
 def rating_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC weekday and hour: ratings given and their mean."""
     return analytics.rating_time_of_day(loaded_ratings(spark, folder))

@@ -600,6 +600,34 @@ SELECT g.user_id, g.genre, g.num_ratings, g.genre_avg, u.user_avg, g.genre_avg -
 FROM g JOIN u ON g.user_id = u.user_id"""
 
 
+def genre_audience_overlap(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per pair of genre tokens with a common user: ``num_users`` who rated movies of both, and their
+    ``share`` of those who rated movies of either.
+
+    Users are first counted by the set of genres that they rated, so pairs are made once per set.
+    """
+    rated = ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL").select("user_id", "movie_id").distinct()
+    genres = F.array_sort(F.collect_set("genre")).alias("genres")
+    sets = rated.join(_distinct_genres_per_movie(movies), "movie_id").groupBy("user_id").agg(genres)
+    sets = sets.groupBy("genres").agg(F.count("*").alias("n"))
+    one = sets.select("genres", "n", F.explode("genres").alias("genre_a"))
+    pairs = one.select("genre_a", F.explode("genres").alias("genre_b"), "n").where("genre_a < genre_b")
+    both = pairs.groupBy("genre_a", "genre_b").agg(F.sum("n").alias("num_users"))
+    users = one.groupBy("genre_a").agg(F.sum("n").alias("users_a"))
+    found = both.join(users, "genre_a").join(users.toDF("genre_b", "users_b"), "genre_b")
+    share = F.col("num_users") / (F.col("users_a") + F.col("users_b") - F.col("num_users"))
+    return found.select("genre_a", "genre_b", "num_users", share.alias("share"))
+
+
+GENRE_AUDIENCE_OVERLAP_SQL = WITH_GENRES + """,
+ug AS (SELECT DISTINCT lr.user_id, mg.genre FROM lr JOIN mg ON lr.movie_id = mg.movie_id WHERE lr.user_id IS NOT NULL),
+g AS (SELECT genre, count(*) AS n FROM ug GROUP BY 1),
+p AS (SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS num_users
+      FROM ug a JOIN ug b ON a.user_id = b.user_id AND a.genre < b.genre GROUP BY 1, 2)
+SELECT genre_a, genre_b, num_users, num_users / (a.n + b.n - num_users) AS share
+FROM p JOIN g a ON a.genre = genre_a JOIN g b ON b.genre = genre_b"""
+
+
 def rating_time_of_day(ratings: DataFrame) -> DataFrame:
     """Per UTC weekday (1 = Sunday .. 7 = Saturday) and hour of day: ratings given and
     their unrounded mean, for rows with a rating time."""

@@ -68,6 +68,12 @@ def test_genre_rating_summary(golden):
     assert got == [("(no genres listed)", 1, 0, None), ("X", 8, 356, 4.5), ("Y", 2, 100, 5.0), ("Z", 1, 26, 2.0)]
 
 
+def test_genre_audience_overlap(golden):
+    """X has users 0 to 50, Y the same, Z 0 to 25; the genre without ratings meets none."""
+    got = sorted(rows(analytics.genre_audience_overlap(*golden)))
+    assert got == [("X", "Y", 51, 1.0), ("X", "Z", 26, 26 / 51), ("Y", "Z", 26, 26 / 51)]
+
+
 def test_top_rated_titles_by_year(golden):
     """Equal means go by title; K has no rating with a user in 2017."""
     best = [("A", 5.0, 51), ("B", 5.0, 50), ("C", 5.0, 51), ("D", 4.5, 52), ("E", 4.0, 51), ("F", 3.0, 51), ("I", 1.0, 51)]
