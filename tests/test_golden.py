@@ -8,7 +8,10 @@ share a title and to carry NULLs.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 
+import pyarrow as pa
 import pytest
 
 from reelhouse.plans import analytics, quality, recommend, similar
@@ -161,3 +164,31 @@ def test_similar_movies(spark):
     ratings = spark.createDataFrame(clean, "user_id int, movie_id int, rating float, rating_time timestamp")
     assert sorted(rows(similar.similar_movies(ratings, min_common=3))) == [(1, 1, 2, 0.993399, 3), (2, 1, 1, 0.993399, 3)]
     assert rows(similar.similar_movies(ratings, min_common=4)) == []
+
+
+SUMMED = [lambda x, y: x, lambda x, y: y, lambda x, y: x * x, lambda x, y: y * y, lambda x, y: x * y]
+
+
+def test_movies_are_compared_block_by_block_without_shuffling_pairs(spark):
+    rng = random.Random(5)
+    rated = {(u, m): rng.randint(1, 10) for u in range(60) for m in rng.sample(range(-2, 28), rng.randint(1, 20))}
+    ratings = spark.createDataFrame([(u, m, r) for (u, m), r in rated.items()], "user_id int, movie_id int, r long")
+    want = {}
+    for a, b in itertools.combinations(range(-2, 28), 2):
+        both = [(rated[u, a], rated[u, b]) for u in range(60) if (u, a) in rated and (u, b) in rated]
+        if len(both) >= 12:
+            want[a, b] = (len(both), *(sum(f(x, y) for x, y in both) for f in SUMMED))
+    found = similar.common_sums(ratings, 12, block_ratings=50)
+    assert {(min(r[:2]), max(r[:2])): tuple(r[2:]) if r.a < r.b else (r.n, r.sy, r.sx, r.syy, r.sxx, r.sxy) for r in found.collect()} == want
+    assert found.count() == len(want)
+    typed = ratings.selectExpr("user_id", "movie_id", "float(r / 2) AS rating", "timestamp_seconds(0) AS rating_time")
+    plan = similar.similar_movies(typed)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(a#" not in plan
+
+
+def test_pairs_are_the_same_however_many_are_compared_at_once():
+    rng = random.Random(6)
+    lists = [[16 * m + rng.randint(1, 10) for m in rng.sample(range(20), 9)] for _ in range(40)]
+    users = pa.table({"i": [0] * 40, "j": [1] * 40, "ones": lists, "others": lists[::-1]})
+    whole = similar._common_sums(users, 5)
+    assert whole.num_rows and all(similar._common_sums(users, 5, at_once=n).equals(whole) for n in (1, 100, 700))
