@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from reelhouse.plans import analytics, quality, warehouse
 from reelhouse.plans.loading import load_ratings_frame, load_tags_frame
 from reelhouse.session import database_name
 from reelhouse.sources.catalog import bucket_count
-from reelhouse.sources.raw import read_raw
+from reelhouse.sources.raw import RAW_COLUMNS, read_raw
 from reelhouse.streaming import ratings as streams
 from reelhouse.streaming.ratings import Changelog
 
@@ -239,3 +240,21 @@ def test_warehouse_stream_stopped_within_a_table_adds_every_row_once(spark, land
         assert multiset(spark.table(table).select("user_id", "movie_id", "rating", "rating_time")) == multiset(load_ratings_frame(both))
     assert before < set(spark.table(tables[0]).inputFiles()) and bucket_count(spark, tables[0]) == warehouse.BUCKETS
     assert all(r.analytics_rows == r.partitioned_rows for r in streams.rows_per_year(spark, *tables).collect())
+
+
+def test_tags_beside_ratings_keep_no_state_between_batches(spark, landing):
+    def arrive(table, name, rows):
+        os.makedirs(f"{landing}/{table}", exist_ok=True)
+        pq.write_table(pa.table(dict(zip(RAW_COLUMNS[table], zip(*rows)))), f"{landing}/{table}/{name}.parquet")
+
+    def run():
+        args = (f"{landing}/tags_raw", f"{landing}/ratings_raw", f"{landing}/out", f"{landing}/cp")
+        return streams.stream_tags_beside_ratings(spark, *args)
+
+    arrive("tags_raw", "a", [("1", "5", "odd", "86400"), ("1", "6", "odd", "86400")])
+    arrive("ratings_raw", "a", [("2", "5", "3.0", "86401"), ("2", "5", "3.0", "86401"), ("2", "5", "3.0", "172800")])
+    assert all(not q.lastProgress["stateOperators"] for q in run())
+    arrive("ratings_raw", "b", [("3", "5", "4.5", "172799"), ("3", "5", "unreadable", "172799")])
+    run()
+    run()  # nothing new: no change
+    assert [tuple(r)[1:3] + tuple(r)[4:] for r in streams.tags_with_ratings(spark, f"{landing}/out").collect()] == [(5, "odd", 4, 3.5)]
