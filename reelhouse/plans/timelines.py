@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelhouse.plans.loading import LOADED_LATE_RATINGS_SQL, LOADED_RATINGS_SQL, RATINGS_COLUMNS, TYPED_TAGS_SQL
@@ -28,24 +28,29 @@ def rating_sessions(ratings: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Dat
     seconds = F.unix_timestamp("rating_time").alias("at")
     rows = ratings.where("user_id IS NOT NULL AND rating_time IS NOT NULL").groupBy("user_id", seconds, "movie_id").agg(F.count("*").alias("n"))
     rows = rows.withColumn("day", F.floor(F.col("at") / DAY))
-    days = Window.partitionBy("user_id").orderBy("day")
-    last = rows.groupBy("user_id", "day").agg(F.max("at").alias("last")).withColumn("before", F.lag("last").over(days)).drop("last")
 
-    in_day = Window.partitionBy("user_id", "day").orderBy("at")
-    since = F.col("at") - F.coalesce(F.lag("at").over(in_day), F.col("before"))
-    opened = F.when(since.isNull() | (since >= idle_minutes * 60), F.col("at"))
-    rows = rows.join(last, ["user_id", "day"]).withColumn("opened", opened)
-    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    running = rows.groupBy("user_id", "day").agg(F.max("opened").alias("newest")).withColumn("running", F.max("newest").over(earlier))
+    def opened(at: str, before: str, order: WindowSpec) -> Column:
+        """The newest time up to a row at which a sitting began."""
+        return F.max(F.when(F.col(before).isNull() | (F.col(at) - F.col(before) >= idle_minutes * 60), F.col(at))).over(order)
 
-    start = F.coalesce(F.max("opened").over(in_day), F.col("running"))
+    in_day = Window.partitionBy("user_id", "day").orderBy("at")
+    parts = (
+        rows.withColumn("before", F.lag("at").over(in_day))
+        .withColumn("first", opened("at", "before", in_day))
+        .groupBy("user_id", "day", "first")
+        .agg(F.max("at").alias("last"), F.sum("n").alias("n"), F.collect_set("movie_id").alias("movies"))
+    )
+    # A sitting over midnight is in parts, one per day.
+    of_user = Window.partitionBy("user_id").orderBy("first")
     return (
-        rows.join(running.drop("newest"), ["user_id", "day"])
-        .withColumn("start", start)
-        .groupBy("user_id", "start", "movie_id")
-        .agg(F.max("at").alias("end"), F.sum("n").alias("n"))
+        parts.withColumn("before", F.lag("last").over(of_user))
+        .withColumn("start", opened("first", "before", of_user))
         .groupBy("user_id", F.timestamp_seconds("start").alias("session_start"))
-        .agg(F.timestamp_seconds(F.max("end")).alias("session_end"), F.sum("n").alias("num_ratings"), F.count("movie_id").alias("num_movies"))
+        .agg(
+            F.timestamp_seconds(F.max("last")).alias("session_end"),
+            F.sum("n").alias("num_ratings"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("movies")))).cast("long").alias("num_movies"),
+        )
     )
 
 

@@ -23,6 +23,17 @@ def at(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
+def counting_reads(spark, df):
+    """``df`` with a counter of the rows read from it, repeated reads included."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(df.rdd.map(seen), df.schema), read
+
+
 @pytest.fixture()
 def wh(spark):
     return wp.Warehouse.open(spark, tempfile.mkdtemp(prefix="times-"), database_name("times"))
@@ -43,6 +54,14 @@ def test_sittings_cross_midnight_and_part_at_thirty_minutes(spark):
     ]
 
 
+@pytest.mark.parametrize("job", [timelines.rating_sessions])
+def test_ratings_are_read_once(spark, job):
+    rows = [(u, m, 4.5, at("2020-01-01 10:00:00") + dt.timedelta(hours=m)) for u in range(9) for m in range(30, 34)]
+    ratings, read = counting_reads(spark, spark.createDataFrame(rows, RATINGS))
+    assert job(ratings).collect()
+    assert read.value == len(rows)
+
+
 def test_the_last_rating_before_a_tag(spark):
     rated = [(1, 5, 2.0, "2020-01-01 10:00:00"), (1, 5, 4.5, "2020-01-03 10:00:00"), (1, 5, 3.0, "2020-01-03 10:00:00")]
     rated += [(1, 5, None, "2020-01-03 11:00:00"), (1, 6, 1.0, "2020-01-01 00:00:00"), (2, 5, 5.0, "2020-01-01 00:00:00"), (None, 5, 5.0, "2020-01-01 00:00:00")]
