@@ -62,7 +62,9 @@ def rating_before_tag(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     key, whole = ["user_id", "movie_id"], "user_id IS NOT NULL AND movie_id IS NOT NULL AND tag_time IS NOT NULL"
     placed = tags.where(whole)
-    rated = ratings.where("rating IS NOT NULL AND rating_time IS NOT NULL").join(placed.select(*key).distinct(), key, "left_semi")
+    # Only the tagged pairs are held in memory; ratings pass by them unsorted, so none are spilled.
+    tagged = placed.select(*key).distinct().hint("shuffle_hash")
+    rated = ratings.where("rating IS NOT NULL AND rating_time IS NOT NULL").join(tagged, key, "left_semi")
     rated = rated.groupBy(*key, "rating_time").agg(F.max("rating").alias("rating"))
     given = F.struct("rating_time", "rating")
     events = placed.select(*key, F.struct("tag", "tag_time").alias("tagged"), F.lit(None).alias("given"), F.unix_timestamp("tag_time").alias("at"))

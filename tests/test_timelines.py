@@ -62,6 +62,13 @@ def test_ratings_are_read_once(spark, job):
     assert read.value == len(rows)
 
 
+def test_ratings_are_not_sorted_to_find_tagged_pairs(spark):
+    ratings = spark.createDataFrame([(1, 5, 2.0, at("2020-01-01 10:00:00"))], RATINGS)
+    tags = spark.createDataFrame([(1, 5, "late", at("2020-01-02 10:00:00"))], "user_id int, movie_id int, tag string, tag_time timestamp")
+    plan = timelines.rating_before_tag(tags, ratings)._jdf.queryExecution().executedPlan().toString()
+    assert {line.split("Join")[0].split()[-1] for line in plan.splitlines() if "LeftSemi" in line} == {"ShuffledHash"}
+
+
 def test_the_last_rating_before_a_tag(spark):
     rated = [(1, 5, 2.0, "2020-01-01 10:00:00"), (1, 5, 4.5, "2020-01-03 10:00:00"), (1, 5, 3.0, "2020-01-03 10:00:00")]
     rated += [(1, 5, None, "2020-01-03 11:00:00"), (1, 6, 1.0, "2020-01-01 00:00:00"), (2, 5, 5.0, "2020-01-01 00:00:00"), (None, 5, 5.0, "2020-01-01 00:00:00")]
