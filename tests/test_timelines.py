@@ -54,7 +54,7 @@ def test_sittings_cross_midnight_and_part_at_thirty_minutes(spark):
     ]
 
 
-@pytest.mark.parametrize("job", [timelines.rating_sessions])
+@pytest.mark.parametrize("job", [timelines.rating_sessions, affinity.liked_together])
 def test_ratings_are_read_once(spark, job):
     rows = [(u, m, 4.5, at("2020-01-01 10:00:00") + dt.timedelta(hours=m)) for u in range(9) for m in range(30, 34)]
     ratings, read = counting_reads(spark, spark.createDataFrame(rows, RATINGS))
