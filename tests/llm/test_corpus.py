@@ -502,3 +502,22 @@ def test_pipeline_takes_an_empty_table(spark, tmp_path):
     documents(spark, ["x"]).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_merging_looks_up_only_what_changed():
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, *args):
+            self.looked_up += 1
+            return super().get(*args)
+
+        def __contains__(self, key):
+            self.looked_up += 1
+            return super().__contains__(key)
+
+    machine = pieces.PieceTransducer.compiled(pieces.read_model())
+    machine.scores = scores = Counted(machine.scores)
+    text = "documentation" * 8
+    assert "".join(machine._merged(text)) == text
+    assert scores.looked_up < 3 * len(text)
