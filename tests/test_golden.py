@@ -192,3 +192,14 @@ def test_pairs_are_the_same_however_many_are_compared_at_once():
     users = pa.table({"i": [0] * 40, "j": [1] * 40, "ones": lists, "others": lists[::-1]})
     whole = similar._common_sums(users, 5)
     assert whole.num_rows and all(similar._common_sums(users, 5, at_once=n).equals(whole) for n in (1, 100, 700))
+
+
+def test_ratings_travel_packed_to_each_two_blocks():
+    rng = random.Random(7)
+    lists = [[16 * m + rng.randint(1, 10) for m in rng.sample(range(-50, 4000), rng.randint(0, 90))] for _ in range(500)]
+    dealt = similar._dealt(pa.array(lists, pa.list_(pa.int64())), 6)
+    assert dealt.num_rows == 21
+    own = [similar._unpacked(pa.chunked_array([[r["ones"]]])).to_pylist() for r in dealt.to_pylist() if r["i"] == r["j"]]
+    assert [sorted(sum(parts, [])) for parts in zip(*own, strict=True)] == [sorted(x) for x in lists]
+    # Each rating goes out seven times, in less than four bytes each.
+    assert dealt.nbytes < 7 * 4 * sum(map(len, lists))
