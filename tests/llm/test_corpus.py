@@ -521,3 +521,18 @@ def test_merging_looks_up_only_what_changed():
     text = "documentation" * 8
     assert "".join(machine._merged(text)) == text
     assert scores.looked_up < 3 * len(text)
+
+
+def test_runs_that_start_alike_share_their_work():
+    import sentencepiece
+
+    machine, steps = pieces.PieceTransducer.compiled(pieces.read_model()), []
+    step = machine._next
+    machine._next = lambda character, entered: steps.append(character) or step(character, entered)
+    library = sentencepiece.SentencePieceProcessor(model_proto=pieces.read_model())
+    # Made-up words; the last one is too long to be remembered.
+    texts = ["documentation documents", None, "documentations", "documentary " + "xy\u4e00" * 30]
+    assert list(machine.encode_all(texts)) == [library.encode(text or "") for text in texts]
+    words = [pieces.SPACE + word for text in texts[:3] if text for word in text.split()] + [pieces.SPACE + "documentary"]
+    assert len(steps) == len({word[:end] for word in words for end in range(1, len(word) + 1)}) + 91
+    assert max(map(len, machine.runs)) < pieces.LONG
