@@ -197,23 +197,23 @@ def append_ratings(wh: Warehouse, ratings: DataFrame, buckets: int = BUCKETS) ->
 
 
 def join_bucketed_tables(wh: Warehouse, co_located: bool = False) -> DataFrame:
-    """``ratings_analytics`` joined to ``movies_bucketed`` on movie_id by sort-merge;
-    neither table is ever copied whole to every task.
+    """``ratings_analytics`` joined to ``movies_bucketed`` on movie_id; neither table is ever
+    copied whole to every task.
 
     By default both tables are read by location, which splits their files freely, and are
-    shuffled by movie_id; adaptive execution splits the partition of a movie that holds
+    shuffled by movie_id. A task holds its part of the movies and lets the ratings pass, so its memory
+    does not grow with them; adaptive execution splits the partition of a movie that holds
     many of the ratings. With ``co_located`` bucket i of ratings meets bucket i of
-    movies without a shuffle, in as many tasks as there are buckets and without a way to
+    movies by sort-merge without a shuffle, in as many tasks as there are buckets and without a way to
     split one: choose it for tables with enough buckets and no dominant movie.
     """
     spark = wh.spark
     columns = ["user_id", "movie_id", "rating", "rating_time", "title", "genres"]
     if co_located:
-        ratings, movies = wh.table("ratings_analytics"), wh.table("movies_bucketed")
-    else:
-        ratings = spark.read.orc(table_location(spark, wh.name("ratings_analytics")))
-        movies = spark.read.orc(table_location(spark, wh.name("movies_bucketed")))
-    return shuffle_join(ratings, movies.select("movie_id", "title", "genres"), "movie_id").select(*columns)
+        return shuffle_join(wh.table("ratings_analytics"), wh.table("movies_bucketed"), "movie_id").select(*columns)
+    ratings = spark.read.orc(table_location(spark, wh.name("ratings_analytics")))
+    movies = spark.read.orc(table_location(spark, wh.name("movies_bucketed")))
+    return ratings.join(movies.hint("shuffle_hash"), "movie_id").select(*columns)
 
 
 # ------------------------------------------------------------------- statistics

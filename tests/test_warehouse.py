@@ -199,7 +199,7 @@ def test_plans(spark, wh):
     wp.load_movies(wh, movies)
     assert multiset(wp.join_bucketed_tables(wh)) == multiset(wp.join_bucketed_tables(wh, co_located=True))
     spread = _plan(wp.join_bucketed_tables(wh))
-    assert "SortMergeJoin" in spread and "Broadcast" not in spread and "Bucketed: true" not in spread
+    assert "ShuffledHashJoin" in spread and "BuildRight" in spread and "Sort" not in spread and "Broadcast" not in spread and "Bucketed: true" not in spread
     join_plan = _plan(wp.join_bucketed_tables(wh, co_located=True))
     assert "SortMergeJoin" in join_plan and "Exchange" not in join_plan
 
