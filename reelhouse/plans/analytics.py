@@ -576,17 +576,18 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     distinct genre of its movie. The user's overall mean covers all of the user's
     ratings with a value, whatever the movie.
     """
-    rated = ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
-    overall = rated.groupBy("user_id").agg(F.avg("rating").alias("user_avg"))
-    per_movie = rating_sums_by(rated.where(F.col("movie_id").isNotNull()), ["user_id", "movie_id"])
-    per_genre = add_rating_sums(inner_join(per_movie, _distinct_genres_per_movie(movies), "movie_id"), ["user_id", "genre"])
-    return inner_join(per_genre, overall, "user_id").select(
-        "user_id",
-        "genre",
-        F.col("rating_cnt").alias("num_ratings"),
-        mean_of_sums().alias("genre_avg"),
-        "user_avg",
-        (mean_of_sums() - F.col("user_avg")).alias("affinity"),
+    rated = ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
+    genres = _distinct_genres_per_movie(movies).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    # Ratings pass the join unsorted and are summed once those of a user are together. Summing them any
+    # earlier would keep nearly every rating in memory, as few in a task share a user and a genre.
+    listed = rated.join(genres.hint("shuffle_hash"), "movie_id", "left").select("user_id", "rating", "genres").repartition("user_id")
+    # The NULL genre stands for all of the user's ratings.
+    every = F.array(F.lit(None).cast("string"))
+    each = listed.select("user_id", "rating", F.explode(F.concat(every, F.coalesce("genres", F.array().cast("array<string>")))).alias("genre"))
+    means = each.groupBy("user_id", "genre").agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("genre_avg"))
+    overall = F.max(F.when(F.col("genre").isNull(), F.col("genre_avg"))).over(Window.partitionBy("user_id"))
+    return means.withColumn("user_avg", overall).where("genre IS NOT NULL").select(
+        "user_id", "genre", "num_ratings", "genre_avg", "user_avg", (F.col("genre_avg") - F.col("user_avg")).alias("affinity")
     )
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 import tempfile
 
 import pytest
@@ -337,3 +338,8 @@ def test_erased_users_leave_every_file_and_do_not_come_back(spark, wh, monkeypat
     files = set(wh.table("ratings_analytics").inputFiles())
     assert {r.removed_rows for r in erasure.erase_users(wh, users, "second").collect()} == {0}
     assert set(wh.table("ratings_analytics").inputFiles()) == files
+
+
+def test_ratings_are_not_summed_before_those_of_a_user_are_together(spark):
+    plan = _plan(jobs.user_genre_affinity(spark, scale_dir(SMALL)))
+    assert "keys=[user_id#" in plan and not re.search(r"keys=\[user_id#\d+, movie_id#", plan)
