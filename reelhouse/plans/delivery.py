@@ -15,11 +15,14 @@ from reelhouse.sources.catalog import (
     compute_partition_stats,
     compute_table_stats,
     overwrite_partitions,
+    recorded_table_stats,
     table_location,
     write_partitioned,
 )
 
 QUARANTINE = "delivery_quarantine"
+#: Rows, about, that a task compares.
+ROWS_PER_TASK = 4_000_000
 TABLES = {"ratings_analytics": "movie_id", "ratings_partitioned": "rating_year"}
 
 
@@ -62,11 +65,16 @@ def take_in(wh: Warehouse, raw: DataFrame, name: str) -> DataFrame:
 
 def differing_ratings(wh: Warehouse) -> DataFrame:
     """Ratings that the two tables hold in different numbers: the four columns, ``analytics_rows`` and
-    ``partitioned_rows``. Equal rows are counted per task before they are moved; NULLs are equal."""
-    one, none = F.lit(1), F.lit(None).cast("int")
-    sides = wh.table("ratings_analytics").select(*RATINGS_COLUMNS, one.alias("a"), none.alias("p"))
-    sides = sides.unionAll(wh.table("ratings_partitioned").select(*RATINGS_COLUMNS, none, one))
-    counted = sides.groupBy(*RATINGS_COLUMNS).agg(F.count("a").alias("analytics_rows"), F.count("p").alias("partitioned_rows"))
+    ``partitioned_rows``. NULLs are equal. Hardly any rows of a task are equal, so they are counted once equal
+    ones are together, in as many parts as keep each in memory by the tables' recorded size."""
+    spark, first = wh.spark, F.col("first")
+    sides = wh.table("ratings_analytics").select(*RATINGS_COLUMNS, F.lit(True).alias("first"))
+    sides = sides.unionAll(wh.table("ratings_partitioned").select(*RATINGS_COLUMNS, F.lit(False)))
+    rows = 2 * (recorded_table_stats(spark, wh.name("ratings_analytics"))[1] or 0)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    counted = sides.repartition(parts, *RATINGS_COLUMNS).groupBy(*RATINGS_COLUMNS).agg(
+        F.count_if(first).alias("analytics_rows"), F.count_if(~first).alias("partitioned_rows")
+    )
     return counted.where("analytics_rows <> partitioned_rows")
 
 

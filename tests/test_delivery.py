@@ -67,3 +67,14 @@ def test_differences_count_copies_and_nulls(spark):
     wp.load_ratings_by_year(wh, load_ratings_frame(spark.createDataFrame(rows[1:3] * 2, TEXT)))
     found = {(r.user_id, r.analytics_rows, r.partitioned_rows) for r in delivery.differing_ratings(wh).collect()}
     assert found == {(None, 1, 2), (2, 1, 0)}
+
+
+def test_larger_tables_are_compared_in_more_parts(spark, monkeypatch):
+    wh = wp.Warehouse.open(spark, tempfile.mkdtemp(prefix="parts-"), database_name("parts"))
+    rows = load_ratings_frame(spark.createDataFrame([("1", str(movie), "4.0", "1500000000") for movie in range(30)], TEXT))
+    wp.load_ratings(wh, rows)
+    wp.load_ratings_by_year(wh, rows.where("movie_id > 0"))
+    monkeypatch.setattr(delivery, "ROWS_PER_TASK", 2)
+    found = delivery.differing_ratings(wh)
+    assert [r.movie_id for r in found.collect()] == [0]
+    assert "rating_time#" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 30), REPARTITION_BY_NUM" in plan
