@@ -403,7 +403,7 @@ def find_user_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load every table that holds users' rows, then find all rows of users 1 and 2."""
     wh, raw = fresh_warehouse(spark, "find"), raw_exports(spark, folder)
     load_user_tables(wh, raw)
-    wh_plan.merge_latest_ratings(wh, loaded_ratings(spark, folder))
+    wh_plan.merge_latest_ratings(wh, wh.table("ratings_analytics"))
     wh_plan.merge_latest_ratings(wh, loaded_ratings(spark, folder, "ratings_late"))
     wh_plan.quarantine_ratings(wh, raw["ratings"])
     return user_rows.find_user_rows(wh, [1, 2])

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.functions import parsing
 from reelhouse.functions.text import normalize_tag_text
 from reelhouse.functions.time import prefix_range
 from reelhouse.functions.parsing import epoch_to_timestamp, to_float, to_int
@@ -78,3 +79,10 @@ def test_prefix_ranges():
     assert prefix_range("2018-02-28") == (dt.datetime(2018, 2, 28), dt.datetime(2018, 3, 1))
     assert prefix_range("2018-02-30") is None
     assert prefix_range("201") is None
+
+
+def test_plain_numbers_need_no_pattern(spark, monkeypatch):
+    monkeypatch.setattr(parsing, "INTEGER_TEXT", "nothing")
+    monkeypatch.setattr(parsing, "DECIMAL_TEXT", "nothing")
+    row = spark.range(1).select(parsing.to_int(F.lit("42")), parsing.to_float(F.lit("4.5")), parsing.epoch_seconds(F.lit("1500000000")))
+    assert tuple(row.first()) == (42, 4.5, 1500000000)
