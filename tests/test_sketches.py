@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,23 @@ def test_recommendations_are_the_best_unrated_of_all_movies(spark, monkeypatch):
     assert {r.movie_id for r in got if r.user_id == 0} == {37, 38, 39}
 
 
+def test_movies_that_cannot_be_among_the_best_are_not_scored(monkeypatch):
+    # Made-up factors: most movies have short ones, so only a few can reach a user's best.
+    rng = np.random.default_rng(3)
+    tastes, traits = rng.normal(size=(20, 4)), rng.normal(size=(400, 4)) * np.where(np.arange(400) % 20, 0.01, 1.0)[:, None]
+    seen = [[int(m) for m in rng.choice(420, 30, replace=False)] for _ in tastes]
+    users = pa.table({"user_id": pa.array(range(20), pa.int32()), "tastes": list(tastes), "seen": pa.array(seen, pa.list_(pa.int32()))})
+    movies = pa.table({"movie_id": pa.array(range(400), pa.int32()), "traits": list(traits)})
+    scored, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *args, **named: scored.append(a.size) or partition(a, *args, **named))
+    monkeypatch.setattr(recommend, "MOVIES_AT_ONCE", 20, raising=False)
+    got = recommend._best_unrated(users, movies, 3).to_pylist()
+    for user, taste in enumerate(tastes):
+        best = sorted((-float(taste @ traits[m]), m) for m in set(range(400)) - set(seen[user]))[:3]
+        assert {r["movie_id"] for r in got if r["user_id"] == user} == {m for _, m in best}
+    assert sum(scored) < 20 * 400 / 2
+
+
 def test_coverage_against_brute_force(spark):
     # Small catalogue with a repeated row, repeated tokens, a row without an id and
     # rows without genres; recommendations include a NULL id and a movie missing from
