@@ -14,7 +14,7 @@ from reelhouse.functions.text import split_values
 from reelhouse.functions.time import year_of
 from reelhouse.functions.parsing import blank_to_null, epoch_seconds, is_half_star, to_float, to_int
 from reelhouse.operators.multivalued import distinct_genre_pairs
-from reelhouse.operators.relational import count_by, drop_header_rows
+from reelhouse.operators.relational import computed_once, count_by, drop_header_rows
 from reelhouse.plans.loading import (
     GENRE_TOKENS_SQL,
     LOADED_MOVIES_SQL,
@@ -128,7 +128,7 @@ def classify_ratings(raw: DataFrame) -> DataFrame:
         .when(F.coalesce(is_half_star("t_rating"), F.lit(False)) == F.lit(False), "bad_rating")
         .when(F.col("t_rating_time").isNull(), "bad_time")
     )
-    return typed.withColumn("reason", reason)
+    return computed_once(typed).withColumn("reason", reason)
 
 
 def clean_ratings(classified: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from reelhouse.functions import parsing
 from reelhouse.functions.text import normalize_tag_text
 from reelhouse.functions.time import prefix_range
 from reelhouse.functions.parsing import epoch_to_timestamp, to_float, to_int
+from reelhouse.plans import loading, quality
 
 INT_CASES = [
     ("7", 7), (" 7 ", 7), ("007", 7), ("+3", 3), ("4.5", 4), ("-4.9", -4), (".5", 0), ("-.5", 0),
@@ -86,3 +87,14 @@ def test_plain_numbers_need_no_pattern(spark, monkeypatch):
     monkeypatch.setattr(parsing, "DECIMAL_TEXT", "nothing")
     row = spark.range(1).select(parsing.to_int(F.lit("42")), parsing.to_float(F.lit("4.5")), parsing.epoch_seconds(F.lit("1500000000")))
     assert tuple(row.first()) == (42, 4.5, 1500000000)
+
+
+def test_text_is_typed_once_however_often_its_value_is_used(spark):
+    raw = spark.createDataFrame([("1", "2", "4.0", "5")], "user_id string, movie_id string, rating string, rated_at string")
+
+    def matches(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+
+    clean = quality.clean_ratings(quality.classify_ratings(raw)).where("rating_time IS NOT NULL AND rating > 1")
+    assert matches(clean) == matches(loading.load_ratings_frame(raw)) > 0
+    assert clean.count() == 1
