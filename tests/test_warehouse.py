@@ -10,6 +10,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
@@ -18,7 +19,7 @@ from reelhouse.plans import analytics, erasure, user_rows
 from reelhouse.plans import warehouse as wp
 from reelhouse.plans.loading import load_ratings_frame, typed_tags_frame
 from reelhouse.session import database_name
-from reelhouse.sources.catalog import bucket_count, recorded_table_stats
+from reelhouse.sources.catalog import MAX_OPEN_FILES, bucket_count, recorded_table_stats
 from reelhouse.sources.csv import land_csv, scan_csv
 from reelhouse.sources.raw import read_raw
 
@@ -211,6 +212,29 @@ def test_plans(spark, wh):
         assert "EvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_loads_write_rows_without_sorting_them(spark, wh, monkeypatch):
+    """Rows without ids, times or ratings and repeated ones stay, over more years than a task has files open."""
+    times = [dt.datetime(year, 3, 1, tzinfo=dt.timezone.utc) for year in range(2000, 2003 + MAX_OPEN_FILES)]
+    rows = [(i % 7, i % 30, i % 5 / 2, times[i % len(times)]) for i in range(400)] + [(None, None, None, None), (1, None, 2.0, times[0])] * 2
+    ratings = spark.createDataFrame(rows, "user_id int, movie_id int, rating float, rating_time timestamp").coalesce(1)
+    save, plans = DataFrameWriter.saveAsTable, []
+
+    def explained(writer, name):
+        if spark.catalog.tableExists(name):
+            plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} TABLE {name}").first()[0])
+        save(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", explained)
+    for _ in range(2):
+        wp.load_ratings(wh, ratings)
+        wp.load_ratings_by_year(wh, ratings)
+    wp.reload_rating_years(wh, ratings)
+    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+    for table in ("ratings_analytics", "ratings_partitioned"):
+        assert multiset(wh.table(table).drop("rating_year")) == multiset(ratings)
+    assert {r[0] for r in wh.table("ratings_partitioned").select("rating_year").distinct().collect()} == {None, *(t.year for t in times)}
+
+
 def test_quarantine_partitions_input(spark, wh):
     raw = read_raw(spark, scale_dir("odd"), "ratings_raw")
     bad = wp.quarantine_ratings(wh, raw)
