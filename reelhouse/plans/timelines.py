ratings_as_of: deal ratings into the history's buckets once

Symptom: Adding ratings to the stored history shuffles every row twice, several times the size of the input.
Evidence: Rows were first shuffled by user, movie and time, to keep one per moment, and then again by user and movie, into buckets. The first step also held nearly all rows of a task in memory, as hardly any repeat.
Fix: Rows are dealt into buckets first. All ratings of a moment are then in one task, so they are reduced there without another shuffle. The stored rows are the same; no table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1302 -> 1004 s, shuffle 5.10 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 604 -> 252 MB; at 6 GB of input CPU 5794 -> 5441 s, shuffle 30.96 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 6.77 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1200 -> 1215 s, shuffle 4.92 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -103,7 +103,8 @@ def extend_history(wh: Warehouse, ratings: DataFrame, buckets: int | None = None
     stored = spark.catalog.tableExists(rows)
     buckets = bucket_count(spark, rows) if stored else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dated = ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating_time IS NOT NULL")
-    dated = dated.groupBy(*PAIR_KEY, "rating_time").agg(F.max("rating").alias("rating")).repartition(buckets, *PAIR_KEY)
+    # Once dealt into buckets, the ratings of a moment are together as well, so rows move only once.
+    dated = dated.repartition(buckets, *PAIR_KEY).groupBy(*PAIR_KEY, "rating_time").agg(F.max("rating").alias("rating"))
     path = table_location(spark, rows) if stored else wh.path(f"{HISTORY}_rows")
     write_bucketed(dated.select(*RATINGS_COLUMNS), rows, path, PAIR_KEY, buckets, mode="append" if stored else "overwrite", rebalance=False)
     spark.sql(

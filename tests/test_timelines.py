@@ -105,6 +105,24 @@ def test_late_ratings_correct_the_history(spark, wh):
     assert {tuple(r)[:3] for r in timelines.current_at(history, days[4]).collect()} == {(1, 5, 4.5), (2, 5, None)}
 
 
+def test_ratings_move_once_into_the_history(spark, wh, monkeypatch):
+    days, write, moved = [at(f"2020-01-0{d} 00:00:00") for d in (1, 2)], timelines.write_bucketed, []
+
+    def planned(rows, *args, **options):
+        moved.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        write(rows, *args, **options)
+
+    monkeypatch.setattr(timelines, "write_bucketed", planned)
+    # Half of the rows are one user's for one movie; others come twice or lack an id, a time or a rating.
+    rows = [(1, 5, i / 8, days[0]) for i in range(40)] + [(u, 5, 3.0, days[1]) for u in range(20)] * 2
+    rows += [(None, 5, 1.0, days[0]), (1, None, 1.0, days[0]), (1, 5, 1.0, None), (2, 6, None, days[0])]
+    for ratings in (spark.createDataFrame(rows, RATINGS), spark.createDataFrame(rows[:0], RATINGS)):
+        timelines.extend_history(wh, ratings, buckets=3)
+    assert moved == [1, 1]
+    stored = Counter(map(tuple, wh.table(f"{timelines.HISTORY}_rows").collect()))
+    assert stored == Counter([(1, 5, 39 / 8, days[0]), (2, 6, None, days[0]), *((u, 5, 3.0, days[1]) for u in range(20))])
+
+
 def test_title_figures_follow_changes_exactly(spark, wh):
     movies = spark.createDataFrame([(1, "A"), (2, "A"), (3, None), (4, "B"), (4, "B"), (5, "C"), (None, "D")], "movie_id int, title string")
     now = at("2020-01-01 00:00:00")
