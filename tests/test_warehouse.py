@@ -228,8 +228,9 @@ def test_loads_write_rows_without_sorting_them(spark, wh, monkeypatch):
     for _ in range(2):
         wp.load_ratings(wh, ratings)
         wp.load_ratings_by_year(wh, ratings)
+        wp.merge_latest_ratings(wh, ratings, buckets=3)
     wp.reload_rating_years(wh, ratings)
-    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+    assert len(plans) == 4 and not any("Sort" in plan for plan in plans)
     for table in ("ratings_analytics", "ratings_partitioned"):
         assert multiset(wh.table(table).drop("rating_year")) == multiset(ratings)
     assert {r[0] for r in wh.table("ratings_partitioned").select("rating_year").distinct().collect()} == {None, *(t.year for t in times)}
